@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.archive import custodian_folder, parent_doc_id, parent_dir
 from mailscope.functions.recipients import RECIPIENT_ROLES, split_recipient_list
-from mailscope.functions.sizes import integer_size
+from mailscope.functions.sizes import integer_size as integer_size_of
 from mailscope.functions.text import utf8_bytes
 from mailscope.operators.joins import attach_custodian, join_dimension
 from mailscope.operators.messages import distinct_documents, message_headers
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import text_files, with_sizes
+from mailscope.plans.sql_rules import (
+    DISTINCT_DOCS,
+    SIZED_FILES,
+    folder_of,
+    headers_cte,
+    integer_size,
+    java_split,
+    recipient_rows_cte,
+)
 from mailscope.sources import tables
 
 
@@ -50,7 +59,7 @@ def manifest_body_reconciliation(spark: SparkSession, archive: str) -> DataFrame
 def declared_vs_actual_size(spark: SparkSession, archive: str) -> DataFrame:
     """Delivered text files whose declared integer size differs from their UTF-8 byte length."""
     declared = expected_text_paths(tables.xml_files(spark, archive)).select(
-        "path", integer_size(F.col("file_size")).alias("declared_size")
+        "path", integer_size_of(F.col("file_size")).alias("declared_size")
     ).where(F.col("declared_size").isNotNull()).distinct()
     actual = tables.text_bodies(spark, archive).select("path", utf8_bytes(F.col("text")).alias("actual_bytes"))
     joined = declared.join(actual, "path")
@@ -62,9 +71,10 @@ def declared_vs_actual_size(spark: SparkSession, archive: str) -> DataFrame:
 def _role_count(tag: Column, needle: str) -> Column:
     """Recipient rows a tag array yields for one role, counted without exploding."""
     matching = F.filter(tag, lambda t: t["tag_name"].contains(needle) & t["tag_value"].isNotNull())
-    return F.aggregate(
+    total = F.aggregate(
         matching, F.lit(0).cast("bigint"), lambda acc, t: acc + F.size(split_recipient_list(t["tag_value"]))
     )
+    return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
 def documents_with_text(spark: SparkSession, archive: str) -> DataFrame:
@@ -193,3 +203,65 @@ def sender_avg_size(spark: SparkSession, archive: str) -> DataFrame:
         F.count("text_size").alias("sized_messages"),
         F.avg("text_size").cast("double").alias("avg_text_size"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_EXPECTED = """
+expected AS (
+  SELECT doc_id, regexp_extract(xml_file, '^(.*/)', 1) || external_file.file_path || '/' || external_file.file_name AS path,
+         external_file.file_size AS file_size
+  FROM xml_files WHERE starts_with(external_file.file_path, 'text_') AND external_file.file_name IS NOT NULL)"""
+
+MANIFEST_BODY_RECONCILIATION_SQL = f"""WITH {_EXPECTED}
+SELECT DISTINCT path, 'missing_body' AS status FROM expected WHERE path NOT IN (SELECT path FROM text_bodies)
+UNION ALL
+SELECT path, 'unlisted_body' FROM text_bodies WHERE path NOT IN (SELECT path FROM expected)"""
+
+DECLARED_VS_ACTUAL_SIZE_SQL = f"""WITH {_EXPECTED},
+declared AS (SELECT DISTINCT path, {integer_size('file_size')} AS declared_size FROM expected)
+SELECT d.path, d.declared_size, CAST(strlen(b.text) AS BIGINT) AS actual_bytes,
+       d.declared_size - strlen(b.text) AS diff
+FROM declared d JOIN text_bodies b USING (path)
+WHERE d.declared_size IS NOT NULL AND d.declared_size <> strlen(b.text)"""
+
+_ROLE_COUNT = "CAST(coalesce(list_sum(list_transform(list_filter(tag, lambda t: contains(t.tag_name, '{n}') AND t.tag_value IS NOT NULL), lambda t: len({split}))), 0) AS BIGINT)"
+
+MESSAGE_CATALOG_SQL = f"""WITH {DISTINCT_DOCS}, {headers_cte('docs')}, {_EXPECTED},
+has_text AS (SELECT DISTINCT doc_id FROM expected WHERE path IN (SELECT path FROM text_bodies))
+SELECT h.doc_id, c.custodian_id, h.sender, h.sent_at, h.subject,
+       {_ROLE_COUNT.format(n='#To', split=java_split('t.tag_value'))} AS to_count,
+       {_ROLE_COUNT.format(n='#CC', split=java_split('t.tag_value'))} AS cc_count,
+       CASE WHEN len(string_split(h.doc_id, '.')) = 4
+            THEN array_to_string(string_split(h.doc_id, '.')[1:3], '.') END AS parent_doc_id,
+       h.doc_id IN (SELECT doc_id FROM has_text) AS has_text
+FROM headers h LEFT JOIN custodians c ON c.folder = h.folder"""
+
+CUSTODIAN_SUMMARY_SQL = f"""WITH {recipient_rows_cte()}, {headers_cte()},
+d AS (SELECT folder, count(DISTINCT doc_id) AS documents, count(DISTINCT sender) AS senders FROM headers GROUP BY folder),
+r AS (SELECT {folder_of('xml_file')} AS folder, count(DISTINCT email_id) AS recipients FROM recipients GROUP BY 1),
+t AS (SELECT {folder_of('path')} AS folder, count(*) AS text_files, CAST(sum(strlen(text)) AS BIGINT) AS text_bytes
+      FROM text_bodies GROUP BY 1)
+SELECT c.custodian_id, c.folder, coalesce(d.documents, 0) AS documents, coalesce(t.text_files, 0) AS text_files,
+       coalesce(t.text_bytes, 0) AS text_bytes, coalesce(r.recipients, 0) AS recipients, coalesce(d.senders, 0) AS senders
+FROM custodians c LEFT JOIN d USING (folder) LEFT JOIN t USING (folder) LEFT JOIN r USING (folder)"""
+
+MAIL_RECEIVED_PER_CUSTODIAN_SQL = f"""WITH {DISTINCT_DOCS}, {recipient_rows_cte('docs')},
+names AS (SELECT DISTINCT custodian_id, lower(name) AS name_key
+          FROM (SELECT custodian_id, unnest([display_name, address] || coalesce(aliases, [])) AS name FROM custodians)
+          WHERE name IS NOT NULL),
+m AS (SELECT n.custodian_id, count(*) AS received, count(*) FILTER (WHERE r.role = 'To') AS to_received,
+             count(DISTINCT r.doc_id) AS messages
+      FROM recipients r JOIN names n ON lower(r.email_id) = n.name_key GROUP BY n.custodian_id)
+SELECT c.custodian_id, coalesce(m.received, 0) AS received, coalesce(m.to_received, 0) AS to_received,
+       coalesce(m.messages, 0) AS messages
+FROM custodians c LEFT JOIN m USING (custodian_id)"""
+
+SENDER_AVG_SIZE_SQL = f"""WITH {headers_cte()},
+senders AS (SELECT DISTINCT doc_id, sender FROM headers WHERE sender IS NOT NULL),
+{SIZED_FILES.replace('FROM xml_files', 'FROM (SELECT DISTINCT * FROM xml_files)')},
+sizes AS (SELECT doc_id, sum(counted_size) AS text_size FROM sized WHERE contains(file_type, 'Text') GROUP BY doc_id)
+SELECT s.sender, count(*) AS messages, count(z.text_size) AS sized_messages, CAST(avg(z.text_size) AS DOUBLE) AS avg_text_size
+FROM senders s LEFT JOIN sizes z USING (doc_id) GROUP BY s.sender"""

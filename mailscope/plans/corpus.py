@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
-from mailscope.functions.text import base_name, split_lines, utf8_bytes
+from mailscope.functions.text import split_lines, utf8_bytes
 from mailscope.operators.corpus import (
     body_lines,
     cleaned_files,
@@ -18,6 +16,8 @@ from mailscope.operators.corpus import (
 from mailscope.operators.joins import attach_custodian
 from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
+from mailscope.plans.sql_rules import STOP_LIST, TOKENS, folder_of
+from mailscope.plans.sql_rules import split_lines as _lines
 from mailscope.sinks.files import read_text_per_file, write_text_per_file
 from mailscope.sources import tables
 from mailscope.workspace import fresh_dir
@@ -178,3 +178,61 @@ def tfidf_top_terms_per_custodian(spark: SparkSession, archive: str, k: int = 10
         .where(F.col("rank") <= k)
         .select("custodian_id", F.col("rank").cast("int"), "term", F.col("score").cast("double"))
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_CLEANED = f"""
+cleaned AS (
+  SELECT path, regexp_replace(path, '^.*/', '') AS file_name,
+         list_transform({_lines('text')}, lambda l: array_to_string(list_filter(
+             regexp_extract_all(l, '[^ \\t\\n\\x0B\\f\\r]+'),
+             lambda t: NOT list_contains({STOP_LIST}, lower(t))), ' ')) AS lines
+  FROM text_bodies
+)"""
+
+CLEAN_CORPUS_SQL = f"""WITH {_CLEANED}
+SELECT file_name, CASE WHEN len(lines) = 0 THEN '' ELSE array_to_string(lines, chr(10)) || chr(10) END AS text,
+       CAST(len(lines) AS BIGINT) AS lines
+FROM cleaned"""
+
+CLEAN_CORPUS_PARTITIONED_SQL = f"""WITH {_CLEANED}
+SELECT file_name, CAST(generate_subscripts(lines, 1) AS BIGINT) AS line_no, unnest(lines) AS line FROM cleaned"""
+
+STOPWORD_REMOVAL_STATS_SQL = f"""WITH {TOKENS},
+per AS (SELECT path, count(*) AS tokens, count(*) FILTER (WHERE is_stop) AS removed FROM tokens GROUP BY path)
+SELECT b.path, CAST(len({_lines('b.text')}) AS BIGINT) AS lines, coalesce(p.tokens, 0) AS tokens,
+       coalesce(p.tokens - p.removed, 0) AS kept, coalesce(p.removed, 0) AS removed
+FROM text_bodies b LEFT JOIN per p USING (path)"""
+
+STOP_WORD_FREQUENCIES_SQL = f"""WITH {TOKENS}
+SELECT lower(token) AS word, count(*) AS removed FROM tokens WHERE is_stop GROUP BY 1"""
+
+TOP_CONTENT_WORDS_SQL = f"""WITH {TOKENS}
+SELECT lower(token) AS term, count(*) AS occurrences FROM tokens WHERE NOT is_stop GROUP BY 1
+ORDER BY occurrences DESC, term LIMIT 100"""
+
+LINE_STATS_PER_FILE_SQL = f"""
+SELECT path, CAST(len(ls) AS BIGINT) AS lines,
+       CAST(len(list_filter(ls, lambda l: regexp_matches(l, '^[ \\t]*$'))) AS BIGINT) AS blank_lines,
+       CAST(coalesce(list_max(list_transform(ls, lambda l: length(l))), 0) AS BIGINT) AS max_line_chars,
+       CAST((strlen(text) - strlen(replace(text, chr(13) || chr(10), ''))) / 2 AS BIGINT) AS crlf_breaks,
+       CAST(strlen(text) AS BIGINT) AS bytes
+FROM (SELECT path, text, {_lines('text')} AS ls FROM text_bodies)"""
+
+INGEST_BODY_LINES_SQL = f"""
+SELECT path, CAST(generate_subscripts(ls, 1) AS BIGINT) AS line_no, unnest(ls) AS line
+FROM (SELECT path, {_lines('text')} AS ls FROM text_bodies)"""
+
+TFIDF_TOP_TERMS_PER_CUSTODIAN_SQL = f"""WITH {TOKENS},
+tf AS (SELECT c.custodian_id, lower(t.token) AS term, count(*) AS tf
+       FROM tokens t LEFT JOIN custodians c ON c.folder = {folder_of('t.path')}
+       WHERE NOT t.is_stop GROUP BY 1, 2),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(DISTINCT custodian_id) + max(CASE WHEN custodian_id IS NULL THEN 1 ELSE 0 END) AS n FROM tf),
+scored AS (SELECT tf.custodian_id, tf.term, tf.tf * ln(n.n / df.df) AS score FROM tf JOIN df USING (term), n),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY custodian_id ORDER BY score DESC, term) AS rank
+           FROM scored WHERE score > 0)
+SELECT custodian_id, CAST(rank AS INTEGER) AS rank, term, score FROM ranked WHERE rank <= 10"""

@@ -16,6 +16,7 @@ from mailscope.functions.sizes import log2_bucket
 from mailscope.operators.messages import distinct_documents, first_tag_value, message_headers
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.topk import top_k
+from mailscope.plans.sql_rules import DISTINCT_DOCS, first_tag, headers_cte, quote, recipient_rows_cte
 from mailscope.sources import tables
 
 IDENTITY_TAGS = ("#From", "#To", "#CC", "#BCC", "#Subject", "#DateSent")
@@ -261,3 +262,106 @@ def recipient_cooccurrence(spark: SparkSession, archive: str, min_messages: int
         F.sum("w").cast("bigint").alias("messages")
     )
     return counts.where(F.col("messages") >= min_messages)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_MONTH = "strftime(timezone('UTC', sent_at), '%Y-%m')"
+
+TOP_SENDERS_SQL = f"""WITH {headers_cte()}
+SELECT sender, count(DISTINCT doc_id) AS messages FROM headers WHERE sender IS NOT NULL
+GROUP BY sender ORDER BY messages DESC, sender LIMIT 100"""
+
+MESSAGE_FANOUT_SQL = f"""WITH {DISTINCT_DOCS}, {recipient_rows_cte('docs')}
+SELECT doc_id, count(*) FILTER (WHERE role = 'To') AS to_count, count(*) FILTER (WHERE role = 'CC') AS cc_count,
+       count(DISTINCT email_id) AS distinct_ids
+FROM recipients GROUP BY doc_id"""
+
+FANOUT_HISTOGRAM_SQL = f"""WITH {DISTINCT_DOCS}, {recipient_rows_cte('docs')},
+fan AS (SELECT doc_id, count(*) AS n FROM recipients GROUP BY doc_id)
+SELECT CAST(length(bin(n)) - 1 AS INTEGER) AS bucket, count(*) AS messages, CAST(sum(n) AS BIGINT) AS recipients
+FROM fan GROUP BY 1"""
+
+RECIPIENT_DOMAIN_COUNTS_SQL = f"""WITH {DISTINCT_DOCS}, {recipient_rows_cte('docs')}
+SELECT CASE WHEN contains(email_id, '@')
+            THEN lower(regexp_replace(regexp_replace(email_id, '^.*@', ''), '[>'']+$', '')) END AS domain,
+       count(*) AS rows, count(DISTINCT email_id) AS ids, count(DISTINCT doc_id) AS messages
+FROM recipients GROUP BY 1"""
+
+RECIPIENT_FIRST_LAST_SEEN_SQL = f"""WITH {recipient_rows_cte()}, {headers_cte()},
+sent AS (SELECT DISTINCT doc_id, sent_at FROM headers)
+SELECT r.email_id, count(DISTINCT r.doc_id) AS messages, min(s.sent_at) AS first_sent, max(s.sent_at) AS last_sent
+FROM recipients r JOIN sent s USING (doc_id) GROUP BY r.email_id"""
+
+_EDGES = f"""{DISTINCT_DOCS}, {recipient_rows_cte('docs')}, {headers_cte('docs')},
+edges AS (
+  SELECT h.sender, r.email_id, count(DISTINCT r.doc_id) AS messages, count(*) AS rows, CAST(sum(r.weight) AS DOUBLE) AS weight
+  FROM recipients r JOIN headers h USING (doc_id) WHERE h.sender IS NOT NULL GROUP BY 1, 2)"""
+
+SENDER_RECIPIENT_EDGES_SQL = f"WITH {_EDGES} SELECT sender, email_id, messages, rows, weight FROM edges"
+
+TOP_COMMUNICATION_PAIRS_SQL = f"""WITH {_EDGES}
+SELECT sender, email_id, messages, weight FROM edges ORDER BY weight DESC, sender, email_id LIMIT 100"""
+
+DATE_SENT_VALIDATION_SQL = f"""WITH {DISTINCT_DOCS}, {headers_cte('docs')}
+SELECT doc_id, date_sent_raw, sent_at,
+       CASE WHEN date_sent_raw IS NULL THEN 'missing' WHEN sent_at IS NULL THEN 'invalid' ELSE 'ok' END AS status
+FROM headers"""
+
+MONTHLY_MESSAGE_VOLUME_SQL = f"""WITH {headers_cte()}
+SELECT {_MONTH} AS month, count(DISTINCT doc_id) AS messages, count(DISTINCT sender) AS senders
+FROM headers WHERE sent_at IS NOT NULL GROUP BY 1"""
+
+SUBJECT_THREAD_SIZES_SQL = f"""WITH {headers_cte()},
+keyed AS (SELECT doc_id, sent_at,
+                 lower(trim(regexp_replace(trim(subject, ' '), '^((?i:re|fwd|fw): *)+', ''), ' ')) AS thread_key
+          FROM headers WHERE subject IS NOT NULL)
+SELECT thread_key, count(DISTINCT doc_id) AS messages, min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM keyed GROUP BY thread_key HAVING count(DISTINCT doc_id) >= 2"""
+
+TAG_NAME_PROFILE_SQL = """
+SELECT t.tag_name AS tag_name, t.tag_data_type AS tag_data_type, count(*) AS tags,
+       count(*) FILTER (WHERE t.tag_value IS NULL) AS null_values,
+       count(*) FILTER (WHERE t.tag_value = '') AS empty_values, count(DISTINCT doc_id) AS docs
+FROM (SELECT doc_id, unnest(tag) AS t FROM xml_tags) GROUP BY 1, 2"""
+
+DUPLICATE_TAG_ROWS_SQL = """
+SELECT doc_id, xml_file, count(*) AS copies FROM xml_tags
+GROUP BY doc_id, xml_file, file_mtime, tag HAVING count(*) > 1"""
+
+INGEST_MESSAGE_TAGS_SQL = """
+SELECT doc_id, xml_file, file_mtime, CAST(pos AS INTEGER) AS position, t.tag_data_type AS tag_data_type,
+       t.tag_name AS tag_name, t.tag_value AS tag_value
+FROM (SELECT doc_id, xml_file, file_mtime, generate_subscripts(tag, 1) AS pos, unnest(tag) AS t FROM xml_tags)"""
+
+ATTACHMENT_SUMMARY_SQL = f"""WITH {DISTINCT_DOCS},
+d AS (SELECT doc_id,
+             CASE WHEN len(string_split(doc_id, '.')) = 4
+                  THEN array_to_string(string_split(doc_id, '.')[1:3], '.') END AS parent,
+             {first_tag('tag', '#FileName')} AS file_name, {first_tag('tag', '#HasAttachments')} AS has_att
+      FROM docs),
+a AS (SELECT parent AS doc_id, count(*) AS attachments,
+             list_sort(list(file_name) FILTER (WHERE file_name IS NOT NULL)) AS file_names
+      FROM d WHERE parent IS NOT NULL GROUP BY parent)
+SELECT a.doc_id, a.attachments, coalesce(a.file_names, []::VARCHAR[]) AS file_names, p.has_att AS has_attachments_tag
+FROM a LEFT JOIN d p ON p.doc_id = a.doc_id"""
+
+_IDENTITY_NAMES = "[" + ", ".join(quote(n) for n in IDENTITY_TAGS) + "]"
+
+CROSS_CUSTODIAN_DUPLICATES_SQL = f"""WITH {DISTINCT_DOCS},
+ident AS (
+  SELECT doc_id, list_transform(list_filter(tag, lambda t: list_contains({_IDENTITY_NAMES}, t.tag_name)),
+                                lambda t: {{'n': t.tag_name, 'v': t.tag_value}}) AS identity
+  FROM docs
+  WHERE len(list_filter(tag, lambda t: t.tag_name = '#DateSent' AND coalesce(t.tag_value, '') <> '')) > 0),
+grp AS (SELECT identity, min(doc_id) AS master_doc_id, count(*) AS group_size FROM ident GROUP BY identity HAVING count(*) > 1)
+SELECT i.doc_id, g.master_doc_id, g.group_size FROM ident i JOIN grp g ON i.identity IS NOT DISTINCT FROM g.identity
+WHERE i.doc_id <> g.master_doc_id"""
+
+RECIPIENT_COOCCURRENCE_SQL = f"""WITH {DISTINCT_DOCS}, {recipient_rows_cte('docs')},
+ids AS (SELECT DISTINCT doc_id, email_id FROM recipients)
+SELECT a.email_id AS id_a, b.email_id AS id_b, count(*) AS messages
+FROM ids a JOIN ids b ON a.doc_id = b.doc_id AND a.email_id < b.email_id
+GROUP BY 1, 2 HAVING count(*) >= 3"""

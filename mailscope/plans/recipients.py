@@ -22,13 +22,13 @@ from mailscope.operators.joins import attach_custodian
 from mailscope.operators.recipients import (
     count_by_recipient,
     counts_by_role,
-    parse_handoff_lines,
     recipient_rows,
     rejected_handoff_lines,
     valid_handoff_rows,
 )
 from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
+from mailscope.plans.sql_rules import HANDOFF, folder_of, recipient_rows_cte
 from mailscope.sinks.files import write_handoff_files
 from mailscope.sources import tables
 from mailscope.sources.files import scan_handoff_lines
@@ -51,16 +51,18 @@ def extract_recipients_to(tags: DataFrame, out_dir: str, domain: str = DEFAULT_D
 
 
 def extract_recipients(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
-    """Extract To/CC recipients, write them as hand-off files and read them back.
+    """Extract To/CC recipients and hand them over as ``id,weight`` files.
 
-    Returns ``role, email_id, weight`` parsed from the written lines, so the
-    result shows exactly what a counting job would see.
+    Writes ``ToEmail`` and ``CCEmail`` under ``out_dir`` (a fresh shared
+    folder by default) and returns the extracted ``role, email_id, weight``
+    rows.  The rows are returned as extracted rather than parsed back from
+    the files, because an id may contain a line break that a line-based
+    reader would split.
     """
     out_dir = out_dir or fresh_dir(spark, "handoff")
-    extract_recipients_to(tables.xml_tags(spark, archive), out_dir)
-    lines = scan_handoff_lines(spark, out_dir)
-    role = F.when(F.col("path").contains("/CCEmail/"), F.lit("CC")).otherwise(F.lit("To"))
-    return parse_handoff_lines(lines).select(role.alias("role"), "email_id", "weight")
+    tags = tables.xml_tags(spark, archive)
+    extract_recipients_to(tags, out_dir)
+    return extract_recipients_rows(tags)
 
 
 # ------------------------------------------------------------ hand-off lines
@@ -164,3 +166,44 @@ def top_recipients_per_custodian(spark: SparkSession, archive: str, k: int = 10)
         .where(F.col("rank") <= k)
         .select("custodian_id", F.col("rank").cast("int"), "email_id", F.col("email_count").cast("bigint"))
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+EXTRACT_RECIPIENTS_SQL = f"WITH {recipient_rows_cte()} SELECT role, email_id, weight FROM recipients"
+
+TOP_RECIPIENTS_SQL = f"""WITH {HANDOFF}
+SELECT email_id, count(*) AS email_count FROM valid GROUP BY email_id
+ORDER BY email_count DESC, email_id LIMIT 100"""
+
+TOP_RECIPIENTS_WEIGHTED_SQL = f"""WITH {HANDOFF}
+SELECT email_id, CAST(sum(weight) AS DOUBLE) AS score FROM valid GROUP BY email_id
+ORDER BY score DESC, email_id LIMIT 100"""
+
+RECIPIENT_COUNTS_SQL = f"""WITH {HANDOFF}
+SELECT email_id, count(*) AS email_count, CAST(sum(weight) AS DOUBLE) AS score FROM valid GROUP BY email_id"""
+
+VALIDATE_RECIPIENT_LINES_SQL = f"WITH {HANDOFF} SELECT path, line_no, line, reason FROM handoff WHERE reason IS NOT NULL"
+
+TOP_RECIPIENTS_FROM_TAGS_SQL = f"""WITH {recipient_rows_cte()}
+SELECT email_id, count(*) AS email_count FROM recipients GROUP BY email_id
+ORDER BY email_count DESC, email_id LIMIT 100"""
+
+TOP_RECIPIENTS_WEIGHTED_FROM_TAGS_SQL = f"""WITH {recipient_rows_cte()}
+SELECT email_id, CAST(sum(weight) AS DOUBLE) AS score FROM recipients GROUP BY email_id
+ORDER BY score DESC, email_id LIMIT 100"""
+
+RECIPIENT_COUNTS_BY_ROLE_SQL = f"""WITH {recipient_rows_cte()}
+SELECT email_id, count(*) FILTER (WHERE role = 'To') AS to_count, count(*) FILTER (WHERE role = 'CC') AS cc_count,
+       CAST(count(*) FILTER (WHERE role = 'To') + 0.5 * count(*) FILTER (WHERE role = 'CC') AS DOUBLE) AS score
+FROM recipients GROUP BY email_id"""
+
+TOP_RECIPIENTS_PER_CUSTODIAN_SQL = f"""WITH {recipient_rows_cte()},
+counted AS (
+  SELECT c.custodian_id, r.email_id, count(*) AS email_count
+  FROM recipients r LEFT JOIN custodians c ON c.folder = {folder_of('r.xml_file')}
+  GROUP BY c.custodian_id, r.email_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY custodian_id ORDER BY email_count DESC, email_id) AS rank FROM counted)
+SELECT custodian_id, CAST(rank AS INTEGER) AS rank, email_id, email_count FROM ranked WHERE rank <= 10"""

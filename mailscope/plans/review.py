@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailscope.operators.joins import attach_custodian
 from mailscope.operators.messages import message_headers
 from mailscope.sinks.snapshots import read_latest, write_next
+from mailscope.plans.sql_rules import DISTINCT_DOCS, headers_cte
 from mailscope.sources import tables
 
 CODE_COLUMNS = ("doc_id", "review_id", "reviewer", "coded_at", "responsive", "privileged")
@@ -78,3 +79,27 @@ def privilege_log(spark: SparkSession, archive: str) -> DataFrame:
     return current.join(heads, "doc_id", "left").select(
         "doc_id", "custodian_id", "sender", "sent_at", "subject", "reviewer", "coded_at"
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_LATEST = """
+latest AS (SELECT doc_id, review_id, reviewer, coded_at, responsive, privileged FROM review_codes
+           QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY coded_at DESC, review_id DESC) = 1)"""
+
+REVIEW_CODES_LATEST_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+
+REVIEW_CONFLICTS_SQL = f"""WITH {_LATEST},
+votes AS (SELECT doc_id, count(DISTINCT review_id) AS reviews,
+                 count(DISTINCT review_id) FILTER (WHERE responsive) AS yes_votes,
+                 count(DISTINCT review_id) FILTER (WHERE NOT responsive) AS no_votes
+          FROM review_codes GROUP BY doc_id)
+SELECT v.doc_id, v.reviews, v.yes_votes, v.no_votes, l.responsive AS current_responsive
+FROM votes v JOIN latest l USING (doc_id) WHERE v.yes_votes > 0 AND v.no_votes > 0"""
+
+PRIVILEGE_LOG_SQL = f"""WITH {_LATEST}, {DISTINCT_DOCS}, {headers_cte('docs')}
+SELECT l.doc_id, c.custodian_id, h.sender, h.sent_at, h.subject, l.reviewer, l.coded_at
+FROM latest l LEFT JOIN headers h USING (doc_id) LEFT JOIN custodians c ON c.folder = h.folder
+WHERE l.privileged"""

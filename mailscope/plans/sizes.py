@@ -8,7 +8,7 @@ one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.sizes import integer_size, log2_bucket
@@ -24,6 +24,8 @@ from mailscope.operators.sizes import (
     with_sizes,
 )
 from mailscope.operators.topk import top_k
+from mailscope.plans.sql_rules import SIZED_FILES, folder_of
+from mailscope.plans.sql_rules import integer_size as _int_size
 from mailscope.sources import tables
 
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -168,3 +170,55 @@ def ingest_file_manifest(spark: SparkSession, archive: str, out_dir: str | None
         flat.write.mode("errorifexists").parquet(out_dir)
         return spark.read.parquet(out_dir)
     return flat
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_SIZE_AGGS = (
+    "CAST(sum(size) AS DOUBLE) AS total_size, count(counted_size) AS email_count, "
+    "CAST(sum(size) / NULLIF(count(counted_size), 0) AS DOUBLE) AS avg_size"
+)
+
+EMAIL_SIZE_STATS_SQL = f"WITH {SIZED_FILES} SELECT {_SIZE_AGGS} FROM sized WHERE contains(file_type, 'Text')"
+
+EMAIL_SIZE_STATS_BY_PATH_SQL = (
+    f"WITH {SIZED_FILES} SELECT {_SIZE_AGGS} FROM sized WHERE external_file.file_path = 'text_000'"
+)
+
+SIZE_STATS_BY_FILE_TYPE_SQL = f"""WITH {SIZED_FILES}
+SELECT file_type, count(*) AS files, count(counted_size) AS sized, CAST(sum(size) AS DOUBLE) AS total_size,
+       CAST(sum(size) / NULLIF(count(counted_size), 0) AS DOUBLE) AS avg_size
+FROM sized GROUP BY file_type"""
+
+SIZE_STATS_BY_CUSTODIAN_SQL = f"""WITH {SIZED_FILES}
+SELECT c.custodian_id, {_SIZE_AGGS}
+FROM sized s LEFT JOIN custodians c ON c.folder = {folder_of('s.xml_file')}
+WHERE contains(s.file_type, 'Text') GROUP BY c.custodian_id"""
+
+SIZE_HISTOGRAM_SQL = f"""WITH {SIZED_FILES}
+SELECT CAST(CASE WHEN counted_size >= 1 THEN length(bin(CAST(floor(counted_size) AS BIGINT))) - 1 ELSE -1 END AS INTEGER) AS bucket,
+       count(*) AS files, CAST(sum(counted_size) AS DOUBLE) AS total_size
+FROM sized WHERE contains(file_type, 'Text') AND counted_size IS NOT NULL GROUP BY 1"""
+
+LARGEST_TEXT_FILES_SQL = f"""WITH {SIZED_FILES},
+kept AS (SELECT DISTINCT doc_id, xml_file, file_type, external_file, size FROM sized
+         WHERE contains(file_type, 'Text') AND size IS NOT NULL)
+SELECT doc_id, file_type, external_file.file_name AS file_name, external_file.file_size AS file_size, size
+FROM kept ORDER BY size DESC, doc_id, file_name NULLS LAST, file_type LIMIT 100"""
+
+TEXT_SIZE_PERCENTILES_SQL = f"""WITH {SIZED_FILES},
+pop AS (SELECT counted_size AS v FROM sized WHERE contains(file_type, 'Text') AND counted_size IS NOT NULL),
+ranked AS (SELECT v, row_number() OVER (ORDER BY v) AS r, count(*) OVER () AS n FROM pop)
+SELECT (SELECT count(*) FROM pop) AS n,
+  (SELECT CAST(min(v) AS DOUBLE) FROM ranked WHERE r >= ceil(0.5 * n)) AS p50,
+  (SELECT CAST(min(v) AS DOUBLE) FROM ranked WHERE r >= ceil(0.9 * n)) AS p90,
+  (SELECT CAST(min(v) AS DOUBLE) FROM ranked WHERE r >= ceil(0.99 * n)) AS p99"""
+
+INGEST_FILE_MANIFEST_SQL = f"""
+SELECT doc_id, xml_file, {folder_of('xml_file')} AS folder, file_type,
+       external_file.file_path AS file_path, external_file.file_name AS file_name,
+       external_file.file_size AS file_size_raw, {_int_size('external_file.file_size')} AS size_bytes,
+       external_file.hash AS hash
+FROM xml_files"""

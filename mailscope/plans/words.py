@@ -11,6 +11,7 @@ from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
 from mailscope.operators.words import vocabulary as vocabulary_of
 from mailscope.operators.words import vocabulary_summary, word_occurrences
+from mailscope.plans.sql_rules import WORD_PIECES, WORDS, folder_of, utf16_length as _u16
 from mailscope.sources import tables
 
 
@@ -83,3 +84,48 @@ def approx_vocabulary_size(spark: SparkSession, archive: str, rsd: float = 0.01)
     """
     occ = word_occurrences(tables.text_bodies(spark, archive))
     return occ.agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_unique_words"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements computing the same results over the archive tables
+# registered as views; the tests compare each query with its statement.
+
+_STRICT_PIECES = r"""
+pieces AS (
+  SELECT path, piece FROM (SELECT path, unnest(regexp_split_to_array(text, '[ \r\n]')) AS piece FROM text_bodies)
+  WHERE NOT (contains(piece, '@') OR contains(piece, '://') OR contains(lower(piece), 'www.')
+             OR NOT regexp_matches(piece, '[A-Za-z0-9]'))
+)"""
+
+VOCABULARY_SQL = f"""WITH {WORD_PIECES}, {WORDS}
+SELECT word, CAST({_u16('word')} AS INTEGER) AS length FROM (SELECT DISTINCT word FROM words WHERE word <> '')"""
+
+_STATS = """SELECT count(*) AS unique_words, CAST(sum(length) AS BIGINT) AS total_length,
+       CAST(sum(length) / NULLIF(count(*), 0) AS DOUBLE) AS avg_word_length FROM vocab"""
+
+WORD_LENGTH_STATS_SQL = f"""WITH {WORD_PIECES}, {WORDS},
+vocab AS (SELECT word, {_u16('word')} AS length FROM (SELECT DISTINCT word FROM words WHERE word <> ''))
+{_STATS}"""
+
+WORD_LENGTH_STATS_STRICT_SQL = f"""WITH {_STRICT_PIECES}, {WORDS},
+vocab AS (SELECT word, {_u16('word')} AS length FROM (SELECT DISTINCT word FROM words WHERE word <> ''))
+{_STATS}"""
+
+WORD_FREQUENCIES_SQL = f"""WITH {WORD_PIECES}, {WORDS}
+SELECT word, CAST({_u16('word')} AS INTEGER) AS length, count(*) AS occurrences, count(DISTINCT path) AS files
+FROM words WHERE word <> '' GROUP BY word"""
+
+TOP_WORDS_SQL = f"""WITH {WORD_PIECES}, {WORDS}
+SELECT word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY word
+ORDER BY occurrences DESC, word LIMIT 100"""
+
+WORD_LENGTH_HISTOGRAM_SQL = f"""WITH {WORD_PIECES}, {WORDS},
+vocab AS (SELECT DISTINCT word FROM words WHERE word <> '')
+SELECT CAST({_u16('word')} AS INTEGER) AS length, count(*) AS words FROM vocab GROUP BY 1"""
+
+WORD_LENGTH_STATS_BY_CUSTODIAN_SQL = f"""WITH {WORD_PIECES}, {WORDS},
+vocab AS (SELECT DISTINCT c.custodian_id, w.word FROM words w
+          LEFT JOIN custodians c ON c.folder = {folder_of('w.path')} WHERE w.word <> '')
+SELECT custodian_id, count(*) AS unique_words, CAST(sum({_u16('word')}) AS BIGINT) AS total_length,
+       CAST(sum({_u16('word')}) / count(*) AS DOUBLE) AS avg_word_length
+FROM vocab GROUP BY custodian_id"""
