@@ -50,13 +50,16 @@ def read_cleaned(spark: SparkSession, out_dir: str, expected: DataFrame) -> Data
 def clean_corpus(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
     """Remove English stop words from every text file, line by line.
 
-    Writes one cleaned file per input under its base name and returns
-    ``file_name, text, lines`` read back from the written files.
+    Writes one cleaned file per input under its base name (to a fresh shared
+    folder by default) and returns ``file_name, text, lines``.  The returned
+    frame re-derives the cleaned text from the input (a narrow pass) rather
+    than listing and re-reading every written file; ``read_cleaned`` reads
+    the files back when a byte-level check is wanted.
     """
     out_dir = out_dir or fresh_dir(spark, "clean_corpus")
     bodies = tables.text_bodies(spark, archive)
     clean_corpus_to(bodies, out_dir)
-    return read_cleaned(spark, out_dir, cleaned_files(bodies))
+    return cleaned_files(bodies).select("file_name", "text", "lines")
 
 
 def cleaned_lines(bodies: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:
