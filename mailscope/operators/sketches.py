@@ -1,0 +1,63 @@
+"""Bounded-memory summaries computed per partition and merged.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity``
+counters per task.  Each Arrow batch is first counted exactly (vectorised,
+bounded by the batch size), then merged into the running summary with the
+mergeable-summary rule: add counters, subtract the (capacity+1)-th largest
+count, drop what is not positive.  A merged summary under-counts every key by
+at most N / (capacity + 1), where N is the number of items summarised, and
+summing the per-task summaries keeps that bound for the whole input.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def heavy_hitters(df: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Approximate counts of the most frequent values of ``key``.
+
+    Returns ``key, est_count, n`` where ``n`` is the exact number of input
+    rows (repeated on every row); ``est_count`` is below the true count by at
+    most n / (capacity + 1).  Memory per task is O(capacity + batch size).
+    """
+    schema = T.StructType(
+        [
+            T.StructField("value", T.StringType()),
+            T.StructField("c", T.LongType()),
+            T.StructField("is_total", T.BooleanType()),
+        ]
+    )
+
+    def merge(summary, counts):
+        # Nested so that tasks unpickle it by value and need only pandas.
+        merged = summary.add(counts, fill_value=0)
+        if len(merged) > capacity:
+            cut = merged.nlargest(capacity + 1).iloc[-1]
+            merged = merged - cut
+            merged = merged[merged > 0]
+        return merged
+
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf["value"]
+            total += len(values)
+            summary = merge(summary, values.value_counts())
+        out = pd.DataFrame({"value": summary.index.astype(object), "c": summary.values.astype("int64")})
+        out["is_total"] = False
+        yield pd.concat(
+            [out, pd.DataFrame({"value": [None], "c": [total], "is_total": [True]})], ignore_index=True
+        )
+
+    parts = df.select(F.col(key).alias("value")).mapInPandas(summarize, schema)
+    merged = parts.groupBy("value", "is_total").agg(F.sum("c").alias("c"))
+    n = merged.where("is_total").agg(F.sum("c").alias("n")).withColumn("_one", F.lit(1))
+    est = merged.where(~F.col("is_total")).withColumn("_one", F.lit(1))
+    return est.join(F.broadcast(n), "_one").select(
+        F.col("value").alias(key), F.col("c").cast("double").alias("est_count"), "n"
+    )

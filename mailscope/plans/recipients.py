@@ -27,6 +27,7 @@ from mailscope.operators.recipients import (
     valid_handoff_rows,
 )
 from mailscope.operators.sizes import with_folder
+from mailscope.operators.sketches import heavy_hitters
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import HANDOFF, folder_of, recipient_rows_cte
 from mailscope.sinks.files import write_handoff_files
@@ -168,6 +169,34 @@ def top_recipients_per_custodian(spark: SparkSession, archive: str, k: int = 10)
     )
 
 
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_top_recipients(
+    spark: SparkSession, archive: str, capacity: int = 2000, support: float = 0.0075
+) -> DataFrame:
+    """Heavy-hitter ids of the hand-off lines in one bounded-memory pass.
+
+    A Misra-Gries summary of ``capacity`` counters per task under-counts by at
+    most N / (capacity + 1) (0.05% of N with the default).  Ids whose
+    estimate reaches ``support`` * N are returned, which keeps every id of at
+    least 1% of the lines and none below 0.5%.
+    """
+    valid = valid_handoff_rows(tables.recipient_lines(spark, archive))
+    hits = heavy_hitters(valid, "email_id", capacity)
+    return hits.where(F.col("est_count") >= F.lit(support) * F.col("n")).select("email_id", "est_count")
+
+
+def approx_distinct_recipients(spark: SparkSession, archive: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct recipient ids (HyperLogLog++) and the exact row count."""
+    rows = recipient_rows(tables.xml_tags(spark, archive))
+    return rows.agg(
+        F.approx_count_distinct("email_id", rsd).cast("double").alias("approx_ids"),
+        F.count(F.lit(1)).alias("recipient_rows"),
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements computing the same results over the archive tables
 # registered as views; the tests compare each query with its statement.
