@@ -45,8 +45,10 @@ def integer_size(raw: Column) -> Column:
 
 
 def is_text_type(file_type: Column, needle: str = "Text") -> Column:
-    """Case-sensitive substring test on FileType; NULL types are not text."""
-    return F.coalesce(file_type.contains(needle), F.lit(False))
+    """Case-sensitive substring test on FileType (NULL for a NULL type, so a
+    filter drops it).  Kept a bare ``contains`` so it is pushed into the
+    Parquet scan as a StringContains filter."""
+    return file_type.contains(needle)
 
 
 def log2_bucket(value: Column) -> Column:

@@ -18,24 +18,31 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _l1(a: DataFrame, b: DataFrame, col: str) -> float:
+    joined = a.select("node", F.col(col).alias("_a")).join(b.select("node", F.col(col).alias("_b")), "node")
+    return joined.agg(F.sum(F.abs(F.col("_a") - F.col("_b"))).alias("d")).first()["d"] or 0.0
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 300,
+    tol: float = 1e-10,
+    max_iter: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    ``edges`` has ``src, dst, weight``.  Returns ``node, rank``.  Iterates
-    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + dangling/N) until the L1
-    change over ``check_every`` iterations falls below ``tol``.
+    ``edges`` has ``src, dst, weight``; returns ``node, rank`` solving
+    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + dangling/N).
 
-    Edges are normalised, partitioned by source and kept once, so each
-    iteration shuffles only per-node contributions.  Because every source's
-    normalised weights sum to 1, the dangling mass is 1 minus the total
-    inflow, so the previous ranks are read once per iteration; each new rank
-    table is checkpointed, which keeps the plan from growing.
+    When the teleport and the dangling redistribution are both uniform, r is
+    the normalised solution of the linear system x = d * P^T x + (1-d)/N,
+    whose iteration needs no global sum per step.  So every step is one join
+    with the normalised edges (partitioned by source and checkpointed once)
+    and one aggregation by destination.  ``check_every`` steps are chained in
+    one plan, then checkpointed to the shared folder (cutting the lineage) and
+    compared with the previous checkpoint until the L1 change falls below
+    ``tol``.  A final global sum normalises the ranks.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -51,37 +58,24 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
         .repartition("src")
     )
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
-    previous = ranks
+    x = _cut(nodes.withColumn("x", F.lit(1.0 / n)))
+    last = x
     for i in range(1, max_iter + 1):
-        contrib = ranks.join(norm, ranks["node"] == norm["src"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow")
+        inflow = x.join(norm, x["node"] == norm["src"]).groupBy("dst").agg(
+            F.sum(F.col("x") * F.col("p")).alias("inflow")
         )
-        # The dangling mass is one number; it reaches every node through a
-        # broadcast join on a constant key.
-        dangling = contrib.agg((F.lit(1.0) - F.coalesce(F.sum("inflow"), F.lit(0.0))).alias("dm"))
-        new = (
-            nodes.join(contrib, nodes["node"] == contrib["dst"], "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
-            .select(
-                "node",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
-            )
+        x = nodes.join(inflow, nodes["node"] == inflow["dst"], "left").select(
+            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
         )
-        ranks = _cut(new)
-        if i % check_every == 0:
-            delta = (
-                ranks.alias("a")
-                .join(previous.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-                .first()["d"]
-            )
-            previous = ranks
+        if i % check_every == 0 or i == max_iter:
+            x = _cut(x)
+            delta = _l1(x, last, "x")
+            last = x
             if delta < tol:
                 break
-    return ranks.select("node", F.col("rank").cast("double"))
+    total = x.agg(F.sum("x").alias("s")).first()["s"]
+    return x.select("node", (F.col("x") / F.lit(total)).cast("double").alias("rank"))
 
 
 def connected_components(edges: DataFrame, check_every: int = 1) -> DataFrame:

@@ -18,10 +18,13 @@ def first_tag_value(tag: Column, name: str) -> Column:
 def distinct_documents(tags: DataFrame) -> DataFrame:
     """One Tags row per doc_id.
 
-    Rows sharing a doc_id are identical copies of one delivery, so any one
-    of them stands for the document.  This is one hash shuffle on doc_id.
+    Rows sharing a doc_id are identical copies of one delivery, so removing
+    identical rows leaves one row per document.  ``distinct`` plans as a hash
+    aggregate with a map-side combine: copies collapse inside each task
+    before the shuffle, so even a document delivered very many times sends
+    about one row per task across the network.
     """
-    return tags.dropDuplicates(["doc_id"])
+    return tags.distinct()
 
 
 def message_headers(tags: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from mailscope.functions.recipients import (
     DEFAULT_DOMAIN,
     RECIPIENT_ROLES,
-    piece_to_id,
+    java_trim,
+    recipient_id,
     split_recipient_list,
 )
 from mailscope.functions.sizes import DECIMAL_NUMBER
@@ -63,12 +64,15 @@ def recipient_rows(
         F.col("r.weight").alias("weight"),
         F.posexplode(split_recipient_list(F.col("tag_value"))).alias("piece_pos", "piece"),
     )
-    return pieces.select(
+    trimmed = pieces.select(
+        *keep, "tag_pos", "piece_pos", "role", "weight", java_trim(F.col("piece")).alias("piece")
+    )
+    return trimmed.select(
         *keep,
         "tag_pos",
         "piece_pos",
         "role",
-        piece_to_id(F.col("piece"), domain).alias("email_id"),
+        recipient_id(F.col("piece"), domain).alias("email_id"),
         F.col("weight").cast("double").alias("weight"),
     )
 

@@ -24,7 +24,9 @@ def word_occurrences(bodies: DataFrame, strict: bool = False, keep: tuple[str, .
     )
     if strict:
         pieces = pieces.where(is_strict_word_piece(F.col("piece")))
-    return pieces.select(*keep, first_alnum_run(F.col("piece")).alias("word")).where(F.col("word") != "")
+    # A non-empty piece always gives a non-empty word (its first run, or
+    # itself when it has none), so no filter on the word is needed.
+    return pieces.select(*keep, first_alnum_run(F.col("piece")).alias("word"))
 
 
 def vocabulary(bodies: DataFrame, strict: bool = False) -> DataFrame:

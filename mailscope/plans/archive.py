@@ -194,7 +194,7 @@ def mail_received_per_custodian(spark: SparkSession, archive: str) -> DataFrame:
 def sender_avg_size(spark: SparkSession, archive: str) -> DataFrame:
     """Per sender: messages, messages with a declared text size and their mean size."""
     heads = message_headers(tables.xml_tags(spark, archive)).where(F.col("sender").isNotNull())
-    senders = heads.select("doc_id", "sender").dropDuplicates(["doc_id"])
+    senders = heads.select("doc_id", "sender").distinct()
     files = with_sizes(text_files(tables.xml_files(spark, archive).distinct()))
     sizes = files.groupBy("doc_id").agg(F.sum("counted_size").alias("text_size"))
     joined = senders.join(sizes, "doc_id", "left")

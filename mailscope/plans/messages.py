@@ -124,7 +124,7 @@ def date_sent_validation(spark: SparkSession, archive: str, quarantine_dir: str
     heads = message_headers(tables.xml_tags(spark, archive))
     checked = heads.select(
         "doc_id", "date_sent_raw", "sent_at", date_sent_status(F.col("date_sent_raw"), F.col("sent_at")).alias("status")
-    ).dropDuplicates(["doc_id"])
+    ).distinct()
     if quarantine_dir:
         checked.where(F.col("status") == "invalid").write.mode("errorifexists").parquet(quarantine_dir)
     return checked
@@ -196,7 +196,7 @@ def attachment_summary(spark: SparkSession, archive: str) -> DataFrame:
         parent_doc_id(F.col("doc_id")).alias("parent"),
         first_tag_value(F.col("tag"), "#FileName").alias("file_name"),
         "has_attachments_tag",
-    ).dropDuplicates(["doc_id"])
+    ).distinct()
     attachments = docs.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("doc_id")).agg(
         F.count(F.lit(1)).alias("attachments"),
         F.sort_array(F.collect_list("file_name")).alias("file_names"),

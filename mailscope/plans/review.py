@@ -68,7 +68,7 @@ def document_headers(spark: SparkSession, archive: str) -> DataFrame:
     """One row per doc_id: ``custodian_id, sender, sent_at, subject`` (first copy)."""
     heads = message_headers(tables.xml_tags(spark, archive)).select(
         "doc_id", "folder", "sender", "sent_at", "subject"
-    ).dropDuplicates(["doc_id"])
+    ).distinct()
     return attach_custodian(heads, tables.custodians(spark, archive)).drop("folder")
 
 
