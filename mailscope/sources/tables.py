@@ -84,14 +84,41 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Tables whose per-row work is heavy (tag lists through regexes, whole
+#: texts) and the key each is spread by when a small input scans into too
+#: few tasks.  Light tables are never spread: a shuffle would cost more than
+#: their per-row work.
+SPREAD_KEYS: dict[str, tuple[str, ...]] = {
+    "xml_tags": ("doc_id",),
+    "text_bodies": ("path",),
+}
+
+
 def table_path(archive: str, name: str) -> str:
     """Location of one table inside an archive directory."""
     return posixpath.join(archive, f"{name}.parquet")
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's default
+    parallelism over that many partitions, hashed by ``keys``.
+
+    A small archive stored as one Parquet row group per table is read by a
+    single task; spreading it lets every core share the per-row work.  A large
+    archive scans into many splits and is returned unchanged, with no shuffle.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """Read one archive table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, keys) if keys else df
 
 
 def custodians(spark: SparkSession, archive: str) -> DataFrame:
