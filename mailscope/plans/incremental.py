@@ -12,7 +12,7 @@ from mailscope.operators.corpus import cleaned_files, require_unique_base_names
 from mailscope.operators.messages import distinct_documents
 from mailscope.operators.recipients import recipient_rows
 from mailscope.sinks.files import path_exists
-from mailscope.sinks.snapshots import read_latest, snapshot_numbers, snapshot_path
+from mailscope.sinks.versions import completed_versions, latest_rows, read_versions, write_version
 from mailscope.sources import tables
 from mailscope.workspace import fresh_dir
 
@@ -22,28 +22,44 @@ _STATE_COLUMNS = ("doc_id", "tag_pos", "piece_pos", "role", "email_id", "weight"
 def upsert_recipient_rows(spark: SparkSession, tags_batch: DataFrame, table_dir: str, batch_no: int) -> bool:
     """Apply one batch of Tags rows to the recipient-row table kept in ``table_dir``.
 
-    The table is keyed by (doc_id, role, position); a doc_id seen again
-    replaces all its earlier rows.  Batch ``n`` produces snapshot ``n`` from
-    snapshot ``n-1``, so re-applying a finished batch changes nothing.
-    Returns False when the batch was already applied.
+    The table is keyed by (doc_id, role, position) and kept as a log of
+    versions, one per batch, merged on read: a doc_id present in a later
+    batch replaces all its earlier rows.  Each batch writes only its own
+    documents' rows (plus one marker per document, so a document that now
+    has no recipients also replaces its earlier rows), so a day costs what
+    its input costs.  Re-applying a finished batch changes nothing.  Returns
+    False when the batch was already applied.
     """
-    if batch_no in snapshot_numbers(spark, table_dir):
+    if batch_no in completed_versions(spark, table_dir):
         return False
-    fresh = recipient_rows(distinct_documents(tags_batch), keep=("doc_id",)).select(*_STATE_COLUMNS)
-    if batch_no > 1:
-        previous = spark.read.parquet(snapshot_path(table_dir, batch_no - 1))
-        kept = previous.join(tags_batch.select("doc_id").distinct(), "doc_id", "left_anti")
-        fresh = kept.select(*_STATE_COLUMNS).unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_no))
+    docs = distinct_documents(tags_batch)
+    rows = recipient_rows(docs, keep=("doc_id",)).select(*_STATE_COLUMNS)
+    markers = docs.select(
+        "doc_id",
+        F.lit(None).cast("int").alias("tag_pos"),
+        F.lit(None).cast("int").alias("piece_pos"),
+        F.lit(None).cast("string").alias("role"),
+        F.lit(None).cast("string").alias("email_id"),
+        F.lit(None).cast("double").alias("weight"),
+    )
+    write_version(rows.unionByName(markers), table_dir, batch_no)
     return True
 
 
+def current_recipient_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's current rows: each doc_id's rows from the last batch that held it."""
+    log = read_versions(spark, table_dir)
+    if log is None:
+        return spark.createDataFrame([], "doc_id string, tag_pos int, piece_pos int, role string, email_id string, weight double")
+    return latest_rows(log, ["doc_id"]).where(F.col("role").isNotNull()).select(*_STATE_COLUMNS)
+
+
 def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str | None = None) -> DataFrame:
     """Recipient counts maintained by upserting one UTC day of Tags rows at a time.
 
-    Days are applied in order; a stopped run resumes at the first day without
-    a snapshot.  Returns ``email_id, email_count, to_count, cc_count`` over
-    the final table, where every document counts once.
+    Days are applied in order; a stopped run resumes at the first day
+    without a completed version.  Returns ``email_id, email_count, to_count,
+    cc_count`` over the current table, where every document counts once.
     """
     table_dir = table_dir or fresh_dir(spark, "recipient_upsert")
     tags = tables.xml_tags(spark, archive)
@@ -52,9 +68,7 @@ def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str |
     days = [r["d"] for r in tags.select(day.alias("d")).distinct().orderBy("d").collect()]
     for number, d in enumerate(days, start=1):
         upsert_recipient_rows(spark, tags.where(day == F.lit(d)), table_dir, number)
-    state = read_latest(spark, table_dir)
-    if state is None:
-        state = spark.createDataFrame([], "email_id string, role string")
+    state = current_recipient_rows(spark, table_dir)
     return state.groupBy("email_id").agg(
         F.count(F.lit(1)).alias("email_count"),
         F.count(F.when(F.col("role") == "To", 1)).alias("to_count"),

@@ -29,6 +29,7 @@ from mailscope.operators.recipients import (
 from mailscope.operators.sizes import with_folder
 from mailscope.operators.sketches import heavy_hitters
 from mailscope.operators.topk import top_k
+from mailscope.operators.views import sql_over_views
 from mailscope.plans.sql_rules import HANDOFF, folder_of, recipient_rows_cte
 from mailscope.sinks.files import write_handoff_files
 from mailscope.sources import tables
@@ -170,6 +171,23 @@ def top_recipients_per_custodian(spark: SparkSession, archive: str, k: int = 10)
 
 
 
+
+# Ranking of the hand-off lines in Spark SQL, over the parsed lines as a view.
+RANK_BY_COUNT_SPARK_SQL = """
+SELECT email_id, count(weight) AS email_count
+FROM recipient_lines_parsed
+GROUP BY email_id
+ORDER BY email_count DESC, email_id
+LIMIT 100
+"""
+
+
+def top_recipients_sql(spark: SparkSession, archive: str) -> DataFrame:
+    """``top_recipients`` written as Spark SQL over a view of the valid hand-off lines."""
+    valid = valid_handoff_rows(tables.recipient_lines(spark, archive))
+    return sql_over_views(spark, RANK_BY_COUNT_SPARK_SQL, recipient_lines_parsed=valid)
+
+
 # ------------------------------------------------------------ approximate
 
 

@@ -1,10 +1,15 @@
 """Incremental versions of the archive jobs on Structured Streaming.
 
-Every job reads its table as a stream of landing files, keeps progress (and
-any aggregation state) in a checkpoint folder, and publishes results as
-numbered snapshots of a Parquet table named after the micro-batch id.  A
-micro-batch that is replayed after a failure rewrites the same snapshot, so
-every input row counts exactly once across stops and restarts.
+Every job reads its table as a stream of landing files and keeps progress
+(and any aggregation state) in a checkpoint folder.  Results are published
+under the micro-batch id, so a micro-batch replayed after a failure rewrites
+the same output and every input row counts exactly once across restarts:
+
+* small results (one row, or one row per month) are published whole, as
+  numbered snapshots;
+* keyed results (per recipient id, per document) are published in update
+  mode: each micro-batch writes only the keys it changed, as a numbered
+  version, and readers take each key's newest version (merge on read).
 """
 
 from __future__ import annotations
@@ -19,9 +24,10 @@ from mailscope.operators.corpus import cleaned_files, require_unique_base_names
 from mailscope.operators.messages import message_headers
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import size_aggregates, text_files, with_sizes
-from mailscope.plans.review import latest_codes, merge_codes
+from mailscope.plans.review import CODE_COLUMNS
 from mailscope.sinks.files import write_text_per_file
 from mailscope.sinks.snapshots import read_latest, snapshot_path
+from mailscope.sinks.versions import latest_rows, read_versions, write_version
 from mailscope.sources.tables import SCHEMAS
 
 
@@ -45,6 +51,15 @@ def _publish_snapshots(result_dir: str):
     return publish
 
 
+def _publish_versions(result_dir: str):
+    """foreachBatch sink writing each batch's changed keys as version ``v<batch id>``."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, result_dir, batch_id + 1)
+
+    return publish
+
+
 def _start(df: DataFrame, checkpoint_dir: str, sink, output_mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint_dir).outputMode(output_mode).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -57,8 +72,9 @@ def stream_recipient_counts(
     """Running To/CC counts per recipient id (repeated Tags rows count again).
 
     A keyed streaming aggregation: Spark's state store keeps the counts and
-    checkpoints them with the stream's progress; every trigger publishes the
-    complete table.
+    checkpoints them with the stream's progress.  In update mode each trigger
+    publishes only the ids whose counts changed; ``recipient_counts_result``
+    reads the current table.
     """
     rows = recipient_rows(tags)
     counts = rows.groupBy("email_id").agg(
@@ -66,7 +82,13 @@ def stream_recipient_counts(
         F.count(F.when(F.col("role") == "To", 1)).alias("to_count"),
         F.count(F.when(F.col("role") == "CC", 1)).alias("cc_count"),
     )
-    return _start(counts, checkpoint_dir, _publish_snapshots(result_dir), "complete", available_now)
+    return _start(counts, checkpoint_dir, _publish_versions(result_dir), "update", available_now)
+
+
+def recipient_counts_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
+    """Current counts published by ``stream_recipient_counts``."""
+    log = read_versions(spark, result_dir)
+    return None if log is None else latest_rows(log, ["email_id"])
 
 
 def stream_size_stats(files: DataFrame, checkpoint_dir: str, result_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -118,21 +140,22 @@ def stream_review_codes_latest(
 ) -> StreamingQuery:
     """Keep each document's current review code as codes stream in, in any order.
 
-    Each micro-batch is merged into the previous snapshot (a later code
-    replaces an earlier one, never the reverse) and written as the snapshot
-    of its batch id, so a replayed batch produces the same table again.
+    The state store keeps, per doc_id, the code with the greatest
+    (coded_at, review_id) seen so far, so an older code arriving later never
+    replaces a newer one.  Each trigger publishes the documents it touched;
+    ``review_codes_result`` reads the current table.
     """
-    spark = codes.sparkSession
+    ordered = F.struct(F.col("coded_at"), F.col("review_id"))
+    payload = F.struct(*[F.col(c) for c in CODE_COLUMNS if c != "doc_id"])
+    best = codes.groupBy("doc_id").agg(F.max_by(payload, ordered).alias("c"))
+    current = best.select("doc_id", *[F.col(f"c.{c}").alias(c) for c in CODE_COLUMNS if c != "doc_id"])
+    return _start(current, checkpoint_dir, _publish_versions(result_dir), "update", available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = snapshot_path(result_dir, batch_id + 1)
-        previous = None
-        if batch_id > 0:
-            previous = spark.read.parquet(snapshot_path(result_dir, batch_id))
-        merged = latest_codes(batch) if previous is None else merge_codes(previous, batch)
-        merged.write.mode("overwrite").parquet(target)
 
-    return _start(codes, checkpoint_dir, merge, "append", available_now)
+def review_codes_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
+    """Current codes published by ``stream_review_codes_latest``."""
+    log = read_versions(spark, result_dir)
+    return None if log is None else latest_rows(log, ["doc_id"])
 
 
 def stream_clean_corpus(bodies: DataFrame, checkpoint_dir: str, out_dir: str, available_now: bool = True) -> StreamingQuery:

@@ -127,3 +127,26 @@ def test_duplicate_base_names_fail_before_writing(spark):
     bodies = spark.createDataFrame(rows, "path string, file_mtime timestamp, text string")
     with pytest.raises(ValueError):
         require_unique_base_names(bodies)
+
+
+def test_size_metrics_are_observed(spark):
+    from mailscope.plans.sizes import email_size_stats_observed
+
+    from .conftest import data_dir
+
+    df, observation = email_size_stats_observed(spark, data_dir("sf0.01"))
+    row = df.first()
+    metrics = observation.get
+    assert metrics["email_count"] == row["email_count"]
+    assert abs(metrics["total_size"] - row["total_size"]) < 1e-6
+
+
+def test_sql_form_of_top_recipients_matches(spark):
+    from mailscope.plans.recipients import top_recipients, top_recipients_sql
+
+    from .conftest import data_dir
+
+    archive = data_dir("sf0.01")
+    assert [tuple(r) for r in top_recipients_sql(spark, archive).collect()] == [
+        tuple(r) for r in top_recipients(spark, archive).collect()
+    ]
