@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.sources.xml import decoded_path
+
 ROLE_FOLDERS = (("To", "ToEmail"), ("CC", "CCEmail"))
 
 
@@ -88,5 +90,5 @@ def write_text_per_file(files: DataFrame, out_dir: str) -> None:
 def read_text_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_name, text`` of the non-empty files in ``out_dir`` (whole content)."""
     raw = spark.read.text(out_dir, wholetext=True)
-    name = F.url_decode(F.replace(F.substring_index(F.col("_metadata.file_path"), "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(decoded_path(F.col("_metadata.file_path")), "/", -1)
     return raw.select(name.alias("file_name"), F.col("value").alias("text"))

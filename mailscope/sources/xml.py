@@ -67,8 +67,18 @@ def _xml_reader(spark: SparkSession, row_tag: str, schema: T.StructType):
     )
 
 
+def decoded_path(uri_col):
+    """A file URI from ``_metadata.file_path`` with its percent-encoding removed.
+
+    ``+`` is left as written by the encoder, so it is protected before
+    decoding (``url_decode`` would turn it into a space).
+    """
+    return F.url_decode(F.replace(uri_col, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(path_col, root: str | None):
-    """A file URI made relative to ``root`` (the archive directory), when given."""
+    """A file URI decoded and made relative to ``root`` (the archive directory), when given."""
+    path_col = decoded_path(path_col)
     if root is None:
         return path_col
     prefix = root.rstrip("/") + "/"

@@ -150,3 +150,31 @@ def test_sql_form_of_top_recipients_matches(spark):
     assert [tuple(r) for r in top_recipients_sql(spark, archive).collect()] == [
         tuple(r) for r in top_recipients(spark, archive).collect()
     ]
+
+
+def test_malformed_xml_fails_instead_of_dropping_rows(spark, scratch):
+    folder = os.path.join(scratch, "edrm-v2_bad001_xml")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "zl_bad001_000000.xml"), "w", encoding="utf-8") as f:
+        f.write(LOAD_FILE.replace('TagValue="Sam Reed"', 'TagValue="Sam & Reed"'))
+    with pytest.raises(Exception):
+        scan_documents(spark, f"{scratch}/*/*.xml").count()
+
+
+def test_odd_file_names_and_empty_bodies_round_trip(spark, scratch):
+    from mailscope.plans.corpus import read_cleaned
+
+    src = os.path.join(scratch, "odd_bodies")
+    os.makedirs(src)
+    # Made-up bodies: a name with a space and a plus sign, a body of stop words only, an empty body.
+    bodies_in = {"c d+e.txt": "Gas and oil\n", "only stop.txt": "the of and\n", "empty.txt": ""}
+    for name, text in bodies_in.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    bodies = scan_whole_files(spark, src, root=src)
+    # Spark's file listing skips zero-byte files, so the empty body is not read.
+    assert sorted(r["path"] for r in bodies.collect()) == ["c d+e.txt", "only stop.txt"]
+    out = os.path.join(scratch, "odd_clean")
+    write_text_per_file(cleaned_files(bodies), out)
+    got = {r["file_name"]: (r["text"], r["lines"]) for r in read_cleaned(spark, out, cleaned_files(bodies)).collect()}
+    assert got == {"c d+e.txt": ("Gas oil\n", 1), "only stop.txt": ("\n", 1)}
