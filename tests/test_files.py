@@ -178,3 +178,32 @@ def test_odd_file_names_and_empty_bodies_round_trip(spark, scratch):
     write_text_per_file(cleaned_files(bodies), out)
     got = {r["file_name"]: (r["text"], r["lines"]) for r in read_cleaned(spark, out, cleaned_files(bodies)).collect()}
     assert got == {"c d+e.txt": ("Gas oil\n", 1), "only stop.txt": ("\n", 1)}
+
+
+def test_jobs_on_raw_files(spark, load_dir, scratch):
+    from mailscope.plans import files as jobs
+
+    xml = f"{load_dir}/*/*.xml"
+    row = jobs.email_size_stats_from_xml(spark, xml).first()
+    assert (row["total_size"], row["email_count"], row["avg_size"]) == (390.0, 3, 130.0)
+    assert jobs.email_size_stats_by_path_from_xml(spark, xml).first()["total_size"] == 150.0
+    out = os.path.join(scratch, "handoff")
+    assert jobs.extract_recipients_from_xml(spark, xml, out).count() == 10
+    ranking = [tuple(r) for r in jobs.top_recipients_from_handoff(spark, out).collect()]
+    assert ranking == [("Cy Dunn", 3), ("Ada Park", 2), ("bo.lin@example.com", 2), ("", 1), ("Ada", 1), ("Park", 1)]
+    weighted = [tuple(r) for r in jobs.top_recipients_weighted_from_handoff(spark, out).collect()]
+    assert weighted[:3] == [("Ada Park", 2.0), ("bo.lin@example.com", 2.0), ("Cy Dunn", 1.5)]
+
+    src = os.path.join(scratch, "texts")
+    os.makedirs(src)
+    # Made-up bodies.
+    for name, text in {"a.txt": "The gas  is in the pipe.\n\nMail bo.lin@example.com --- gas, Gas\n",
+                       "b.txt": "of THE\r\ncafé\tand gas"}.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    stats = jobs.word_length_stats_from_text(spark, src).first()
+    assert (stats["unique_words"], stats["total_length"]) == (13, 37)
+    strict = jobs.word_length_stats_from_text(spark, src, strict=True).first()
+    assert (strict["unique_words"], strict["total_length"]) == (11, 32)
+    cleaned = {r["file_name"]: r["text"] for r in jobs.clean_corpus_files(spark, src, os.path.join(scratch, "c")).collect()}
+    assert cleaned == {"a.txt": "gas pipe.\n\nMail bo.lin@example.com --- gas, Gas\n", "b.txt": "\ncafé gas\n"}
