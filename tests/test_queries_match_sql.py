@@ -26,6 +26,12 @@ CASES = {
     "top_recipients": (recipients.top_recipients, recipients.TOP_RECIPIENTS_SQL, True),
     "top_recipients_weighted": (recipients.top_recipients_weighted, recipients.TOP_RECIPIENTS_WEIGHTED_SQL, True),
     "recipient_counts": (recipients.recipient_counts, recipients.RECIPIENT_COUNTS_SQL, False),
+    "top_recipients_sql": (recipients.top_recipients_sql, recipients.TOP_RECIPIENTS_SQL, True),
+    "top_recipients_via_handoff": (
+        recipients.top_recipients_via_handoff,
+        recipients.TOP_RECIPIENTS_FROM_TAGS_SQL,
+        True,
+    ),
     "validate_recipient_lines": (recipients.validate_recipient_lines, recipients.VALIDATE_RECIPIENT_LINES_SQL, False),
     "top_recipients_from_tags": (recipients.top_recipients_from_tags, recipients.TOP_RECIPIENTS_FROM_TAGS_SQL, True),
     "top_recipients_weighted_from_tags": (
