@@ -71,27 +71,43 @@ def cleaned_lines(bodies: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:
     return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def clean_corpus_partitioned(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
-    """Cleaned lines written as one dataset partitioned by ``file_name``.
+def clean_corpus_partitioned_to(bodies: DataFrame, out_dir: str, words=ENGLISH_STOP_WORDS) -> None:
+    """Write the cleaned lines as one Parquet dataset partitioned by ``file_name``.
 
-    Rows are clustered by file and sorted by line number within each write
-    task, so each partition folder holds its file's lines in order.
+    Fails before writing if two inputs share a base name.  Rows are
+    clustered by file and sorted by line number within each write task, so
+    each partition folder holds its file's lines in order.
     """
-    out_dir = out_dir or fresh_dir(spark, "clean_corpus_partitioned")
-    bodies = tables.text_bodies(spark, archive)
     require_unique_base_names(bodies)
-    lines = cleaned_lines(bodies)
     (
-        lines.repartition("file_name")
+        cleaned_lines(bodies, words)
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .write.mode("errorifexists")
         .partitionBy("file_name")
         .parquet(out_dir)
     )
+
+
+def read_partitioned_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``file_name, line_no, line`` read back from a partitioned cleaning output."""
     back = spark.read.parquet(out_dir)
     return back.select(F.col("file_name").cast("string"), "line_no", "line")
 
 
+def clean_corpus_partitioned(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned lines written as one dataset partitioned by ``file_name``.
+
+    Writes the dataset (to a fresh shared folder by default) and returns the
+    cleaned lines, re-derived from the input rather than by listing one
+    folder per file; ``read_partitioned_lines`` reads the dataset back.
+    """
+    out_dir = out_dir or fresh_dir(spark, "clean_corpus_partitioned")
+    bodies = tables.text_bodies(spark, archive)
+    clean_corpus_partitioned_to(bodies, out_dir)
+    return cleaned_lines(bodies)
+
+
 def stopword_removal_stats(spark: SparkSession, archive: str) -> DataFrame:
     """Per file: lines, tokens, kept and removed stop-word tokens.
 

@@ -207,3 +207,16 @@ def test_jobs_on_raw_files(spark, load_dir, scratch):
     assert (strict["unique_words"], strict["total_length"]) == (11, 32)
     cleaned = {r["file_name"]: r["text"] for r in jobs.clean_corpus_files(spark, src, os.path.join(scratch, "c")).collect()}
     assert cleaned == {"a.txt": "gas pipe.\n\nMail bo.lin@example.com --- gas, Gas\n", "b.txt": "\ncafé gas\n"}
+
+
+def test_partitioned_cleaning_round_trip(spark, scratch):
+    from mailscope.plans.corpus import clean_corpus_partitioned_to, cleaned_lines, read_partitioned_lines
+
+    rows = [("x/a.txt", None, "The gas\n\nof oil\n"), ("y/b.txt", None, "gas and oil")]
+    bodies = spark.createDataFrame(rows, "path string, file_mtime timestamp, text string")
+    out = os.path.join(scratch, "parts")
+    clean_corpus_partitioned_to(bodies, out)
+    back = sorted(tuple(r) for r in read_partitioned_lines(spark, out).collect())
+    assert back == [("a.txt", 1, "gas"), ("a.txt", 2, ""), ("a.txt", 3, "oil"), ("b.txt", 1, "gas oil")]
+    assert back == sorted(tuple(r) for r in cleaned_lines(bodies).collect())
+    assert {"file_name=a.txt", "file_name=b.txt"} <= set(os.listdir(out))
