@@ -23,6 +23,7 @@ from mailscope.plans.sql_rules import (
     recipient_rows_cte,
 )
 from mailscope.sources import tables
+from mailscope.workspace import fresh_dir
 
 
 def expected_text_paths(files: DataFrame) -> DataFrame:
@@ -88,8 +89,10 @@ def message_catalog(spark: SparkSession, archive: str, out_dir: str | None = Non
     """One searchable row per document: custodian, sender, send time, subject,
     To/CC counts, attachment parent and whether its text was delivered.
 
-    Written as Parquet when ``out_dir`` is given.
+    The catalog is written as Parquet to ``out_dir`` (a fresh shared folder
+    by default) and returned as read from there.
     """
+    out_dir = out_dir or fresh_dir(spark, "message_catalog")
     heads = message_headers(distinct_documents(tables.xml_tags(spark, archive)))
     counts = {role: _role_count(F.col("tag"), needle) for role, needle, _ in RECIPIENT_ROLES}
     docs = heads.select(
@@ -115,10 +118,8 @@ def message_catalog(spark: SparkSession, archive: str, out_dir: str | None = Non
         "parent_doc_id",
         F.coalesce(F.col("has_text"), F.lit(False)).alias("has_text"),
     )
-    if out_dir:
-        catalog.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return catalog
+    catalog.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def custodian_summary(spark: SparkSession, archive: str) -> DataFrame:

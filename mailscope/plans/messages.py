@@ -18,6 +18,7 @@ from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import DISTINCT_DOCS, first_tag, headers_cte, quote, recipient_rows_cte
 from mailscope.sources import tables
+from mailscope.workspace import fresh_dir
 
 IDENTITY_TAGS = ("#From", "#To", "#CC", "#BCC", "#Subject", "#DateSent")
 
@@ -119,14 +120,15 @@ def top_communication_pairs(spark: SparkSession, archive: str, k: int = 100) ->
 def date_sent_validation(spark: SparkSession, archive: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per document: raw ``#DateSent``, UTC ``sent_at`` and status (ok/missing/invalid).
 
-    Invalid documents are written to ``quarantine_dir`` when one is given.
+    Invalid documents are written to ``quarantine_dir`` (a fresh shared
+    folder by default).
     """
+    quarantine_dir = quarantine_dir or fresh_dir(spark, "quarantine_dates")
     heads = message_headers(tables.xml_tags(spark, archive))
     checked = heads.select(
         "doc_id", "date_sent_raw", "sent_at", date_sent_status(F.col("date_sent_raw"), F.col("sent_at")).alias("status")
     ).distinct()
-    if quarantine_dir:
-        checked.where(F.col("status") == "invalid").write.mode("errorifexists").parquet(quarantine_dir)
+    checked.where(F.col("status") == "invalid").write.mode("errorifexists").parquet(quarantine_dir)
     return checked
 
 
@@ -171,7 +173,9 @@ def duplicate_tag_rows(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def ingest_message_tags(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
-    """One row per tag with its 1-based position; written as Parquet when ``out_dir`` is given."""
+    """One row per tag with its 1-based position, written as Parquet to ``out_dir``
+    (a fresh shared folder by default) and returned as read from there."""
+    out_dir = out_dir or fresh_dir(spark, "message_tags")
     tags = tables.xml_tags(spark, archive)
     flat = tags.select("doc_id", "xml_file", "file_mtime", F.posexplode("tag").alias("pos", "t")).select(
         "doc_id",
@@ -182,10 +186,8 @@ def ingest_message_tags(spark: SparkSession, archive: str, out_dir: str | None =
         F.col("t.tag_name").alias("tag_name"),
         F.col("t.tag_value").alias("tag_value"),
     )
-    if out_dir:
-        flat.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return flat
+    flat.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def attachment_summary(spark: SparkSession, archive: str) -> DataFrame:

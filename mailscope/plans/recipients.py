@@ -90,28 +90,38 @@ def top_recipients_of_lines(lines: DataFrame, k: int = TOP_K, quarantine_dir: st
 
 
 def top_recipients(spark: SparkSession, archive: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Top 100 recipient ids of the hand-off lines by number of lines (weights ignored)."""
+    """Top 100 recipient ids of the hand-off lines by number of lines (weights ignored).
+
+    Lines that cannot be parsed are written (path, line_no, line, reason) to
+    ``quarantine_dir``, a fresh shared folder by default.  The result is in
+    rank order.
+    """
+    quarantine_dir = quarantine_dir or fresh_dir(spark, "quarantine_handoff")
     return top_recipients_of_lines(tables.recipient_lines(spark, archive), TOP_K, quarantine_dir)
 
 
 def top_recipients_weighted(spark: SparkSession, archive: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Top 100 recipient ids of the hand-off lines by summed weight (a CC line counts half)."""
+    """Top 100 recipient ids of the hand-off lines by summed weight (a CC line counts half).
+
+    Lines that cannot be parsed are written to ``quarantine_dir`` (a fresh
+    shared folder by default).  The result is in rank order.
+    """
+    quarantine_dir = quarantine_dir or fresh_dir(spark, "quarantine_handoff")
     lines = tables.recipient_lines(spark, archive)
-    if quarantine_dir:
-        rejected_handoff_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
+    rejected_handoff_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
     return rank_by_score(valid_handoff_rows(lines), TOP_K)
 
 
 def recipient_counts(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
     """Full per-id table of the hand-off lines: line count and summed weight.
 
-    When ``out_dir`` is given the table is also written there as Parquet.
+    The table is written as Parquet to ``out_dir`` (a fresh shared folder by
+    default) and returned as read from there.
     """
+    out_dir = out_dir or fresh_dir(spark, "recipient_counts")
     counts = count_by_recipient(valid_handoff_rows(tables.recipient_lines(spark, archive)))
-    if out_dir:
-        counts.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return counts
+    counts.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def validate_recipient_lines(spark: SparkSession, archive: str) -> DataFrame:

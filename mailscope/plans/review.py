@@ -10,6 +10,7 @@ from mailscope.operators.messages import message_headers
 from mailscope.sinks.snapshots import read_latest, write_next
 from mailscope.plans.sql_rules import DISTINCT_DOCS, headers_cte
 from mailscope.sources import tables
+from mailscope.workspace import fresh_dir
 
 CODE_COLUMNS = ("doc_id", "review_id", "reviewer", "coded_at", "responsive", "privileged")
 
@@ -40,13 +41,13 @@ def merge_codes(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def review_codes_latest(spark: SparkSession, archive: str, table_dir: str | None = None) -> DataFrame:
     """The current review code of every document.
 
-    When ``table_dir`` is given, the codes are merged into the keyed table
-    kept there as snapshots (created if absent) and the new snapshot is
-    returned; merging the same codes again yields the same table.
+    The codes are merged into the keyed table kept as snapshots in
+    ``table_dir`` (a fresh shared folder by default; created if absent) and
+    the new snapshot is returned; merging the same codes again yields the
+    same table.  ``latest_codes`` computes the same rows without a table.
     """
+    table_dir = table_dir or fresh_dir(spark, "review_codes")
     codes = tables.review_codes(spark, archive)
-    if table_dir is None:
-        return latest_codes(codes)
     current = read_latest(spark, table_dir)
     merged = latest_codes(codes) if current is None else merge_codes(current, codes)
     return spark.read.parquet(write_next(merged, table_dir))

@@ -27,6 +27,7 @@ from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import SIZED_FILES, folder_of
 from mailscope.plans.sql_rules import integer_size as _int_size
 from mailscope.sources import tables
+from mailscope.workspace import fresh_dir
 
 PERCENTILES = (0.5, 0.9, 0.99)
 
@@ -34,10 +35,12 @@ PERCENTILES = (0.5, 0.9, 0.99)
 def email_size_stats(spark: SparkSession, archive: str) -> DataFrame:
     """Total declared size, number of sized text files and their mean (FileType contains ``Text``).
 
-    The total and count are also published as job metrics through an
-    Observation (see ``email_size_stats_observed``).
+    One scan and one aggregate.  The total and count are also published as
+    job metrics (an Observation named ``email_size_metrics``, delivered to
+    query listeners when the result is computed); ``email_size_stats_observed``
+    returns the Observation as well.
     """
-    return size_summary(text_files(tables.xml_files(spark, archive)))
+    return observed_size_summary(text_files(tables.xml_files(spark, archive)))[0]
 
 
 def email_size_stats_observed(spark: SparkSession, archive: str):
@@ -152,8 +155,10 @@ def approx_size_percentiles(spark: SparkSession, archive: str, accuracy: int = 1
 def ingest_file_manifest(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the File manifest into a typed table (size parsed to bigint where possible).
 
-    When ``out_dir`` is given the table is written there as Parquet and read back.
+    The table is written as Parquet to ``out_dir`` (a fresh shared folder by
+    default) and returned as read from there.
     """
+    out_dir = out_dir or fresh_dir(spark, "file_manifest")
     files = tables.xml_files(spark, archive)
     flat = files.select(
         "doc_id",
@@ -166,10 +171,8 @@ def ingest_file_manifest(spark: SparkSession, archive: str, out_dir: str | None
         integer_size(F.col("external_file.file_size")).alias("size_bytes"),
         F.col("external_file.hash").alias("hash"),
     )
-    if out_dir:
-        flat.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return flat
+    flat.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 # ------------------------------------------------------------- reference SQL
