@@ -18,9 +18,9 @@ from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import STOP_LIST, TOKENS, folder_of
 from mailscope.plans.sql_rules import split_lines as _lines
-from mailscope.sinks.files import read_text_per_file, write_text_per_file
+from mailscope.sinks.files import publish_text_files, read_text_per_file, write_text_per_file
 from mailscope.sources import tables
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
 
 def clean_corpus_to(bodies: DataFrame, out_dir: str, words=ENGLISH_STOP_WORDS) -> None:
@@ -51,15 +51,16 @@ def clean_corpus(spark: SparkSession, archive: str, out_dir: str | None = None)
     """Remove English stop words from every text file, line by line.
 
     Writes one cleaned file per input under its base name (to a fresh shared
-    folder by default) and returns ``file_name, text, lines``.  The returned
-    frame re-derives the cleaned text from the input (a narrow pass) rather
-    than listing and re-reading every written file; ``read_cleaned`` reads
-    the files back when a byte-level check is wanted.
+    folder by default) and returns ``file_name, text, lines``.  Cleaning,
+    publishing and the result come from one pass: the published rows are
+    checkpointed to the shared folder, which is also what the caller reads.
     """
     out_dir = out_dir or fresh_dir(spark, "clean_corpus")
     bodies = tables.text_bodies(spark, archive)
-    clean_corpus_to(bodies, out_dir)
-    return cleaned_files(bodies).select("file_name", "text", "lines")
+    require_unique_base_names(bodies)
+    ensure_checkpoint_dir(spark)
+    cleaned = cleaned_files(bodies).select("file_name", "text", "lines")
+    return publish_text_files(cleaned, out_dir).checkpoint(eager=True)
 
 
 def cleaned_lines(bodies: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:

@@ -6,12 +6,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mailscope.operators.corpus import cleaned_files, require_unique_base_names
 from mailscope.operators.messages import distinct_documents
 from mailscope.operators.recipients import recipient_rows
-from mailscope.sinks.files import path_exists
+from mailscope.sinks.files import path_exists, publish_text_files
 from mailscope.sinks.versions import completed_versions, latest_rows, read_versions, write_version
 from mailscope.sources import tables
 from mailscope.workspace import fresh_dir
@@ -93,28 +92,6 @@ def clean_corpus_resume(spark: SparkSession, archive: str, out_dir: str | None =
     todo = bodies
     if path_exists(spark, ledger):
         todo = bodies.join(spark.read.parquet(ledger), "path", "left_anti")
-
-    def publish(batches):
-        from pyarrow import fs
-        import posixpath as pp
-        import uuid
-
-        if out_dir.startswith("file:"):
-            fsys, base = fs.LocalFileSystem(), "/" + out_dir[len("file:"):].lstrip("/")
-        elif "://" in out_dir:
-            fsys, base = fs.FileSystem.from_uri(out_dir)
-        else:
-            fsys, base = fs.LocalFileSystem(), out_dir
-        fsys.create_dir(base, recursive=True)
-        for pdf in batches:
-            for name, text in zip(pdf["file_name"], pdf["text"]):
-                temp = pp.join(base, f".{name}.{uuid.uuid4().hex}.tmp")
-                with fsys.open_output_stream(temp) as stream:
-                    stream.write(text.encode("utf-8"))
-                fsys.move(temp, pp.join(base, name))
-            yield pdf[["path"]]
-
-    schema = T.StructType([T.StructField("path", T.StringType())])
-    finished = cleaned_files(todo).select("path", "file_name", "text").mapInPandas(publish, schema)
+    finished = publish_text_files(cleaned_files(todo).select("path", "file_name", "text"), out_dir).select("path")
     finished.write.mode("append").parquet(ledger)
     return cleaned_files(bodies).select("file_name", "text")

@@ -49,15 +49,18 @@ def write_handoff_files(recipients: DataFrame, out_dir: str) -> None:
         lines.unpersist()
 
 
-def write_text_per_file(files: DataFrame, out_dir: str) -> None:
-    """Write each row's ``text`` to ``out_dir/<file_name>``, bytes as UTF-8.
+def publish_text_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Lazily write each row's ``text`` to ``out_dir/<file_name>`` (UTF-8) and pass the rows on.
 
     Spark's writers cannot choose file names, so each task writes its rows
-    itself through ``pyarrow.fs``.  A file is written under a unique
-    temporary name and then renamed, so a retried or speculative task never
-    leaves a half-written output behind.  ``out_dir`` must be on a file system
-    all executors share; file names must be unique (see
-    ``require_unique_base_names``).
+    itself through ``pyarrow.fs`` (inside ``mapInPandas``, one Arrow batch at
+    a time) and returns them unchanged, so one pass both publishes the files
+    and yields the result.  A file is written under a unique temporary name
+    and then renamed, so a retried or speculative task never leaves a
+    half-written output behind and rewriting gives the same bytes.
+    ``out_dir`` must be on a file system all executors share; file names must
+    be unique (see ``require_unique_base_names``).  Files are written when
+    the returned frame is computed.
     """
 
     def open_dir(path):
@@ -70,21 +73,26 @@ def write_text_per_file(files: DataFrame, out_dir: str) -> None:
             return fs.FileSystem.from_uri(path)
         return fs.LocalFileSystem(), path
 
-    def write_partition(rows):
+    def publish(batches):
         import posixpath as pp
         import uuid as uu
 
         fsys, base = open_dir(out_dir)
-        for row in rows:
-            final = pp.join(base, row["file_name"])
-            temp = pp.join(base, f".{row['file_name']}.{uu.uuid4().hex}.tmp")
-            with fsys.open_output_stream(temp) as stream:
-                stream.write(row["text"].encode("utf-8"))
-            fsys.move(temp, final)
-
-    filesystem, root = open_dir(out_dir)
-    filesystem.create_dir(root, recursive=True)
-    files.select("file_name", "text").foreachPartition(write_partition)
+        fsys.create_dir(base, recursive=True)
+        for pdf in batches:
+            for name, text in zip(pdf["file_name"], pdf["text"]):
+                temp = pp.join(base, f".{name}.{uu.uuid4().hex}.tmp")
+                with fsys.open_output_stream(temp) as stream:
+                    stream.write(text.encode("utf-8"))
+                fsys.move(temp, pp.join(base, name))
+            yield pdf
+
+    return files.mapInPandas(publish, files.schema)
+
+
+def write_text_per_file(files: DataFrame, out_dir: str) -> None:
+    """Write each row's ``text`` to ``out_dir/<file_name>`` now (see ``publish_text_files``)."""
+    publish_text_files(files.select("file_name", "text"), out_dir).write.format("noop").mode("overwrite").save()
 
 
 def read_text_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
