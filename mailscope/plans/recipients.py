@@ -34,7 +34,7 @@ from mailscope.plans.sql_rules import HANDOFF, folder_of, recipient_rows_cte
 from mailscope.sinks.files import write_handoff_files
 from mailscope.sources import tables
 from mailscope.sources.files import scan_handoff_lines
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
 TOP_K = 100
 
@@ -57,14 +57,17 @@ def extract_recipients(spark: SparkSession, archive: str, out_dir: str | None =
 
     Writes ``ToEmail`` and ``CCEmail`` under ``out_dir`` (a fresh shared
     folder by default) and returns the extracted ``role, email_id, weight``
-    rows.  The rows are returned as extracted rather than parsed back from
-    the files, because an id may contain a line break that a line-based
-    reader would split.
+    rows.  The tags are read once: the extracted rows are checkpointed to the
+    shared folder, both role folders are written from that checkpoint, and
+    the checkpoint is the result.  The rows are returned as extracted rather
+    than parsed back from the files, because an id may contain a line break
+    that a line-based reader would split.
     """
     out_dir = out_dir or fresh_dir(spark, "handoff")
-    tags = tables.xml_tags(spark, archive)
-    extract_recipients_to(tags, out_dir)
-    return extract_recipients_rows(tags)
+    ensure_checkpoint_dir(spark)
+    rows = extract_recipients_rows(tables.xml_tags(spark, archive)).checkpoint(eager=True)
+    write_handoff_files(rows, out_dir, cache=False)
+    return rows
 
 
 # ------------------------------------------------------------ hand-off lines

@@ -26,13 +26,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_handoff_files(recipients: DataFrame, out_dir: str) -> None:
+def write_handoff_files(recipients: DataFrame, out_dir: str, cache: bool = True) -> None:
     """Write To rows as ``id,1.0`` lines to ``out_dir/ToEmail`` and CC rows as
     ``id,0.5`` lines to ``out_dir/CCEmail``.
 
-    Fails before writing anything if either folder exists.  The recipient
-    rows are computed once and kept (memory, then disk) for both writes; if
-    an executor is lost its blocks are recomputed from the input.
+    Fails before writing anything if either folder exists.  With ``cache``
+    the recipient rows are computed once and kept (memory, then disk) for
+    both writes; if an executor is lost its blocks are recomputed from the
+    input.  Pass ``cache=False`` for rows that are already materialised (for
+    example checkpointed).
     """
     spark = recipients.sparkSession
     targets = [(role, posixpath.join(out_dir, folder)) for role, folder in ROLE_FOLDERS]
@@ -41,12 +43,15 @@ def write_handoff_files(recipients: DataFrame, out_dir: str) -> None:
         raise FileExistsError(f"output folder already exists: {existing[0]}")
     lines = recipients.select(
         "role", F.concat_ws(",", F.col("email_id"), F.col("weight").cast("string")).alias("value")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if cache:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for role, target in targets:
             lines.where(F.col("role") == role).select("value").write.mode("errorifexists").text(target)
     finally:
-        lines.unpersist()
+        if cache:
+            lines.unpersist()
 
 
 def publish_text_files(files: DataFrame, out_dir: str) -> DataFrame:
