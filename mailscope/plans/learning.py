@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
@@ -93,8 +93,11 @@ def topic_clusters(spark: SparkSession, archive: str, k: int = 8, top_terms: int
     model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=7).fit(features)
     assigned = model.transform(features).select("path", "cluster", "terms")
     counts = assigned.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
-    ranked = counts.groupBy("cluster").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct(-F.col("count"), F.col("term"))), True), 1, top_terms).alias("t")
+    # Rank each cluster's distinct terms and keep the best few before any
+    # list is built, so no cluster's whole vocabulary lands in one row.
+    rank = Window.partitionBy("cluster").orderBy(F.desc("count"), F.asc("term"))
+    best = counts.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top_terms)
+    terms = best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("t")).select(
+        "cluster", F.transform("t", lambda x: x["term"]).alias("top_terms")
     )
-    terms = ranked.select("cluster", F.transform("t", lambda x: x["term"]).alias("top_terms"))
     return assigned.select("path", "cluster").join(terms, "cluster").select("path", "cluster", "top_terms")

@@ -220,3 +220,29 @@ def test_partitioned_cleaning_round_trip(spark, scratch):
     assert back == [("a.txt", 1, "gas"), ("a.txt", 2, ""), ("a.txt", 3, "oil"), ("b.txt", 1, "gas oil")]
     assert back == sorted(tuple(r) for r in cleaned_lines(bodies).collect())
     assert {"file_name=a.txt", "file_name=b.txt"} <= set(os.listdir(out))
+
+
+def test_line_numbers_across_input_splits(spark, scratch):
+    from mailscope.sources.files import scan_numbered_lines
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    expected = {}
+    for name, count in (("part-00000", 5000), ("part-00001", 7)):
+        # Made-up hand-off lines, one id per line.
+        lines = [f"id{i:05d},1.0" for i in range(count)]
+        expected[name] = lines
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        rows = scan_numbered_lines(spark, folder, root=folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {}
+    for r in rows:
+        got.setdefault(r["path"], {})[r["line_no"]] = r["line"]
+    for name, lines in expected.items():
+        assert got[name] == {i + 1: line for i, line in enumerate(lines)}
