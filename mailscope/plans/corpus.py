@@ -18,7 +18,7 @@ from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import STOP_LIST, TOKENS, folder_of
 from mailscope.plans.sql_rules import split_lines as _lines
-from mailscope.sinks.files import publish_text_files, read_text_per_file, write_text_per_file
+from mailscope.sinks.files import path_exists, publish_text_files, read_text_per_file, write_text_per_file
 from mailscope.sources import tables
 from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
@@ -40,9 +40,8 @@ def read_cleaned(spark: SparkSession, out_dir: str, expected: DataFrame) -> Data
     Spark's file scan skips zero-byte files, so expected files that came out
     empty are added back with empty text.
     """
-    written = read_text_per_file(spark, out_dir)
     empty = expected.where(F.col("text") == "").select("file_name", F.lit("").alias("text"))
-    both = written.unionByName(empty)
+    both = read_text_per_file(spark, out_dir).unionByName(empty) if path_exists(spark, out_dir) else empty
     lines = (F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit("")))).cast("bigint")
     return both.select("file_name", "text", lines.alias("lines"))
 

@@ -77,6 +77,9 @@ def responsive_classifier(spark: SparkSession, archive: str) -> DataFrame:
     messages = tables.xml_tags(spark, archive).select("doc_id").distinct().join(reviewed, "doc_id", "left_anti")
     texts = document_texts(spark, archive)
     pending = messages.join(texts, "doc_id", "left").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if labelled.select("label").distinct().count() < 2:
+        # Nothing to learn from (no reviewed documents, or only one class).
+        return pending.select("doc_id", F.lit(None).cast("double").alias("probability"))
     model = responsiveness_pipeline().fit(labelled)
     scored = model.transform(pending)
     return scored.select("doc_id", vector_to_array("probability")[1].alias("probability"))
@@ -89,6 +92,8 @@ def topic_clusters(spark: SparkSession, archive: str, k: int = 8, top_terms: int
     that occur most often in that cluster's files.
     """
     bodies = tables.text_bodies(spark, archive).select("path", "text")
+    if bodies.limit(1).count() == 0:
+        return spark.createDataFrame([], "path string, cluster int, top_terms array<string>")
     features = Pipeline(stages=text_features()).fit(bodies).transform(bodies)
     model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=7).fit(features)
     assigned = model.transform(features).select("path", "cluster", "terms")

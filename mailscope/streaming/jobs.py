@@ -25,7 +25,7 @@ from mailscope.operators.messages import message_headers
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import size_aggregates, text_files, with_sizes
 from mailscope.plans.review import CODE_COLUMNS
-from mailscope.sinks.files import write_text_per_file
+from mailscope.sinks.files import path_exists, write_text_per_file
 from mailscope.sinks.snapshots import read_latest, snapshot_path
 from mailscope.sinks.versions import latest_rows, read_versions, write_version
 from mailscope.sources.tables import SCHEMAS
@@ -85,10 +85,17 @@ def stream_recipient_counts(
     return _start(counts, checkpoint_dir, _publish_versions(result_dir), "update", available_now)
 
 
-def recipient_counts_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
-    """Current counts published by ``stream_recipient_counts``."""
+RECIPIENT_COUNTS_SCHEMA = "email_id string, email_count bigint, to_count bigint, cc_count bigint"
+SIZE_STATS_SCHEMA = "total_size double, email_count bigint, avg_size double"
+MONTHLY_SCHEMA = "month string, messages bigint"
+
+
+def recipient_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Current counts published by ``stream_recipient_counts`` (empty before any row)."""
     log = read_versions(spark, result_dir)
-    return None if log is None else latest_rows(log, ["email_id"])
+    if log is None:
+        return spark.createDataFrame([], RECIPIENT_COUNTS_SCHEMA)
+    return latest_rows(log, ["email_id"])
 
 
 def stream_size_stats(files: DataFrame, checkpoint_dir: str, result_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -152,10 +159,13 @@ def stream_review_codes_latest(
     return _start(current, checkpoint_dir, _publish_versions(result_dir), "update", available_now)
 
 
-def review_codes_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
-    """Current codes published by ``stream_review_codes_latest``."""
+def review_codes_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Current codes published by ``stream_review_codes_latest`` (empty before any row)."""
     log = read_versions(spark, result_dir)
-    return None if log is None else latest_rows(log, ["doc_id"])
+    if log is None:
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["review_codes"] if f.name in CODE_COLUMNS)
+        return spark.createDataFrame([], schema).select(*CODE_COLUMNS)
+    return latest_rows(log, ["doc_id"])
 
 
 def stream_clean_corpus(bodies: DataFrame, checkpoint_dir: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -174,5 +184,24 @@ def stream_clean_corpus(bodies: DataFrame, checkpoint_dir: str, out_dir: str, av
 
 
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
-    """The newest published snapshot of a streaming job's result."""
+    """The newest published snapshot of a streaming job's result (None before any)."""
     return read_latest(spark, result_dir)
+
+
+def size_stats_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Current statistics of ``stream_size_stats``; before any row: no size, count 0."""
+    latest = read_latest(spark, result_dir)
+    return latest if latest is not None else spark.createDataFrame([(None, 0, None)], SIZE_STATS_SCHEMA)
+
+
+def monthly_volume_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Current counts of ``stream_monthly_volume`` (empty before any row)."""
+    latest = read_latest(spark, result_dir)
+    return latest if latest is not None else spark.createDataFrame([], MONTHLY_SCHEMA)
+
+
+def final_months_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Months emitted so far by ``stream_monthly_volume_watermark``."""
+    if not path_exists(spark, result_dir):
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return spark.read.parquet(posixpath.join(result_dir, "batch=*")).select("month", "messages")
