@@ -246,3 +246,15 @@ def test_line_numbers_across_input_splits(spark, scratch):
         got.setdefault(r["path"], {})[r["line_no"]] = r["line"]
     for name, lines in expected.items():
         assert got[name] == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_xml_attributes_keep_surrounding_spaces(spark, scratch):
+    folder = os.path.join(scratch, "edrm-v2_pad001_xml")
+    os.makedirs(folder)
+    # A made-up load file whose To list ends in a comma and a space.
+    doc = '<Root><Document DocID="9.1.P"><Tags><Tag TagName="#To" TagDataType="Text" TagValue="Ada Park, "/></Tags></Document></Root>'
+    with open(os.path.join(folder, "zl_pad001_000000.xml"), "w", encoding="utf-8") as f:
+        f.write(doc)
+    tags = message_tags(scan_documents(spark, f"{scratch}/edrm-v2_pad001_xml/*.xml"))
+    assert tags.first()["tag"][0]["tag_value"] == "Ada Park, "
+    assert sorted(r["email_id"] for r in recipient_rows(tags).collect()) == ["", "Ada Park"]
