@@ -8,24 +8,37 @@ from pyspark.sql import functions as F
 #: Largest number of rows a dimension table may have to be broadcast.
 BROADCAST_ROW_LIMIT = 100_000
 
+#: Largest total size (bytes of the rows serialised as JSON) to be broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
-
-    Runs a bounded job: at most ``limit + 1`` rows are counted, however
-    large the table is.
-    """
-    return df.limit(limit + 1).count() <= limit
 
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows totalling at most ``max_bytes``.
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    Runs one bounded job: at most ``limit + 1`` rows are read and measured,
+    however large the table is.
+    """
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    stats = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    return stats["n"] <= limit and (stats["bytes"] or 0) <= max_bytes
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "left",
+    limit: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
     """Join a large fact table to a dimension table.
 
-    The dimension is broadcast when it has at most ``limit`` rows, so the fact
-    side is never shuffled; a larger dimension falls back to the optimizer's
-    own strategy (a shuffle join, which adaptive execution may still switch).
+    The dimension is broadcast when it is proven small (``is_small``), so
+    the fact side is never shuffled; a larger dimension falls back to the
+    optimizer's own strategy (a shuffle join, which adaptive execution may
+    still switch).
     """
-    side = F.broadcast(dim) if is_small(dim, limit) else dim
+    side = F.broadcast(dim) if is_small(dim, limit, max_bytes) else dim
     return fact.join(side, on, how)
 
 

@@ -60,3 +60,19 @@ def test_document_dedupe_is_hash_aggregate(spark):
 def test_stop_word_stats_need_no_shuffle(spark):
     plan = _plan(corpus.stopword_removal_stats(spark, data_dir("sf0.01")))
     assert "HashAggregate" not in plan
+
+
+def test_broadcast_needs_a_proven_small_side(spark):
+    from mailscope.operators.joins import is_small, join_dimension
+
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    assert is_small(dim)
+    assert not is_small(dim, limit=10)
+    assert not is_small(dim, max_bytes=100)
+    assert "BroadcastHashJoin" in _plan(join_dimension(fact, dim, "k", "inner"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(join_dimension(fact, dim, "k", "inner", limit=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
