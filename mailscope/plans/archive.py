@@ -143,7 +143,10 @@ def custodian_summary(spark: SparkSession, archive: str) -> DataFrame:
     )
     result = tables.custodians(spark, archive).select("custodian_id", "folder")
     for part in (per_doc, per_text, per_recipient):
-        result = join_dimension(result, part.where(F.col("folder").isNotNull()), "folder", "left")
+        # The per-folder results are aggregates; measuring them up front would
+        # compute them twice, so adaptive execution sees their real shuffle
+        # size and turns these joins into broadcasts at run time instead.
+        result = result.join(part.where(F.col("folder").isNotNull()), "folder", "left")
     zero = F.lit(0).cast("bigint")
     return result.select(
         "custodian_id",
