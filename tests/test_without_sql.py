@@ -109,3 +109,43 @@ def test_connected_components_small_graph(spark):
     got = {r["node"]: r["component"] for r in connected_components(_edges(spark, rows)).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "z": "z", "": "", "q": ""}
     assert Counter(got.values()) == Counter({"a": 3, "x": 2, "z": 1, "": 2})
+
+
+def test_graph_queries_on_archive_against_brute_force(spark):
+    from mailscope.plans import graph
+
+    archive = data_dir("sf0.01")
+    edges = [(r["src"], r["dst"], r["weight"]) for r in graph.correspondence_edges(spark, archive).collect()]
+    nodes = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
+    out = defaultdict(float)
+    for s, _, w in edges:
+        out[s] += w
+    r = {v: 1 / len(nodes) for v in nodes}
+    for _ in range(400):
+        dangling = sum(r[v] for v in nodes if out[v] == 0)
+        new = {v: 0.15 / len(nodes) + 0.85 * dangling / len(nodes) for v in nodes}
+        for s, d, w in edges:
+            new[d] += 0.85 * r[s] * w / out[s]
+        r = new
+    ranks = {row["node"]: row["rank"] for row in graph.correspondence_pagerank(spark, archive).collect()}
+    assert set(ranks) == set(nodes)
+    assert max(abs(ranks[v] - r[v]) for v in nodes) < 1e-9
+
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for s, d, _ in edges:
+        a, b = find(s), find(d)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for v in nodes:
+        members[find(v)].append(v)
+    want = {v: (min(g), len(g)) for g in members.values() for v in g}
+    got = {row["node"]: (row["component"], row["component_size"]) for row in graph.correspondence_components(spark, archive).collect()}
+    assert got == want
