@@ -27,7 +27,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 400,
+    max_iter: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
@@ -74,39 +74,46 @@ def pagerank(
             last = x
             if delta < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank changed by {delta} in its last steps after {max_iter} steps; allow more")
     total = x.agg(F.sum("x").alias("s")).first()["s"]
     return x.select("node", (F.col("x") / F.lit(total)).cast("double").alias("rank"))
 
 
-def connected_components(edges: DataFrame, check_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components: ``node, component`` (smallest node label).
 
-    Min-label propagation: each node takes the smallest label among itself
-    and its neighbours until no label changes.  The number of rounds is the
-    graph's diameter; partial aggregation keeps a hub's many edges from
-    reaching one task as single rows.
+    Alternates two steps that re-attach edges to smaller nodes until every
+    component is a star around its smallest node: first each node hands its
+    larger neighbours to the smallest node it knows, then each node hands
+    over its smaller ones.  Long chains shrink by a factor per round, so the
+    number of rounds grows with the logarithm of the graph's size and not
+    with its diameter.  A hub's smallest neighbour is found by a two-phase
+    aggregate, and joining it back to the edges can be split by Spark.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(
-        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-        .withColumn("component", F.col("node"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select("src", "dst").where("src is not null and dst is not null")
+    nodes = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
+    links = _cut(
+        pairs.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     )
+    state = _fingerprint(links)
     while True:
-        offers = labels.join(both, labels["node"] == both["src"]).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
-        )
-        new = _cut(new)
-        changed = new.alias("a").join(labels.alias("b"), "node").where(
-            F.col("a.component") != F.col("b.component")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        # ``links`` runs from the larger node to the smaller one.
+        both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+        up = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct()
+        least = up.groupBy("src").agg(F.min("dst").alias("root"))
+        down = up.join(least, "src").where("dst <> root").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+        links = _cut(down.union(least.select("src", F.col("root").alias("dst"))).distinct())
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels
+    return nodes.join(links.select(F.col("src").alias("node"), F.col("dst").alias("root")), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """A count and checksum that tell whether a set of links has changed."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
