@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,39 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_blocks(texts: list[bytes], size: int, gap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts as byte arrays of about ``size`` with ``gap`` spaces around each text.
+
+    Yields the array, the texts' numbers, and where each starts and ends.  A
+    longer text comes in several parts, so that memory stays bounded.  Each part
+    starts ``gap`` bytes before the end of the last, so no string of ``gap + 1``
+    bytes is missed.
+    """
+
+    def parts():
+        for number, text in enumerate(texts):
+            yield number, text[: size + gap]
+            for at in range(size, len(text) - gap, size):
+                yield number, text[at : at + size + gap]
+
+    def block():
+        data = np.frombuffer(spaces + spaces.join(waiting) + spaces, np.uint8)
+        length = np.fromiter(map(len, waiting), np.int64, len(waiting))
+        start = np.cumsum(length + gap) - length
+        return data, np.array(numbers), start, start + length
+
+    spaces, waiting, numbers, total = b" " * gap, [], [], 0
+    for number, text in parts():
+        if waiting and total + len(text) > size:
+            yield block()
+            waiting, numbers, total = [], [], 0
+        waiting.append(text)
+        numbers.append(number)
+        total += len(text) + gap
+    if waiting:
+        yield block()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits look random (a bijection)."""
     x = x ^ (x >> np.uint64(31))

@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, distance: int = DISTANC
         .sortWithinPartitions("blocks", "bits")
         .mapInPandas(_search(distance), "src long, dst long")
     )
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    groups = connected_components(stored(links, "links")).withColumnRenamed("node", "doc_id")
     component = distinct.join(groups, "doc_id", "left").select(
         F.col("fingerprint").alias("_print"), F.coalesce("component", "doc_id").alias("component_id")
     )
