@@ -3,8 +3,9 @@
 Each document's tokens, counted in hashed columns, make a vector that is
 projected to a few dimensions; its cell there has a place on the Hilbert
 curve.  Documents are range-sorted by that place (then by id, so a large
-group of equal documents is split as well), and neighbours on the curve fill
-the same sequences.  Sequences are cut from the sorted tokens without gaps.
+group of equal documents is split as well; long ones go in parts, so that all
+partitions get about as many tokens), and neighbours on the curve fill the
+same sequences.  Sequences are cut from the sorted tokens without gaps.
 The rest at the end of a partition becomes sequences whose lengths are powers
 of two, which need no padding.
 
@@ -32,6 +33,8 @@ END = 0
 COLUMNS = 256
 #: Dimensions and bits per dimension of the curve.
 AXES, BITS = 4, 12
+#: Most tokens of a document sorted as one row.
+PART = 4096
 #: Encoded words remembered by a task.
 MEMORY = 400_000
 
@@ -144,12 +147,13 @@ def _fill_sequences(length: int):
         open_: list[tuple] = []
 
         def piece(doc, ids, start, size):
-            part = ids[start : start + size]
-            return (doc, start, size, zlib.crc32(part.astype("<u4").tobytes()), len(ids), sequence, used)
+            part = ids[start : start + size].astype("<u4").tobytes()
+            return (doc[0], doc[1] + start, size, zlib.crc32(part), doc[2], sequence, used)
 
         for batch in batches:
             closed = []
-            for doc, raw in zip(batch["doc_id"].tolist(), batch["ids"]):
+            docs = zip(batch["doc_id"].tolist(), batch["first"].tolist(), batch["doc_tokens"].tolist())
+            for doc, raw in zip(docs, batch["ids"]):
                 ids, start = np.frombuffer(raw, np.uint16), 0
                 while start < len(ids):
                     size = min(len(ids) - start, length - used)
@@ -185,10 +189,13 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH) -
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), encoded(F.col("text"), ranks).alias("e")).select("doc_id", "e.ids", "e.place"),
         "tokens",
     )
+    count = (F.length("ids") / 2).cast("long")
+    parts = tokens.select("*", count.alias("doc_tokens"), F.explode(F.sequence(F.lit(0), count - 1, F.lit(PART))).alias("first"))
     return (
-        tokens.repartitionByRange("place", "doc_id")
-        .sortWithinPartitions("place", "doc_id")
-        .select("doc_id", "ids")
+        parts.withColumn("ids", F.substring("ids", (2 * F.col("first") + 1).cast("int"), F.lit(2 * PART)))
+        .repartitionByRange("place", "doc_id", "first")
+        .sortWithinPartitions("place", "doc_id", "first")
+        .select("doc_id", "first", "doc_tokens", "ids")
         .mapInPandas(_fill_sequences(length), PIECES)
     )
 

@@ -16,7 +16,7 @@ from mailscope.llm.packing import hilbert_place, pack, word_encoder
 
 TEXTS = [
     None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "it's  we'll 12 345 x1", "tab\tand space   wide",
-    "Émile 語 😀 ok", "line.\nNext  line\r\n\r\n  end ", "<|endoftext|> is text", "x\x1c y", "word " * 3000,
+    "Émile 語 😀 ok", "line.\nNext  line\r\n\r\n  end ", "<|endoftext|> is text", "x\x1c y", "word " * 9000,
 ]
 
 
