@@ -31,7 +31,7 @@ SAMPLE = 3000
 SHARE = 1e-4
 HASHES = 3
 BITS_PER_NGRAM = 16
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 
 
 def _letters() -> np.ndarray:

@@ -36,7 +36,7 @@ AXES, BITS = 4, 12
 #: Most tokens of a document sorted as one row.
 PART = 4096
 #: Encoded words remembered by a task.
-MEMORY = 400_000
+MEMORY = 150_000
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

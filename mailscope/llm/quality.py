@@ -29,7 +29,7 @@ DIMENSIONS = 48
 NEIGHBOURS = 25
 #: Least score of a good document.
 GOOD = 0.7
-ROWS, BLOCK = 512, 1 << 20
+ROWS, BLOCK = 256, 1 << 19
 
 
 def _classes() -> np.ndarray:

@@ -39,12 +39,14 @@ from mailscope.llm.corpus import mix, raw_bytes, read_documents, stored
 WINDOW = 100
 ANCHOR = 32
 #: Bytes of text hashed at a time, and how many low bits of a packed value hold a place among them.
-BLOCK = 1 << 21
-PLACE_BITS = 22
+BLOCK = 1 << 19
+PLACE_BITS = 20
 #: Windows of a stretch that are compared as one row; they share all but this many bytes.
 SLICE = 16
 #: Bytes in one suffix array, unless a single group is larger.
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 19
+#: Documents whose stretches are compared before the shuffle.
+DOCUMENTS = 2000
 
 STRETCHES = "anchor long, body long, doc_id long, start long, n long, shift int, repeat boolean"
 SLICES = "bond long, doc_id long, start long, text binary"
@@ -120,7 +122,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[t
 
 def _find_stretches(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, len(b), DOCUMENTS)):
             doc_id = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = raw_bytes(batch.column(1))
             parts = list(_stretches(data, offsets, window))
