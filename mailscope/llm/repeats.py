@@ -82,7 +82,7 @@ class Hashes:
         return mix((self.sums[n:] - self.sums[:-n]) * self.down[: len(self.sums) - n])
 
 
-def _least(x: np.ndarray, n: int) -> np.ndarray:
+def smallest_of_neighbours(x: np.ndarray, n: int) -> np.ndarray:
     """The smallest of each ``n`` neighbours."""
     width = 1
     while 2 * width <= n:
@@ -101,7 +101,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[t
         anchors = hashes.every(ANCHOR)
         low = np.uint64((1 << PLACE_BITS) - 1)
         packed = (anchors & ~low) | np.arange(len(anchors), dtype=np.uint64)
-        first = _least(packed, window - ANCHOR + 1)
+        first = smallest_of_neighbours(packed, window - ANCHOR + 1)
         # A window must end in the row it starts in.
         ends = offsets[1:][(offsets[1:] > at) & (offsets[1:] < at + len(block) + window)] - at
         across = np.zeros(len(first) + 1, np.int32)
