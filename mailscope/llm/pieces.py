@@ -12,8 +12,8 @@ one word into the next, so each distinct word is encoded once per batch:
    pieces next to each other; exactly one edge into every place does, and the
    last edge of a word leads back through its encoding.
 
-Characters without a piece become byte tokens.  Null and empty texts have no
-tokens.  Decoding joins the pieces and bytes; it gives the text back, but for
+Characters without a piece become byte tokens; rows without a ``doc_id`` are left out.  Null and empty texts have no
+tokens; rows without a ``doc_id`` are left out.  Decoding joins the pieces and bytes; it gives the text back, but for
 U+2581, which the model uses for blanks.
 """
 
@@ -24,16 +24,19 @@ import heapq
 import os
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.corpus import read_documents
 
 BLANK = "▁"
 #: Words remembered by a task, pairs of pieces remembered, and characters in one suffix array.
-MEMORY, PAIRS, ARRAY = 150_000, 300_000, 1 << 18
+MEMORY, PAIRS, ARRAY = 150_000, 300_000, 1 << 17
+#: Documents encoded and handed on at a time.
+DOCUMENTS = 500
 SEGMENT = re.compile(" +[^ ]*")
 
 
@@ -64,9 +67,15 @@ class PieceEncoder:
         self.letters = np.array([[*map(ord, names[i])] + [-1] * (longest - len(names[i])) for i in self.plain])
         self.words: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
+        #: What lies at a piece's right and left edge while it is being merged, with the cost of the next merge there.
+        self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
 
     def merged(self, text: str) -> list[int]:
-        """Pieces of a short text by merging the best neighbours first, the leftmost if equal."""
+        """Pieces of a short text, found by merging."""
+        return [self.ids.get(p, self.none) for p in self.merged_parts(text)]
+
+    def merged_parts(self, text: str) -> list[str]:
+        """Merge the best neighbours first, the leftmost if equal."""
         parts: list[str | None] = list(text)
         before, after = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
         heap: list[tuple[float, int, str]] = []
@@ -89,7 +98,39 @@ class PieceEncoder:
                 before[after[b]] = a
             offer(before[a])
             offer(a)
-        return [self.ids.get(p, self.none) for p in parts if p is not None]
+        return [p for p in parts if p is not None]
+
+    def _edge(self, piece: int, left: bool) -> list[tuple[str, float]]:
+        edges = self.edges[left]
+        if piece not in edges:
+            name, found = self.names[piece], []
+            # The halves that a piece is merged from last are what merging gives when the piece itself is left out.
+            while len(name) > 1:
+                cost = self.cost.pop(name)
+                halves = self.merged_parts(name)
+                self.cost[name] = cost
+                name = halves[0] if left else halves[-1]
+                found.append((name, cost))
+            edges[piece] = [*found[::-1], (self.names[piece], float("inf"))]
+        return edges[piece]
+
+    def _apart(self, a: int, b: int) -> bool:
+        """Follow both edges of the border as they grow; a merge across it that comes first would join the pieces.
+
+        Of equally good merges the leftmost comes first.
+        """
+        one, two, i, j = self._edge(a, False), self._edge(b, True), 0, 0
+        while True:
+            (x, next_x), (y, next_y) = one[i], two[j]
+            across = self.cost.get(x + y)
+            if across is not None and across < next_x and across <= next_y:
+                return False
+            if next_x == next_y == float("inf"):
+                return True
+            if next_x <= next_y:
+                i += 1
+            else:
+                j += 1
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the text of two pieces gives these two pieces."""
@@ -100,7 +141,7 @@ class PieceEncoder:
         for key in keys.tolist():
             if key not in self.pairs:
                 a, b = key >> 16, key & 0xFFFF
-                self.pairs[key] = self.none in (a, b) or self.merged(self.names[a] + self.names[b]) == [a, b]
+                self.pairs[key] = self.none in (a, b) or self._apart(a, b)
             found.append(self.pairs[key])
         return np.array(found, bool)[place]
 
@@ -202,9 +243,9 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, 16 bits each."""
         out: list[bytes] = []
-        for at in range(0, len(texts), 500):
+        for at in range(0, len(texts), DOCUMENTS):
             split = []
-            for text in texts[at : at + 500]:
+            for text in texts[at : at + DOCUMENTS]:
                 text = text.replace(BLANK, " ")
                 if "  " in text or text[:1] == " " or text[-1:] == " ":
                     split.append([s[1:] for s in SEGMENT.findall(" " + text)])
@@ -234,28 +275,31 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return _encoders[key]
 
 
-def encoded(text: Column, model_file: str | None = None) -> Column:
-    """A struct of a text's ``ids`` and the SHA-256 digest of the text decoded from them.
+def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id, ids, decoded_sha256``: token ids, and the SHA-256 digest of the text decoded from them.
 
     ``model_file`` is a SentencePiece model, by default ``piece_bpe_32k.model``
     in ``$TOKENIZER_DIR``.
     """
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        shared = SparkSession.getActiveSession().sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("ids array<int>, decoded_sha256 string")
-    def encode(texts):
+    def encode(batches) -> Iterator:
         import pandas as pd
 
         encoder = piece_encoder(shared.value)
-        ids = encoder.encode([t or "" for t in texts])
-        digests = [hashlib.sha256(encoder.decode(i).encode()).hexdigest() for i in ids]
-        return pd.DataFrame({"ids": [np.frombuffer(i, np.uint16).astype(np.int32) for i in ids], "decoded_sha256": digests})
+        for batch in batches:
+            for at in range(0, len(batch), DOCUMENTS):
+                part = batch.iloc[at : at + DOCUMENTS]
+                ids = encoder.encode([t or "" for t in part["text"]])
+                digests = [hashlib.sha256(encoder.decode(i).encode()).hexdigest() for i in ids]
+                arrays = [np.frombuffer(i, np.uint16).astype(np.int32) for i in ids]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": arrays, "decoded_sha256": digests})
 
-    return encode(text)
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return known.mapInPandas(encode, "doc_id long, ids array<int>, decoded_sha256 string")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and the digest of the text that they decode to."""
-    docs = read_documents(spark, folder)
-    return docs.select("doc_id", encoded(F.col("text")).alias("e")).select("doc_id", "e.ids", "e.decoded_sha256")
+    return encode_documents(read_documents(spark, folder))

@@ -8,10 +8,9 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mailscope.llm.pieces import encoded, piece_encoder
+from mailscope.llm.pieces import encode_documents, piece_encoder
 
 TEXTS = [
     None, "", " ", "   ", "a", " a", "a ", "a  b", "Hello  world", "▁x a▁b", "<s> </s> <unk> <0x41>", "\x00a\n\tb", "Ⅷ ﬁ é 語x 😀😀",
@@ -38,8 +37,11 @@ def test_equals_the_library(model):
 
 def test_documents(spark, model):
     library = SentencePieceProcessor(model_proto=model)
-    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("text")
-    docs = docs.union(spark.createDataFrame([(None,), ("",)], "text string"))
-    for row in docs.select("text", encoded(F.col("text")).alias("e")).collect():
-        assert row.e.ids == library.encode(row.text or "")
-        assert row.e.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string"))
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    rows = encode_documents(docs).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.ids == library.encode(texts[row.doc_id])
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
