@@ -24,17 +24,18 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import read_documents
+from mailscope.llm.corpus import mix, read_documents
 
 BLANK = "▁"
-#: Words remembered by a task, pairs of pieces remembered, and characters in one suffix array.
-MEMORY, PAIRS, ARRAY = 150_000, 300_000, 1 << 17
+#: Words remembered by a task, places for remembered pairs of pieces, and characters in one suffix array.
+MEMORY, PAIRS, ARRAY = 500_000, 1 << 20, 1 << 17
 #: Documents encoded and handed on at a time.
 DOCUMENTS = 500
 SEGMENT = re.compile(" +[^ ]*")
@@ -66,7 +67,7 @@ class PieceEncoder:
         longest = max(len(names[i]) for i in plain)
         self.letters = np.array([[*map(ord, names[i])] + [-1] * (longest - len(names[i])) for i in self.plain])
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[int, bool] = {}
+        self.pairs, self.apart = np.full(PAIRS, -1), np.zeros(PAIRS, bool)
         #: What lies at a piece's right and left edge while it is being merged, with the cost of the next merge there.
         self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
 
@@ -134,16 +135,18 @@ class PieceEncoder:
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the text of two pieces gives these two pieces."""
-        keys, place = np.unique(left.astype(np.int64) << 16 | right, return_inverse=True)
-        if len(self.pairs) > PAIRS:
-            self.pairs.clear()
-        found = []
-        for key in keys.tolist():
-            if key not in self.pairs:
-                a, b = key >> 16, key & 0xFFFF
-                self.pairs[key] = self.none in (a, b) or self._apart(a, b)
-            found.append(self.pairs[key])
-        return np.array(found, bool)[place]
+        keys = left.astype(np.int64) << 16 | right
+        slots = (mix(keys.view(np.uint64)) >> np.uint64(20)).astype(np.int64) % PAIRS
+        found, new = self.apart[slots], np.flatnonzero(self.pairs[slots] != keys)
+        if len(new):
+            unknown, first, again = np.unique(keys[new], return_index=True, return_inverse=True)
+            known = [self.none in (k >> 16, k & 0xFFFF) or self._apart(k >> 16, k & 0xFFFF) for k in unknown.tolist()]
+            found[new] = np.array(known)[again]
+            # A pair takes the place of an older one with the same slot.
+            last = dict(zip(slots[new[first]].tolist(), zip(unknown.tolist(), known)))
+            places = np.array([*last])
+            self.pairs[places], self.apart[places] = map(np.array, zip(*last.values()))
+        return found
 
     def _occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of every piece."""
@@ -212,7 +215,7 @@ class PieceEncoder:
                 token = ends[at - 1]
                 at -= size[token]
                 tokens += [token] if token != self.none else [self.byte[b] for b in joined[at].encode("utf-8", "replace")[::-1]]
-            out.append(np.array(tokens[::-1], np.uint16).tobytes())
+            out.append(array("H", tokens[::-1]).tobytes())
         return out
 
     def _learn(self, words: set[str]) -> None:
