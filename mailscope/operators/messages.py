@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.archive import custodian_folder, parse_date_sent
-from mailscope.functions.recipients import DEFAULT_DOMAIN, sender_id
+from mailscope.functions.recipients import DEFAULT_DOMAIN, RECIPIENT_ROLES, sender_id
 
 
 def first_tag_value(tag: Column, name: str) -> Column:
@@ -15,16 +18,26 @@ def first_tag_value(tag: Column, name: str) -> Column:
     return F.get(matching, 0)["tag_value"]
 
 
-def distinct_documents(tags: DataFrame) -> DataFrame:
-    """One Tags row per doc_id.
+def distinct_documents(rows: DataFrame) -> DataFrame:
+    """One row per doc_id, for rows that start with only the columns needed.
 
-    Rows sharing a doc_id are identical copies of one delivery, so removing
-    identical rows leaves one row per document.  ``distinct`` plans as a hash
-    aggregate with a map-side combine: copies collapse inside each task
-    before the shuffle, so even a document delivered very many times sends
+    Tags rows sharing a doc_id are identical copies of one delivery, and so
+    are any columns computed from them, so removing identical rows leaves one
+    per document.  Select the few columns a report needs first: ``distinct``
+    shuffles and hashes whole rows.  It plans as a hash aggregate with a
+    map-side combine, so even a document delivered very many times sends
     about one row per task across the network.
     """
-    return tags.distinct()
+    return rows.distinct()
+
+
+def recipient_tags(tag: Column) -> Column:
+    """The To and CC tags of a tag list."""
+    return F.filter(
+        tag,
+        lambda t: t["tag_value"].isNotNull()
+        & reduce(or_, [t["tag_name"].contains(needle) for _, needle, _ in RECIPIENT_ROLES]),
+    )
 
 
 def message_headers(tags: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:

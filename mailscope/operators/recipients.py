@@ -77,6 +77,22 @@ def recipient_rows(
     )
 
 
+def recipients_in_row(tag: Column, domain: str = DEFAULT_DOMAIN, roles=RECIPIENT_ROLES) -> Column:
+    """``array<struct<role, email_id>>`` of a tag list: the rows of ``recipient_rows`` kept inside the row."""
+
+    def of_tag(t):
+        ids = F.transform(split_recipient_list(t["tag_value"]), lambda p: recipient_id(java_trim(p), domain))
+        return F.flatten(
+            F.transform(
+                _roles_of(t["tag_name"], roles),
+                lambda r: F.transform(ids, lambda i: F.struct(r["role"].alias("role"), i.alias("email_id"))),
+            )
+        )
+
+    named = F.filter(tag, lambda t: t["tag_name"].isNotNull() & t["tag_value"].isNotNull())
+    return F.flatten(F.transform(named, of_tag))
+
+
 def parse_handoff_lines(lines: DataFrame) -> DataFrame:
     """Parse ``id,weight`` hand-off lines.
 

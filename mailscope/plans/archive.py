@@ -10,7 +10,7 @@ from mailscope.functions.recipients import RECIPIENT_ROLES, split_recipient_list
 from mailscope.functions.sizes import integer_size as integer_size_of
 from mailscope.functions.text import utf8_bytes
 from mailscope.operators.joins import attach_custodian, join_dimension
-from mailscope.operators.messages import distinct_documents, message_headers
+from mailscope.operators.messages import distinct_documents, message_headers, recipient_tags
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import text_files, with_sizes
 from mailscope.plans.sql_rules import (
@@ -93,9 +93,9 @@ def message_catalog(spark: SparkSession, archive: str, out_dir: str | None = Non
     by default) and returned as read from there.
     """
     out_dir = out_dir or fresh_dir(spark, "message_catalog")
-    heads = message_headers(distinct_documents(tables.xml_tags(spark, archive)))
+    heads = message_headers(tables.xml_tags(spark, archive))
     counts = {role: _role_count(F.col("tag"), needle) for role, needle, _ in RECIPIENT_ROLES}
-    docs = heads.select(
+    columns = heads.select(
         "doc_id",
         "folder",
         "sender",
@@ -105,7 +105,7 @@ def message_catalog(spark: SparkSession, archive: str, out_dir: str | None = Non
         counts["CC"].alias("cc_count"),
         parent_doc_id(F.col("doc_id")).alias("parent_doc_id"),
     )
-    with_id = attach_custodian(docs, tables.custodians(spark, archive))
+    with_id = attach_custodian(distinct_documents(columns), tables.custodians(spark, archive))
     texts = documents_with_text(spark, archive).withColumn("has_text", F.lit(True))
     catalog = with_id.join(texts, "doc_id", "left").select(
         "doc_id",
@@ -178,7 +178,8 @@ def mail_received_per_custodian(spark: SparkSession, archive: str) -> DataFrame:
     of all To lists, are never shuffled by id.
     """
     cust = tables.custodians(spark, archive)
-    rows = recipient_rows(distinct_documents(tables.xml_tags(spark, archive)))
+    tags = tables.xml_tags(spark, archive).select("doc_id", recipient_tags(F.col("tag")).alias("tag"))
+    rows = recipient_rows(distinct_documents(tags))
     keyed = rows.select("doc_id", "role", F.lower("email_id").alias("name_key"))
     matched = join_dimension(keyed, custodian_names(cust), "name_key", "inner")
     per = matched.groupBy("custodian_id").agg(

@@ -173,7 +173,9 @@ def tfidf_top_terms_per_custodian(spark: SparkSession, archive: str, k: int = 10
     toks = line_tokens(bodies, keep=("folder",)).where(~F.col("is_stop"))
     per_folder = toks.groupBy("folder", F.lower("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
     with_id = attach_custodian(per_folder, tables.custodians(spark, archive))
-    tf = with_id.groupBy("custodian_id", "term").agg(F.sum("tf").alias("tf"))
+    # Used three times below: checkpointed, so that the corpus is read once.
+    ensure_checkpoint_dir(spark)
+    tf = with_id.groupBy("custodian_id", "term").agg(F.sum("tf").alias("tf")).checkpoint(eager=True)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     # N is one number; it reaches every row through a broadcast join on a
     # constant key (one row, so the broadcast size is fixed).

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.functions.recipients import DEFAULT_DOMAIN
 from mailscope.operators.corpus import cleaned_files, require_unique_base_names
 from mailscope.operators.recipients import recipient_rows, valid_handoff_rows
 from mailscope.operators.sizes import files_at_path, size_summary, text_files
@@ -34,11 +35,15 @@ def email_size_stats_by_path_from_xml(spark: SparkSession, xml_path: str, file_p
     return size_summary(files_at_path(file_manifest(scan_documents(spark, xml_path)), file_path))
 
 
-def extract_recipients_from_xml(spark: SparkSession, xml_path: str, out_dir: str) -> DataFrame:
-    """Write the To/CC hand-off files for XML load files and return the extracted rows."""
-    rows = recipient_rows(message_tags(scan_documents(spark, xml_path))).select("role", "email_id", "weight")
-    write_handoff_files(rows, out_dir)
-    return rows
+def extract_recipients_from_xml(
+    spark: SparkSession, xml_path: str, out_dir: str, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
+    """Write the To/CC hand-off files for XML load files and return the extracted rows.
+
+    ``domain`` is the archive's own mail domain, whose addresses are shortened to ids.
+    """
+    rows = recipient_rows(message_tags(scan_documents(spark, xml_path)), domain)
+    return write_handoff_files(rows.select("role", "email_id", "weight"), out_dir)
 
 
 def top_recipients_from_handoff(spark: SparkSession, out_dir: str, k: int = 100) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators.corpus import cleaned_files, require_unique_base_names
-from mailscope.operators.messages import distinct_documents
+from mailscope.operators.messages import distinct_documents, recipient_tags
 from mailscope.operators.recipients import recipient_rows
-from mailscope.sinks.files import path_exists, publish_text_files
+from mailscope.sinks.files import finished_files, publish_text_files
 from mailscope.sinks.versions import completed_versions, latest_rows, read_versions, write_version
 from mailscope.sources import tables
 from mailscope.workspace import fresh_dir
@@ -31,7 +31,7 @@ def upsert_recipient_rows(spark: SparkSession, tags_batch: DataFrame, table_dir:
     """
     if batch_no in completed_versions(spark, table_dir):
         return False
-    docs = distinct_documents(tags_batch)
+    docs = distinct_documents(tags_batch.select("doc_id", recipient_tags(F.col("tag")).alias("tag")))
     rows = recipient_rows(docs, keep=("doc_id",)).select(*_STATE_COLUMNS)
     markers = docs.select(
         "doc_id",
@@ -56,8 +56,9 @@ def current_recipient_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str | None = None) -> DataFrame:
     """Recipient counts maintained by upserting one UTC day of Tags rows at a time.
 
-    Days are applied in order; a stopped run resumes at the first day
-    without a completed version.  Returns ``email_id, email_count, to_count,
+    Days are applied in order, each as the version numbered by its date; a
+    rerun applies the days without a completed version, and one that arrives
+    late takes its place between those applied already.  Returns ``email_id, email_count, to_count,
     cc_count`` over the current table, where every document counts once.
     """
     table_dir = table_dir or fresh_dir(spark, "recipient_upsert")
@@ -65,8 +66,10 @@ def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str |
     day = F.to_date(F.to_utc_timestamp("file_mtime", F.current_timezone()))
     # One row per distinct day: the list is bounded by the archive's time span.
     days = [r["d"] for r in tags.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for number, d in enumerate(days, start=1):
-        upsert_recipient_rows(spark, tags.where(day == F.lit(d)), table_dir, number)
+    for d in days:
+        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+        within = (F.col("file_mtime") >= F.lit(start)) & (F.col("file_mtime") < F.lit(start + dt.timedelta(days=1)))
+        upsert_recipient_rows(spark, tags.where(within), table_dir, (d - dt.date(1970, 1, 1)).days)
     state = current_recipient_rows(spark, table_dir)
     return state.groupBy("email_id").agg(
         F.count(F.lit(1)).alias("email_count"),
@@ -78,20 +81,17 @@ def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str |
 def clean_corpus_resume(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
     """``clean_corpus`` as a restartable batch.
 
-    Finished inputs are recorded in a ledger (``out_dir/_finished``, hidden
-    from text readers) by the same job that publishes their files, and a
-    rerun cleans only the inputs not in the ledger.  Files are written to a
-    temporary name and renamed, so a file is never seen half-written; a file
-    published by a task whose job then failed is rewritten with the same
-    bytes on the rerun.  Returns ``file_name, text`` of every input.
+    Finished inputs are recorded in a ledger in the output folder as soon as
+    their files are published, a few at a time, and a rerun cleans only the
+    inputs not in it.  Files are written to a temporary name and renamed, so a
+    file is never seen half-written; one published just before a stop and not
+    yet recorded is rewritten with the same bytes.  A rerun after completion
+    writes nothing.  Returns ``file_name, text`` of every input.
     """
     out_dir = out_dir or fresh_dir(spark, "clean_corpus_resume")
-    ledger = posixpath.join(out_dir, "_finished")
     bodies = tables.text_bodies(spark, archive)
     require_unique_base_names(bodies)
-    todo = bodies
-    if path_exists(spark, ledger):
-        todo = bodies.join(spark.read.parquet(ledger), "path", "left_anti")
-    finished = publish_text_files(cleaned_files(todo).select("path", "file_name", "text"), out_dir).select("path")
-    finished.write.mode("append").parquet(ledger)
+    todo = bodies.join(finished_files(spark, out_dir).select("path"), "path", "left_anti")
+    files = cleaned_files(todo).select("path", "file_name", "text")
+    publish_text_files(files, out_dir, record=True).write.format("noop").mode("overwrite").save()
     return cleaned_files(bodies).select("file_name", "text")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,6 +15,7 @@ from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
 from mailscope.plans.archive import expected_text_paths
 from mailscope.plans.review import latest_codes
 from mailscope.sources import tables
+from mailscope.workspace import fresh_dir
 
 FEATURES = 1 << 18
 
@@ -52,6 +53,17 @@ def responsiveness_pipeline() -> Pipeline:
     return Pipeline(stages=[*text_features(), lr])
 
 
+def reloaded(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """The fitted model saved to the shared folder and loaded again.
+
+    A freshly fitted one holds its training summary and with it the session,
+    which can't be sent to tasks once job metrics have been observed in it.
+    """
+    path = fresh_dir(spark, "model")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def responsive_model_eval(spark: SparkSession, archive: str) -> DataFrame:
     """Train on reviewed documents whose DocID does not end in a digit; report AUC on the rest."""
     docs = labelled_documents(spark, archive)
@@ -62,7 +74,7 @@ def responsive_model_eval(spark: SparkSession, archive: str) -> DataFrame:
     n_test, n_pos = counts["n"], int(counts["pos"] or 0)
     auc = None
     if n_train > 0 and n_test > 0 and 0 < n_pos < n_test and train.select("label").distinct().count() == 2:
-        model = responsiveness_pipeline().fit(train)
+        model = reloaded(spark, responsiveness_pipeline().fit(train))
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     return spark.createDataFrame(
@@ -80,7 +92,7 @@ def responsive_classifier(spark: SparkSession, archive: str) -> DataFrame:
     if labelled.select("label").distinct().count() < 2:
         # Nothing to learn from (no reviewed documents, or only one class).
         return pending.select("doc_id", F.lit(None).cast("double").alias("probability"))
-    model = responsiveness_pipeline().fit(labelled)
+    model = reloaded(spark, responsiveness_pipeline().fit(labelled))
     scored = model.transform(pending)
     return scored.select("doc_id", vector_to_array("probability")[1].alias("probability"))
 

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.archive import date_sent_status, parent_doc_id, thread_key
 from mailscope.functions.sizes import log2_bucket
-from mailscope.operators.messages import distinct_documents, first_tag_value, message_headers
-from mailscope.operators.recipients import recipient_rows
+from mailscope.operators.messages import distinct_documents, first_tag_value, message_headers, recipient_tags
+from mailscope.operators.recipients import recipient_rows, recipients_in_row
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import DISTINCT_DOCS, first_tag, headers_cte, quote, recipient_rows_cte
 from mailscope.sources import tables
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
+#: Recipients of one message that are paired in one row.
+PAIR_BLOCK = 256
 IDENTITY_TAGS = ("#From", "#To", "#CC", "#BCC", "#Subject", "#DateSent")
 
 
@@ -37,25 +39,28 @@ def top_senders(spark: SparkSession, archive: str, k: int = 100) -> DataFrame:
 
 def _doc_recipients(spark: SparkSession, archive: str, keep=("doc_id",)) -> DataFrame:
     """Recipient rows of one copy of every document."""
-    return recipient_rows(distinct_documents(tables.xml_tags(spark, archive)), keep=keep)
-
-
-def message_fanout_of(rows: DataFrame) -> DataFrame:
-    """``doc_id, to_count, cc_count, distinct_ids`` from recipient rows of distinct documents."""
-    return rows.groupBy("doc_id").agg(
-        F.count(F.when(F.col("role") == "To", 1)).alias("to_count"),
-        F.count(F.when(F.col("role") == "CC", 1)).alias("cc_count"),
-        F.size(F.collect_set("email_id")).cast("bigint").alias("distinct_ids"),
-    )
+    tags = tables.xml_tags(spark, archive).select(*keep, recipient_tags(F.col("tag")).alias("tag"))
+    return recipient_rows(distinct_documents(tags), keep=keep)
 
 
 def message_fanout(spark: SparkSession, archive: str) -> DataFrame:
     """Per document: To and CC recipient rows and distinct ids among them.
 
-    Documents are de-duplicated by a hash shuffle on doc_id; the per-document
-    aggregate then reuses that partitioning, so there is no second shuffle.
+    Copies of a document would count its recipients several times, so each
+    Tags row is counted by itself first and equal counts of one document are
+    then merged: only four small columns are shuffled.
     """
-    return message_fanout_of(_doc_recipients(spark, archive))
+    tags = tables.xml_tags(spark, archive).select("doc_id", recipient_tags(F.col("tag")).alias("tag"))
+    rows = tags.select("doc_id", recipients_in_row(F.col("tag")).alias("r")).where(F.size("r") > 0)
+    count = lambda role: F.size(F.filter("r", lambda x: x["role"] == role)).cast("bigint")
+    return distinct_documents(
+        rows.select(
+            "doc_id",
+            count("To").alias("to_count"),
+            count("CC").alias("cc_count"),
+            F.size(F.array_distinct(F.transform("r", lambda x: x["email_id"]))).cast("bigint").alias("distinct_ids"),
+        )
+    )
 
 
 def fanout_histogram(spark: SparkSession, archive: str) -> DataFrame:
@@ -95,8 +100,9 @@ def recipient_first_last_seen(spark: SparkSession, archive: str) -> DataFrame:
 
 def edges_of(tags: DataFrame) -> DataFrame:
     """Sender-to-recipient edges: ``sender, email_id, messages, rows, weight``."""
-    heads = message_headers(distinct_documents(tags)).where(F.col("sender").isNotNull())
-    rows = recipient_rows(heads.select("doc_id", "sender", "tag"), keep=("doc_id", "sender"))
+    heads = message_headers(tags).where(F.col("sender").isNotNull())
+    needed = distinct_documents(heads.select("doc_id", "sender", recipient_tags(F.col("tag")).alias("tag")))
+    rows = recipient_rows(needed, keep=("doc_id", "sender"))
     return rows.groupBy("sender", "email_id").agg(
         F.countDistinct("doc_id").alias("messages"),
         F.count(F.lit(1)).alias("rows"),
@@ -218,11 +224,14 @@ def cross_custodian_duplicates(spark: SparkSession, archive: str) -> DataFrame:
     joined back to their members; a very large group is split across tasks
     by adaptive skew-join handling instead of landing in one task.
     """
-    docs = distinct_documents(tables.xml_tags(spark, archive))
+    docs = tables.xml_tags(spark, archive)
     picked = F.filter("tag", lambda t: t["tag_name"].isin(list(IDENTITY_TAGS)))
     identity = F.transform(picked, lambda t: F.struct(t["tag_name"].alias("n"), t["tag_value"].alias("v")))
     dated = F.exists("tag", lambda t: (t["tag_name"] == "#DateSent") & (F.coalesce(t["tag_value"], F.lit("")) != ""))
-    keyed = docs.where(dated).select("doc_id", F.sha2(F.to_json(identity), 256).alias("identity"))
+    ensure_checkpoint_dir(spark)
+    keyed = distinct_documents(
+        docs.where(dated).select("doc_id", F.sha2(F.to_json(identity), 256).alias("identity"))
+    ).checkpoint(eager=True)
     groups = keyed.groupBy("identity").agg(
         F.min("doc_id").alias("master_doc_id"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") > 1)
@@ -251,18 +260,19 @@ def recipient_cooccurrence(spark: SparkSession, archive: str, min_messages: int
     kept = rows.join(frequent.select("email_id"), "email_id", "left_semi")
     sets = kept.groupBy("doc_id").agg(F.array_sort(F.collect_list("email_id")).alias("ids"))
     weighted = sets.where(F.size("ids") >= 2).groupBy("ids").agg(F.count(F.lit(1)).alias("w"))
-    pairs = weighted.select(
+    # A set is cut into blocks, and every two blocks make a row of their own,
+    # so the pairs of one large broadcast are listed by many tasks.
+    last = f"(size(ids) - 1) div {PAIR_BLOCK}"
+    blocks = weighted.select(
         "w",
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(1, size(ids) - 1), i -> "
-                "transform(slice(ids, i + 1, size(ids) - i), b -> named_struct('a', ids[i - 1], 'b', b))))"
-            )
-        ).alias("p"),
-    )
-    counts = pairs.groupBy(F.col("p.a").alias("id_a"), F.col("p.b").alias("id_b")).agg(
-        F.sum("w").cast("bigint").alias("messages")
-    )
+        F.expr(
+            f"inline(flatten(transform(sequence(0, {last}), i -> transform(sequence(i, {last}), j -> named_struct("
+            f"'a', slice(ids, int(i * {PAIR_BLOCK} + 1), {PAIR_BLOCK}), 'b', slice(ids, int(j * {PAIR_BLOCK} + 1), {PAIR_BLOCK}))))))"
+        ),
+    ).repartition("a", "b")
+    left = blocks.select("w", F.explode("a").alias("id_a"), "b")
+    pairs = left.select("w", "id_a", F.explode(F.filter("b", lambda x: x > F.col("id_a"))).alias("id_b"))
+    counts = pairs.groupBy("id_a", "id_b").agg(F.sum("w").cast("bigint").alias("messages"))
     return counts.where(F.col("messages") >= min_messages)
 
 

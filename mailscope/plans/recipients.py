@@ -27,14 +27,13 @@ from mailscope.operators.recipients import (
     valid_handoff_rows,
 )
 from mailscope.operators.sizes import with_folder
-from mailscope.operators.sketches import heavy_hitters
 from mailscope.operators.topk import top_k
 from mailscope.operators.views import sql_over_views
 from mailscope.plans.sql_rules import HANDOFF, folder_of, recipient_rows_cte
 from mailscope.sinks.files import write_handoff_files
 from mailscope.sources import tables
 from mailscope.sources.files import scan_handoff_lines
-from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
+from mailscope.workspace import fresh_dir
 
 TOP_K = 100
 
@@ -52,7 +51,9 @@ def extract_recipients_to(tags: DataFrame, out_dir: str, domain: str = DEFAULT_D
     write_handoff_files(extract_recipients_rows(tags, domain), out_dir)
 
 
-def extract_recipients(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
+def extract_recipients(
+    spark: SparkSession, archive: str, out_dir: str | None = None, domain: str = DEFAULT_DOMAIN
+) -> DataFrame:
     """Extract To/CC recipients and hand them over as ``id,weight`` files.
 
     Writes ``ToEmail`` and ``CCEmail`` under ``out_dir`` (a fresh shared
@@ -64,10 +65,7 @@ def extract_recipients(spark: SparkSession, archive: str, out_dir: str | None =
     that a line-based reader would split.
     """
     out_dir = out_dir or fresh_dir(spark, "handoff")
-    ensure_checkpoint_dir(spark)
-    rows = extract_recipients_rows(tables.xml_tags(spark, archive)).checkpoint(eager=True)
-    write_handoff_files(rows, out_dir, cache=False)
-    return rows
+    return write_handoff_files(extract_recipients_rows(tables.xml_tags(spark, archive), domain), out_dir)
 
 
 # ------------------------------------------------------------ hand-off lines
@@ -142,14 +140,14 @@ def top_recipients_via_handoff(spark: SparkSession, archive: str, out_dir: str |
 # ------------------------------------------------------------ straight from tags
 
 
-def top_recipients_from_tags(spark: SparkSession, archive: str) -> DataFrame:
+def top_recipients_from_tags(spark: SparkSession, archive: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Top 100 recipients by row count, extracted and ranked in one job."""
-    return rank_by_count(recipient_rows(tables.xml_tags(spark, archive)))
+    return rank_by_count(recipient_rows(tables.xml_tags(spark, archive), domain))
 
 
-def top_recipients_weighted_from_tags(spark: SparkSession, archive: str) -> DataFrame:
+def top_recipients_weighted_from_tags(spark: SparkSession, archive: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Top 100 recipients by summed To/CC weight, extracted and ranked in one job."""
-    return rank_by_score(recipient_rows(tables.xml_tags(spark, archive)))
+    return rank_by_score(recipient_rows(tables.xml_tags(spark, archive), domain))
 
 
 def recipient_counts_by_role(spark: SparkSession, archive: str) -> DataFrame:
@@ -205,18 +203,24 @@ def top_recipients_sql(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def approx_top_recipients(
-    spark: SparkSession, archive: str, capacity: int = 2000, support: float = 0.0075
+    spark: SparkSession, archive: str, capacity: int = 10_000, support: float = 0.0075
 ) -> DataFrame:
     """Heavy-hitter ids of the hand-off lines in one bounded-memory pass.
 
-    A Misra-Gries summary of ``capacity`` counters per task under-counts by at
-    most N / (capacity + 1) (0.05% of N with the default).  Ids whose
-    estimate reaches ``support`` * N are returned, which keeps every id of at
-    least 1% of the lines and none below 0.5%.
+    Spark's ``approx_top_k`` keeps at most ``capacity`` counters per task.  Ids
+    whose estimate reaches ``support`` of all N lines are returned, which keeps
+    every id of at least 1% of the lines and none below 0.5%; there can be no
+    more than 1 / ``support`` of them.
     """
     valid = valid_handoff_rows(tables.recipient_lines(spark, archive))
-    hits = heavy_hitters(valid, "email_id", capacity)
-    return hits.where(F.col("est_count") >= F.lit(support) * F.col("n")).select("email_id", "est_count")
+    found = valid.agg(
+        F.expr(f"approx_top_k(email_id, {int(1 / support) + 1}, {capacity})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(support) * F.col("n"))
+        .select(F.col("item").alias("email_id"), F.col("count").cast("double").alias("est_count"))
+    )
 
 
 def approx_distinct_recipients(spark: SparkSession, archive: str, rsd: float = 0.01) -> DataFrame:

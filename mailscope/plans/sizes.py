@@ -8,7 +8,7 @@ one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.sizes import integer_size, log2_bucket
@@ -27,7 +27,7 @@ from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import SIZED_FILES, folder_of
 from mailscope.plans.sql_rules import integer_size as _int_size
 from mailscope.sources import tables
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
 PERCENTILES = (0.5, 0.9, 0.99)
 
@@ -121,19 +121,38 @@ def largest_text_files(spark: SparkSession, archive: str, k: int = 100) -> DataF
     return top_k(rows, k, order).select("doc_id", "file_type", "file_name", "file_size", "size")
 
 
+def classed_by(size):
+    """Number of a size's class, an eighth of a power of two; larger sizes have larger numbers."""
+    eighth = lambda x: F.floor(F.log2(x) * 8)
+    return F.when(size > 0, eighth(size)).when(size < 0, -20_000 - eighth(-size)).otherwise(-10_000)
+
+
 def text_size_percentiles(spark: SparkSession, archive: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of the counted sizes.
 
-    ``percentile_disc`` is exact; it sorts the sizes of the population, so it
-    is the costly form kept for audits (``approx_size_percentiles`` is the
-    one-pass sketch).
+    Sizes are counted first.  Their running totals are taken in two steps:
+    over size classes (an eighth of a power of two, so a thousand or so), and
+    within each class, so that no task sorts all distinct sizes.
     """
     kept = with_sizes(text_files(tables.xml_files(spark, archive)))
-    sizes = F.col("counted_size")
-    aggs = [F.count(sizes).alias("n")]
-    for q, name in zip(PERCENTILES, ("p50", "p90", "p99")):
-        aggs.append(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY counted_size)").cast("double").alias(name))
-    return kept.agg(*aggs)
+    size = F.col("counted_size").cast("double")
+    ensure_checkpoint_dir(spark)
+    counts = (
+        kept.where("counted_size is not null").groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("class", classed_by(F.col("size")))
+        .checkpoint(eager=True)
+    )
+    classes = counts.groupBy("class").agg(F.sum("n").alias("in_class"))
+    before = Window.orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
+    placed = classes.select("class", F.coalesce(F.sum("in_class").over(before), F.lit(0)).alias("below"))
+    within = Window.partitionBy("class").orderBy("size")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    ranked = counts.join(placed, "class").select("size", (F.col("below") + F.sum("n").over(within)).alias("upto"))
+    n = total.first()["total"]
+    return ranked.agg(
+        F.lit(n).cast("bigint").alias("n"),
+        *[F.min(F.when(F.col("upto") >= q * n, F.col("size"))).alias(name) for q, name in zip(PERCENTILES, ("p50", "p90", "p99"))],
+    )
 
 
 def approx_size_percentiles(spark: SparkSession, archive: str, accuracy: int = 10_000) -> DataFrame:

@@ -17,12 +17,9 @@ JAVA_SPACE = r"[ \t\n\x0B\f\r]"
 
 
 def id_regex(domain: str = DEFAULT_DOMAIN) -> str:
-    """RE2 form of the recipient-id pattern (name or in-domain address)."""
-    dom = domain.replace(".", JAVA_DOT)
-    alnum = "[A-Za-z0-9]"
-    return (
-        rf"(\w+)({JAVA_SPACE}+)(\w+)|((({alnum})+{JAVA_DOT}({alnum})+)|(({alnum})+))@(?i){dom}"
-    )
+    """A two-word name, or an address in the domain with one or two runs before the ``@``."""
+    run, any_domain = "[A-Za-z0-9]+", domain.replace(".", JAVA_DOT)
+    return rf"\w+{JAVA_SPACE}+\w+|{run}(?:{JAVA_DOT}{run})?@(?i:{any_domain})"
 
 
 def quote(s: str) -> str:

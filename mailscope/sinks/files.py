@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.sources.xml import decoded_path
+from mailscope.workspace import ensure_checkpoint_dir
+
+#: Folder inside an output folder that records finished inputs; readers of text files skip it.
+LEDGER = "_finished"
+LEDGER_SCHEMA = "path string, file_name string"
+FILES_PER_RECORD = 100
 
 ROLE_FOLDERS = (("To", "ToEmail"), ("CC", "CCEmail"))
 
@@ -26,35 +31,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_handoff_files(recipients: DataFrame, out_dir: str, cache: bool = True) -> None:
+def write_handoff_files(recipients: DataFrame, out_dir: str) -> DataFrame:
     """Write To rows as ``id,1.0`` lines to ``out_dir/ToEmail`` and CC rows as
-    ``id,0.5`` lines to ``out_dir/CCEmail``.
+    ``id,0.5`` lines to ``out_dir/CCEmail``; returns the rows.
 
-    Fails before writing anything if either folder exists.  With ``cache``
-    the recipient rows are computed once and kept (memory, then disk) for
-    both writes; if an executor is lost its blocks are recomputed from the
-    input.  Pass ``cache=False`` for rows that are already materialised (for
-    example checkpointed).
+    Fails before writing anything if either folder exists.  The rows are
+    computed once: they are checkpointed to the shared folder, and both
+    folders are written from there.
     """
     spark = recipients.sparkSession
     targets = [(role, posixpath.join(out_dir, folder)) for role, folder in ROLE_FOLDERS]
     existing = [t for _, t in targets if path_exists(spark, t)]
     if existing:
         raise FileExistsError(f"output folder already exists: {existing[0]}")
-    lines = recipients.select(
-        "role", F.concat_ws(",", F.col("email_id"), F.col("weight").cast("string")).alias("value")
-    )
-    if cache:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for role, target in targets:
-            lines.where(F.col("role") == role).select("value").write.mode("errorifexists").text(target)
-    finally:
-        if cache:
-            lines.unpersist()
-
-
-def publish_text_files(files: DataFrame, out_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    rows = recipients.checkpoint(eager=True)
+    lines = rows.select("role", F.concat_ws(",", F.col("email_id"), F.col("weight").cast("string")).alias("value"))
+    for role, target in targets:
+        lines.where(F.col("role") == role).select("value").write.mode("errorifexists").text(target)
+    return rows
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme; without one, that of the cluster's default file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
+def finished_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``path, file_name`` of the inputs recorded as published in ``out_dir``."""
+    ledger = posixpath.join(out_dir, LEDGER)
+    if not path_exists(spark, ledger):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).json(ledger)
+
+
+def publish_text_files(files: DataFrame, out_dir: str, record: bool = False) -> DataFrame:
     """Lazily write each row's ``text`` to ``out_dir/<file_name>`` (UTF-8) and pass the rows on.
 
     Spark's writers cannot choose file names, so each task writes its rows
@@ -63,10 +76,13 @@ def publish_text_files(files: DataFrame, out_dir: str) -> DataFrame:
     and yields the result.  A file is written under a unique temporary name
     and then renamed, so a retried or speculative task never leaves a
     half-written output behind and rewriting gives the same bytes.
-    ``out_dir`` must be on a file system all executors share; file names must
-    be unique (see ``require_unique_base_names``).  Files are written when
-    the returned frame is computed.
+    ``out_dir`` must be on a file system all executors share (the cluster's
+    default one if it names none); file names must be unique (see
+    ``require_unique_base_names``).  With ``record``, the inputs' ``path`` and
+    ``file_name`` are added to the folder's ledger after every few files.
+    Files are written when the returned frame is computed.
     """
+    target, ledger, at_once = qualified(files.sparkSession, out_dir), LEDGER, FILES_PER_RECORD
 
     def open_dir(path):
         # Self-contained so that tasks need nothing but pyarrow.
@@ -74,22 +90,30 @@ def publish_text_files(files: DataFrame, out_dir: str) -> DataFrame:
 
         if path.startswith("file:"):
             return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-        if "://" in path:
-            return fs.FileSystem.from_uri(path)
-        return fs.LocalFileSystem(), path
+        return fs.FileSystem.from_uri(path)
 
     def publish(batches):
         import posixpath as pp
         import uuid as uu
 
-        fsys, base = open_dir(out_dir)
+        fsys, base = open_dir(target)
         fsys.create_dir(base, recursive=True)
+
+        def put(folder, name, data):
+            temp = pp.join(folder, f".{uu.uuid4().hex}.tmp")
+            with fsys.open_output_stream(temp) as stream:
+                stream.write(data)
+            fsys.move(temp, pp.join(folder, name))
+
         for pdf in batches:
-            for name, text in zip(pdf["file_name"], pdf["text"]):
-                temp = pp.join(base, f".{name}.{uu.uuid4().hex}.tmp")
-                with fsys.open_output_stream(temp) as stream:
-                    stream.write(text.encode("utf-8"))
-                fsys.move(temp, pp.join(base, name))
+            for start in range(0, len(pdf), at_once):
+                part = pdf.iloc[start : start + at_once]
+                for name, text in zip(part["file_name"], part["text"]):
+                    put(base, name, text.encode("utf-8"))
+                if record:
+                    fsys.create_dir(pp.join(base, ledger), recursive=True)
+                    lines = part[["path", "file_name"]].to_json(orient="records", lines=True)
+                    put(pp.join(base, ledger), f"{uu.uuid4().hex}.json", lines.encode("utf-8"))
             yield pdf
 
     return files.mapInPandas(publish, files.schema)

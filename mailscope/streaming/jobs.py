@@ -25,7 +25,7 @@ from mailscope.operators.messages import message_headers
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import size_aggregates, text_files, with_sizes
 from mailscope.plans.review import CODE_COLUMNS
-from mailscope.sinks.files import path_exists, write_text_per_file
+from mailscope.sinks.files import finished_files, path_exists, publish_text_files
 from mailscope.sinks.snapshots import read_latest, snapshot_path
 from mailscope.sinks.versions import latest_rows, read_versions, write_version
 from mailscope.sources.tables import SCHEMAS
@@ -173,12 +173,18 @@ def stream_clean_corpus(bodies: DataFrame, checkpoint_dir: str, out_dir: str, av
 
     Output files are published atomically under their base names; a replayed
     batch rewrites identical bytes, so no file is lost, duplicated or
-    half-written across restarts.
+    half-written across restarts.  A file whose base name was published from
+    another path before is refused.
     """
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         require_unique_base_names(batch)
-        write_text_per_file(cleaned_files(batch), out_dir)
+        files = cleaned_files(batch).select("path", "file_name", "text")
+        known = finished_files(batch.sparkSession, out_dir).withColumnRenamed("path", "earlier")
+        clash = files.join(known, "file_name").where("path <> earlier").select("file_name", "earlier", "path").first()
+        if clash:
+            raise ValueError(f"{clash['path']} would overwrite {clash['file_name']}, published from {clash['earlier']}")
+        publish_text_files(files, out_dir, record=True).write.format("noop").mode("overwrite").save()
 
     return _start(bodies, checkpoint_dir, clean, "append", available_now)
 

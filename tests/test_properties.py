@@ -19,12 +19,7 @@ from mailscope.functions.text import first_alnum_run, space_pieces, utf16_length
 ALPHABET = ["a", "B", "z", "0", "7", "_", " ", " ", "  ", "\t", ",", ",", ".", "@", "<", ">", "-", "'",
             "é", "😀", "\n", "\r", " ", "example.com", "EXAMPLE.COM", "Ada", "Park", "the", "The", "of"]
 
-# Java's "." excludes these line terminators; Python's excludes only \n.
-_DOT = "[^\n\r\u0085\u2028\u2029]"
-_ID = re.compile(
-    r"(\w+)(\s+)(\w+)|((([A-Za-z0-9])+" + _DOT + r"([A-Za-z0-9])+)|(([A-Za-z0-9])+))@(?i:example" + _DOT + "com)",
-    re.ASCII,
-)
+LINE_ENDS = "\n\r\u0085\u2028\u2029"
 
 
 def _random_strings(n, seed, max_parts=8):
@@ -50,10 +45,51 @@ def java_trim(value):
     return value[start:end]
 
 
+def run_end(text, start, belongs):
+    while start < len(text) and belongs(text[start]):
+        start += 1
+    return start
+
+
+def is_letter_or_digit(c):
+    return c.isascii() and c.isalnum()
+
+
+def in_domain(text, at):
+    """End of ``@`` and the domain (its dot standing for any character in a line) at ``at``, or None."""
+    end = at + len("@example.com")
+    found = text[at:end].lower()
+    if len(found) == end - at and found.startswith("@example") and found.endswith("com") and text[at + 8] not in LINE_ENDS:
+        return end
+    return None
+
+
+def match_at(text, start):
+    """End of the name or else the address that starts at ``start``, or None."""
+    word = run_end(text, start, lambda c: is_letter_or_digit(c) or c == "_")
+    gap = run_end(text, word, lambda c: c in " \t\n\x0b\f\r")
+    second = run_end(text, gap, lambda c: is_letter_or_digit(c) or c == "_")
+    if start < word < gap < second:
+        return second
+    last = run_end(text, start, is_letter_or_digit)
+    for first in range(last, start, -1):
+        if first < len(text) and text[first] not in LINE_ENDS:
+            for more in range(run_end(text, first + 1, is_letter_or_digit), first + 1, -1):
+                if in_domain(text, more):
+                    return in_domain(text, more)
+        if in_domain(text, first):
+            return in_domain(text, first)
+    return None
+
+
 def model_id(piece):
     trimmed = java_trim(piece)
-    m = _ID.search(trimmed)
-    return re.sub(" +", " ", m.group(0) if m else trimmed)
+    for start in range(len(trimmed)):
+        end = match_at(trimmed, start)
+        if end:
+            trimmed = trimmed[start:end]
+            break
+    return re.sub(" +", " ", trimmed)
 
 
 def model_word(piece):
