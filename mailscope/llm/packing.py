@@ -9,7 +9,8 @@ same sequences.  Sequences are cut from the sorted tokens without gaps.
 The rest at the end of a partition becomes sequences whose lengths are powers
 of two, which need no padding.
 
-Null texts count as empty; every document ends with ``END``.
+Null texts count as empty; every document ends with ``END``.  Rows without a
+``doc_id`` are left out.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.corpus import mix, read_documents, stored
@@ -35,8 +37,8 @@ COLUMNS = 256
 AXES, BITS = 4, 12
 #: Most tokens of a document sorted as one row.
 PART = 4096
-#: Encoded words remembered by a task.
-MEMORY = 150_000
+#: Encoded words remembered while a task runs, and documents encoded at a time.
+MEMORY, DOCUMENTS = 500_000, 500
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,7 +66,7 @@ class WordEncoder(dict):
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
 
     def plain(self, text: str) -> bytes:
-        return np.array(self._encode(text), np.uint16).tobytes()
+        return array("H", self._encode(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
@@ -122,20 +124,25 @@ def curve_places(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_place(cells.astype(np.int64), BITS)
 
 
-def encoded(text: Column, ranks: bytes) -> Column:
-    """A struct of a text's token ``ids`` (16-bit, little-endian, with ``END``) and its ``place`` on the curve."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
+def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id``, its token ``ids`` (16-bit, little-endian, with ``END``) and its ``place`` on the curve."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("ids binary, place long")
-    def encode(texts):
+    def encode(batches) -> Iterator:
         import pandas as pd
 
         encoder, end = word_encoder(shared.value), np.uint16(END).tobytes()
-        ids = [encoder.encode(t or "") + end for t in texts]
-        places = [curve_places([np.frombuffer(i, np.uint16) for i in ids[at : at + 1000]]) for at in range(0, len(ids), 1000)]
-        return pd.DataFrame({"ids": ids, "place": np.concatenate(places) if places else []})
+        for batch in batches:
+            for at in range(0, len(batch), DOCUMENTS):
+                part = batch.iloc[at : at + DOCUMENTS]
+                ids = [encoder.encode(t or "") + end for t in part["text"]]
+                places = curve_places([np.frombuffer(i, np.uint16) for i in ids])
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "place": places})
+        # Spark keeps idle Python workers for a while; they should not keep the words.
+        encoder.clear()
 
-    return encode(text)
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return known.mapInPandas(encode, "doc_id long, ids binary, place long")
 
 
 def _fill_sequences(length: int):
@@ -185,10 +192,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH) -
     """
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    tokens = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), encoded(F.col("text"), ranks).alias("e")).select("doc_id", "e.ids", "e.place"),
-        "tokens",
-    )
+    tokens = stored(encode_documents(docs, ranks), "tokens")
     count = (F.length("ids") / 2).cast("long")
     parts = tokens.select("*", count.alias("doc_tokens"), F.explode(F.sequence(F.lit(0), count - 1, F.lit(PART))).alias("first"))
     return (
