@@ -215,6 +215,14 @@ def attachment_summary(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def dated_identities(tags: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns and ``identity`` of the Tags rows with a send date; copies of one message share it."""
+    picked = F.filter("tag", lambda t: t["tag_name"].isin(list(IDENTITY_TAGS)))
+    identity = F.transform(picked, lambda t: F.struct(t["tag_name"].alias("n"), t["tag_value"].alias("v")))
+    dated = F.exists("tag", lambda t: (t["tag_name"] == "#DateSent") & (F.coalesce(t["tag_value"], F.lit("")) != ""))
+    return tags.where(dated).select(*keep, F.sha2(F.to_json(identity), 256).alias("identity"))
+
+
 def cross_custodian_duplicates(spark: SparkSession, archive: str) -> DataFrame:
     """Documents filed under several DocIDs (equal header tags), each with its group's master.
 
@@ -224,13 +232,9 @@ def cross_custodian_duplicates(spark: SparkSession, archive: str) -> DataFrame:
     joined back to their members; a very large group is split across tasks
     by adaptive skew-join handling instead of landing in one task.
     """
-    docs = tables.xml_tags(spark, archive)
-    picked = F.filter("tag", lambda t: t["tag_name"].isin(list(IDENTITY_TAGS)))
-    identity = F.transform(picked, lambda t: F.struct(t["tag_name"].alias("n"), t["tag_value"].alias("v")))
-    dated = F.exists("tag", lambda t: (t["tag_name"] == "#DateSent") & (F.coalesce(t["tag_value"], F.lit("")) != ""))
     ensure_checkpoint_dir(spark)
     keyed = distinct_documents(
-        docs.where(dated).select("doc_id", F.sha2(F.to_json(identity), 256).alias("identity"))
+        dated_identities(tables.xml_tags(spark, archive), "doc_id")
     ).checkpoint(eager=True)
     groups = keyed.groupBy("identity").agg(
         F.min("doc_id").alias("master_doc_id"), F.count(F.lit(1)).alias("group_size")
@@ -360,11 +364,11 @@ a AS (SELECT parent AS doc_id, count(*) AS attachments,
 SELECT a.doc_id, a.attachments, coalesce(a.file_names, []::VARCHAR[]) AS file_names, p.has_att AS has_attachments_tag
 FROM a LEFT JOIN d p ON p.doc_id = a.doc_id"""
 
-_IDENTITY_NAMES = "[" + ", ".join(quote(n) for n in IDENTITY_TAGS) + "]"
+IDENTITY_NAMES_SQL = "[" + ", ".join(quote(n) for n in IDENTITY_TAGS) + "]"
 
 CROSS_CUSTODIAN_DUPLICATES_SQL = f"""WITH {DISTINCT_DOCS},
 ident AS (
-  SELECT doc_id, list_transform(list_filter(tag, lambda t: list_contains({_IDENTITY_NAMES}, t.tag_name)),
+  SELECT doc_id, list_transform(list_filter(tag, lambda t: list_contains({IDENTITY_NAMES_SQL}, t.tag_name)),
                                 lambda t: {{'n': t.tag_name, 'v': t.tag_value}}) AS identity
   FROM docs
   WHERE len(list_filter(tag, lambda t: t.tag_name = '#DateSent' AND coalesce(t.tag_value, '') <> '')) > 0),

@@ -26,7 +26,6 @@ def quote(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-ID_RE = quote(id_regex())
 DECIMAL_RE = quote(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
 INTEGER_RE = quote(r"^-?[0-9]+$")
 STOP_LIST = "[" + ", ".join(quote(w) for w in ENGLISH_STOP_WORDS) + "]"
@@ -44,11 +43,12 @@ def java_trim(value: str) -> str:
     return rf"regexp_replace({value}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
-def to_id(piece: str) -> str:
+def to_id(piece: str, domain: str = DEFAULT_DOMAIN) -> str:
     """Id of a trimmed piece: first match, else the piece; space runs collapsed."""
+    pattern = quote(id_regex(domain))
     return (
-        f"regexp_replace(CASE WHEN regexp_matches({piece}, {ID_RE}) "
-        f"THEN regexp_extract({piece}, {ID_RE}, 0) ELSE {piece} END, ' +', ' ', 'g')"
+        f"regexp_replace(CASE WHEN regexp_matches({piece}, {pattern}) "
+        f"THEN regexp_extract({piece}, {pattern}, 0) ELSE {piece} END, ' +', ' ', 'g')"
     )
 
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import archive, corpus, messages, recipients, review, sizes, words
+from mailscope.plans import archive, corpus, messages, people, recipients, review, sizes, words
 
 from .conftest import data_dir
 from .helpers import duck, same_bag, spark_rows, sql_rows
 
 CASES = {
+    "recipient_alias_resolution": (people.recipient_alias_resolution, people.RECIPIENT_ALIAS_RESOLUTION_SQL, False),
+    "custodian_overlap": (people.custodian_overlap, people.CUSTODIAN_OVERLAP_SQL, False),
+    "domain_mail_export": (people.domain_mail_export, people.DOMAIN_MAIL_EXPORT_SQL, False),
     "email_size_stats": (sizes.email_size_stats, sizes.EMAIL_SIZE_STATS_SQL, False),
     "email_size_stats_by_path": (sizes.email_size_stats_by_path, sizes.EMAIL_SIZE_STATS_BY_PATH_SQL, False),
     "size_stats_by_file_type": (sizes.size_stats_by_file_type, sizes.SIZE_STATS_BY_FILE_TYPE_SQL, False),
