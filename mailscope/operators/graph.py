@@ -114,6 +114,79 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _regrouped(links: DataFrame, rounds: int) -> DataFrame:
+    """``node, community`` after ``rounds`` in which nodes join the neighbouring community that suits them best.
+
+    What counts is the weight of a node's links into a community beyond what
+    chance would give.  Half of the nodes, drawn anew in each round, may move,
+    so that two nodes do not keep swapping places.  Ends early when at most one
+    node in a thousand would still move.
+    """
+    nodes = _cut(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("k")).withColumn("community", F.col("node")))
+    total, count = nodes.agg(F.sum("k"), F.count("*")).first()
+    outer = links.where("src <> dst")
+    for i in range(rounds):
+        sums = nodes.groupBy("community").agg(F.sum("k").alias("sum_k"))
+        near = outer.join(nodes.select(F.col("node").alias("dst"), "community"), "dst")
+        near = near.groupBy(F.col("src").alias("node"), "community").agg(F.sum("weight").alias("w"))
+        stay = nodes.select("node", "community", F.lit(0.0).alias("w"))
+        options = near.union(stay).groupBy("node", "community").agg(F.sum("w").alias("w")).join(sums, "community")
+        own = nodes.select("node", "k", F.col("community").alias("now"))
+        others_k = F.col("sum_k") - F.when(F.col("community") == F.col("now"), F.col("k")).otherwise(0.0)
+        gain = F.round(F.col("w") - F.col("k") * others_k / total, 9)
+        scored = options.join(own, "node").withColumn("gain", gain)
+        best = scored.groupBy("node", "k", "now").agg(
+            F.max_by("community", F.struct("gain", F.col("community") == F.col("now"), "community")).alias("best")
+        )
+        may_move = F.xxhash64("node", F.lit(i)) % 2 == 0
+        choice = F.when(may_move, F.col("best")).otherwise(F.col("now"))
+        nodes = _cut(best.select("node", "k", choice.alias("community"), (F.col("best") != F.col("now")).alias("restless")))
+        if nodes.where("restless").count() <= count / 1000:
+            break
+        nodes = nodes.drop("restless")
+    return nodes.select("node", "community")
+
+
+def _modularity(links: DataFrame) -> float:
+    """Share of the link weight inside the nodes, beyond what chance would give."""
+    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0.0))
+    sums = links.groupBy("src").agg(F.sum("weight").alias("k"), inside.alias("inside"))
+    k, inside, squares = sums.agg(F.sum("k"), F.sum("inside"), F.sum(F.col("k") * F.col("k"))).first()
+    return inside / k - squares / (k * k) if k else 0.0
+
+
+def communities(edges: DataFrame, rounds: int = 8, least_gain: float = 1e-3) -> DataFrame:
+    """``node, community``: groups with many links inside and few between them (Louvain method).
+
+    ``edges`` has ``src, dst, weight``; direction and links to oneself are
+    ignored.  Nodes move between communities for ``rounds`` rounds, each
+    community then becomes one node of a smaller graph, and so on until the
+    modularity grows by less than ``least_gain``.  A community is named after
+    its smallest node.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
+    turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    nodes = edges.union(turned).where("src is not null").select(F.col("src").alias("node")).distinct()
+    links = edges.union(turned).where("src <> dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    links = _cut(links)
+    members = _cut(nodes.withColumn("community", F.col("node")))
+    quality = _modularity(links)
+    while True:
+        moved = _regrouped(links, rounds)
+        ends = lambda side: moved.select(F.col("node").alias(side), F.col("community").alias(f"{side}_c"))
+        merged = links.join(ends("src"), "src").join(ends("dst"), "dst").groupBy("src_c", "dst_c").agg(F.sum("weight").alias("weight"))
+        merged = _cut(merged.select(F.col("src_c").alias("src"), F.col("dst_c").alias("dst"), "weight"))
+        before, quality = quality, _modularity(merged)
+        if quality - before < least_gain:
+            break
+        moved = moved.select(F.col("node").alias("community"), F.col("community").alias("next"))
+        members = _cut(members.join(moved, "community", "left").select("node", F.coalesce("next", "community").alias("community")))
+        links = merged
+    names = members.groupBy("community").agg(F.min("node").alias("name"))
+    return members.join(names, "community").select("node", F.col("name").alias("community"))
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     """A count and checksum that tell whether a set of links has changed."""
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())

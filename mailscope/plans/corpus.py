@@ -22,6 +22,9 @@ from mailscope.sinks.files import path_exists, publish_text_files, read_text_per
 from mailscope.sources import tables
 from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
+#: The line that mail programs put above the message being answered.
+ORIGINAL_MESSAGE = "-----Original Message-----"
+
 
 def clean_corpus_to(bodies: DataFrame, out_dir: str, words=ENGLISH_STOP_WORDS) -> None:
     """Write each body, stop words removed, to ``out_dir/<base name>``.
@@ -160,6 +163,24 @@ def ingest_body_lines(spark: SparkSession, archive: str) -> DataFrame:
     return body_lines(tables.text_bodies(spark, archive))
 
 
+def authored_text(spark: SparkSession, archive: str) -> DataFrame:
+    """What the author of each text file wrote, without the mail quoted in it.
+
+    A line that starts with ``>`` is quoted, and so is everything from the
+    first ``-----Original Message-----`` line on.
+    """
+    lines = tables.text_bodies(spark, archive).select("path", split_lines(F.col("text")).alias("lines"))
+    marks = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t")) == ORIGINAL_MESSAGE)
+    marked = lines.select("path", "lines", F.array_position(marks, True).alias("mark"))
+    own = F.filter("lines", lambda line, i: ((F.col("mark") == 0) | (i + 1 < F.col("mark"))) & ~line.startswith(">"))
+    return marked.select("path", F.size("lines").alias("n"), own.alias("own")).select(
+        "path",
+        F.array_join(F.transform("own", lambda line: F.concat(line, F.lit("\n"))), "").alias("authored_text"),
+        F.size("own").cast("bigint").alias("authored_lines"),
+        (F.col("n") - F.size("own")).cast("bigint").alias("quoted_lines"),
+    )
+
+
 def tfidf_top_terms_per_custodian(spark: SparkSession, archive: str, k: int = 10) -> DataFrame:
     """The k most characteristic content terms of each custodian's mailbox.
 
@@ -257,3 +278,10 @@ scored AS (SELECT tf.custodian_id, tf.term, tf.tf * ln(n.n / df.df) AS score FRO
 ranked AS (SELECT *, row_number() OVER (PARTITION BY custodian_id ORDER BY score DESC, term) AS rank
            FROM scored WHERE score > 0)
 SELECT custodian_id, CAST(rank AS INTEGER) AS rank, term, score FROM ranked WHERE rank <= 10"""
+
+AUTHORED_TEXT_SQL = rf"""WITH l AS (SELECT path, {_lines('text')} AS lines FROM text_bodies),
+m AS (SELECT path, lines, list_position(list_transform(lines, lambda x: trim(x, ' ' || chr(9)) = '{ORIGINAL_MESSAGE}'), true) AS mark FROM l),
+o AS (SELECT path, len(lines) AS n,
+             list_filter(CASE WHEN coalesce(mark, 0) = 0 THEN lines ELSE lines[:mark - 1] END, lambda x: NOT starts_with(x, '>')) AS own FROM m)
+SELECT path, coalesce(array_to_string(list_transform(own, lambda x: x || chr(10)), ''), '') AS authored_text,
+       len(own) AS authored_lines, n - len(own) AS quoted_lines FROM o"""

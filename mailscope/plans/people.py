@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from mailscope.functions.archive import custodian_folder
 from mailscope.functions.recipients import java_trim, recipient_id, split_recipient_list
 from mailscope.operators.joins import join_dimension
-from mailscope.operators.recipients import count_by_recipient, recipient_rows
+from mailscope.operators.messages import message_headers
+from mailscope.operators.recipients import count_by_recipient, recipient_rows, recipients_in_row
 from mailscope.plans.messages import IDENTITY_NAMES_SQL, dated_identities
-from mailscope.plans.sql_rules import folder_of, java_split, java_trim as trim_sql, recipient_rows_cte, to_id
+from mailscope.plans.sql_rules import folder_of, headers_cte, java_split, java_trim as trim_sql, recipient_rows_cte, to_id
 from mailscope.sources import tables
 from mailscope.workspace import fresh_dir
 
@@ -69,6 +70,37 @@ def custodian_overlap(spark: SparkSession, archive: str) -> DataFrame:
     return pairs.groupBy("custodian_a", "custodian_b").agg(F.sum("n").alias("messages"))
 
 
+def missing_custodian_copies(spark: SparkSession, archive: str) -> DataFrame:
+    """Messages that name a custodian as sender or recipient but are not in that custodian's mailbox.
+
+    Each document lists the names on it and the folder it was found in; both
+    lead to custodians, and what is known of one message and custodian is then
+    combined over all copies of the message.
+    """
+    heads = message_headers(tables.xml_tags(spark, archive))
+    entry = lambda kind, key: F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+    received = F.transform(recipients_in_row(F.col("tag")), lambda r: entry("recipient", F.lower(r["email_id"])))
+    entries = F.concat(F.array(entry("sender", F.lower("sender")), entry("folder", F.col("folder"))), received)
+    copies = dated_identities(heads.withColumn("entries", F.array_distinct(entries)), "doc_id", "entries")
+
+    people = tables.custodians(spark, archive)
+    names = F.array_distinct(F.transform(F.concat(F.array("display_name", "address"), F.coalesce("aliases", F.array())), F.lower))
+    named = people.select("custodian_id", F.explode(names).alias("key"))
+    known = (
+        named.select("custodian_id", F.explode(F.array(F.lit("sender"), F.lit("recipient"))).alias("kind"), "key")
+        .union(people.select("custodian_id", F.lit("folder"), "folder"))
+    )
+    found = join_dimension(copies.select("identity", F.inline("entries")), known, ["kind", "key"], "inner")
+    is_kind = lambda kind: F.bool_or(F.col("kind") == kind)
+    missing = (
+        found.groupBy("identity", "custodian_id")
+        .agg(is_kind("sender").alias("is_sender"), is_kind("folder").alias("held"))
+        .where("not held")
+    )
+    masters = copies.groupBy("identity").agg(F.min("doc_id").alias("master_doc_id"))
+    return missing.join(masters, "identity").select("master_doc_id", "custodian_id", "is_sender")
+
+
 def domain_mail_export(
     spark: SparkSession, archive: str, out_dir: str | None = None, domain: str = PARTNER_DOMAIN
 ) -> DataFrame:
@@ -116,6 +148,23 @@ CUSTODIAN_OVERLAP_SQL = f"""WITH held AS (
 SELECT a.custodian_id AS custodian_a, b.custodian_id AS custodian_b, count(*) AS messages
 FROM held a JOIN held b ON a.identity = b.identity AND a.custodian_id < b.custodian_id GROUP BY 1, 2"""
 
+MISSING_CUSTODIAN_COPIES_SQL = f"""WITH {recipient_rows_cte()}, {headers_cte()},
+dated AS (
+  SELECT DISTINCT doc_id, folder, sender, CAST(to_json(list_transform(
+           list_filter(tag, lambda t: list_contains({IDENTITY_NAMES_SQL}, t.tag_name)),
+           lambda t: {{'n': t.tag_name, 'v': t.tag_value}})) AS VARCHAR) AS identity
+  FROM headers WHERE len(list_filter(tag, lambda t: t.tag_name = '#DateSent' AND coalesce(t.tag_value, '') <> '')) > 0),
+names AS (SELECT custodian_id, lower(unnest([display_name, address] || coalesce(aliases, []))) AS name FROM custodians),
+named AS (
+  SELECT identity, custodian_id, true AS is_sender FROM dated JOIN names ON lower(sender) = name
+  UNION ALL
+  SELECT identity, custodian_id, false FROM dated JOIN recipients USING (doc_id) JOIN names ON lower(email_id) = name)
+SELECT (SELECT min(doc_id) FROM dated d WHERE d.identity = n.identity) AS master_doc_id, custodian_id, bool_or(is_sender) AS is_sender
+FROM named n
+WHERE NOT EXISTS (SELECT 1 FROM dated d JOIN custodians c ON c.folder = d.folder
+                  WHERE d.identity = n.identity AND c.custodian_id = n.custodian_id)
+GROUP BY n.identity, custodian_id"""
+
 DOMAIN_MAIL_EXPORT_SQL = rf"""WITH lists AS (SELECT doc_id, unnest(tag) AS t FROM xml_tags),
 pieces AS (SELECT doc_id, substr(t.tag_name, 2) AS role,
                   unnest(CASE WHEN t.tag_name = '#From' THEN [t.tag_value] ELSE {java_split('t.tag_value')} END) AS piece

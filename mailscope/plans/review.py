@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.functions.archive import parent_doc_id
 from mailscope.operators.joins import attach_custodian
 from mailscope.operators.messages import message_headers
+from mailscope.operators.numbering import numbered
 from mailscope.sinks.snapshots import read_latest, write_next
 from mailscope.plans.sql_rules import DISTINCT_DOCS, headers_cte
 from mailscope.sources import tables
@@ -82,6 +84,31 @@ def privilege_log(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def production_set(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
+    """Everything to hand over: responsive, not privileged messages with their attachments, numbered from 1.
+
+    An attachment follows its message unless it is privileged itself.  The
+    list is written to ``out_dir``, which must not exist yet (by default a
+    fresh shared folder), and returned as read from there.
+    """
+    out_dir = out_dir or fresh_dir(spark, "production")
+    codes = latest_codes(tables.review_codes(spark, archive))
+    documents = tables.xml_tags(spark, archive).select("doc_id").distinct()
+    documents = documents.withColumn("parent_doc_id", parent_doc_id(F.col("doc_id")))
+    heads = message_headers(tables.xml_tags(spark, archive)).select(F.col("doc_id").alias("message_id"), "sent_at")
+    approved = codes.where("responsive and privileged is not true").select(F.col("doc_id").alias("message_id"))
+    messages = heads.where(parent_doc_id(F.col("message_id")).isNull()).distinct().join(approved, "message_id")
+    produced = (
+        documents.withColumn("message_id", F.coalesce("parent_doc_id", "doc_id"))
+        .join(messages, "message_id")
+        .join(codes.where("privileged").select("doc_id"), "doc_id", "left_anti")
+    )
+    order = [F.asc_nulls_last("sent_at"), F.asc("message_id"), F.asc_nulls_first("parent_doc_id"), F.asc("doc_id")]
+    rows = numbered(produced, order, "production_no")
+    rows.select("production_no", "doc_id", "parent_doc_id", "sent_at").write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # ------------------------------------------------------------- reference SQL
 # DuckDB statements computing the same results over the archive tables
 # registered as views; the tests compare each query with its statement.
@@ -104,3 +131,12 @@ PRIVILEGE_LOG_SQL = f"""WITH {_LATEST}, {DISTINCT_DOCS}, {headers_cte('docs')}
 SELECT l.doc_id, c.custodian_id, h.sender, h.sent_at, h.subject, l.reviewer, l.coded_at
 FROM latest l LEFT JOIN headers h USING (doc_id) LEFT JOIN custodians c ON c.folder = h.folder
 WHERE l.privileged"""
+
+PRODUCTION_SET_SQL = f"""WITH {_LATEST}, {DISTINCT_DOCS}, {headers_cte('docs')},
+parts AS (SELECT doc_id, sent_at, string_split(doc_id, '.') AS p FROM headers),
+family AS (SELECT doc_id, sent_at, CASE WHEN len(p) = 4 THEN array_to_string(p[1:3], '.') END AS parent_doc_id FROM parts)
+SELECT row_number() OVER (ORDER BY m.sent_at NULLS LAST, m.doc_id, d.parent_doc_id IS NOT NULL, d.doc_id) AS production_no,
+       d.doc_id, d.parent_doc_id, m.sent_at
+FROM family d JOIN family m ON m.doc_id = coalesce(d.parent_doc_id, d.doc_id) AND m.parent_doc_id IS NULL
+JOIN latest l ON l.doc_id = m.doc_id AND l.responsive AND l.privileged IS NOT TRUE
+LEFT JOIN latest own ON own.doc_id = d.doc_id WHERE own.privileged IS NOT TRUE"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import corpus, graph, learning, messages, recipients, similarity, sizes, words
+from mailscope.plans import corpus, graph, learning, messages, people, recipients, review, search, similarity, sizes, threads, words
 from mailscope.sources.tables import SCHEMAS
 
 
@@ -35,6 +35,12 @@ def test_summaries_of_nothing(spark, empty_archive):
         messages.cross_custodian_duplicates,
         graph.correspondence_pagerank,
         graph.correspondence_components,
+        graph.correspondence_communities,
+        people.missing_custodian_copies,
+        review.production_set,
+        search.search_index,
+        threads.reply_times,
+        threads.thread_participants,
         similarity.near_duplicate_bodies,
         learning.responsive_classifier,
         learning.topic_clusters,

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import archive, corpus, messages, people, recipients, review, sizes, words
+from mailscope.plans import archive, corpus, messages, people, recipients, review, search, sizes, threads, words
 
 from .conftest import data_dir
 from .helpers import duck, same_bag, spark_rows, sql_rows
 
 CASES = {
+    "missing_custodian_copies": (people.missing_custodian_copies, people.MISSING_CUSTODIAN_COPIES_SQL, False),
+    "production_set": (review.production_set, review.PRODUCTION_SET_SQL, False),
+    "reply_times": (threads.reply_times, threads.REPLY_TIMES_SQL, False),
+    "thread_participants": (threads.thread_participants, threads.THREAD_PARTICIPANTS_SQL, False),
+    "search_index": (search.search_index, search.SEARCH_INDEX_SQL, False),
+    "authored_text": (corpus.authored_text, corpus.AUTHORED_TEXT_SQL, False),
     "recipient_alias_resolution": (people.recipient_alias_resolution, people.RECIPIENT_ALIAS_RESOLUTION_SQL, False),
     "custodian_overlap": (people.custodian_overlap, people.CUSTODIAN_OVERLAP_SQL, False),
     "domain_mail_export": (people.domain_mail_export, people.DOMAIN_MAIL_EXPORT_SQL, False),
