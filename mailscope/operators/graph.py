@@ -1,9 +1,9 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Both algorithms iterate joins and aggregations on DataFrames.  Every few
-iterations the current state is checkpointed to the shared checkpoint folder,
+The algorithms iterate joins and aggregations on DataFrames.  Every few
+iterations the current state is written to the shared checkpoint folder,
 which cuts the lineage (plans stay small, and a lost executor costs only the
-iterations since the last checkpoint).
+iterations since the last write).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.workspace import ensure_checkpoint_dir
+from mailscope.workspace import ensure_checkpoint_dir, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -91,11 +91,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with its diameter.  A hub's smallest neighbour is found by a two-phase
     aggregate, and joining it back to the edges can be split by Spark.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select("src", "dst").where("src is not null and dst is not null")
     nodes = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
-    links = _cut(
-        pairs.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    links = stored(
+        pairs.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+        "graph",
     )
     state = _fingerprint(links)
     while True:
@@ -105,7 +105,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         up = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct()
         least = up.groupBy("src").agg(F.min("dst").alias("root"))
         down = up.join(least, "src").where("dst <> root").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
-        links = _cut(down.union(least.select("src", F.col("root").alias("dst"))).distinct())
+        links = stored(down.union(least.select("src", F.col("root").alias("dst"))).distinct(), "graph")
         before, state = state, _fingerprint(links)
         if state == before:
             break
@@ -122,7 +122,7 @@ def _regrouped(links: DataFrame, rounds: int) -> DataFrame:
     so that two nodes do not keep swapping places.  Ends early when at most one
     node in a thousand would still move.
     """
-    nodes = _cut(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("k")).withColumn("community", F.col("node")))
+    nodes = stored(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("k")).withColumn("community", F.col("node")), "graph")
     total, count = nodes.agg(F.sum("k"), F.count("*")).first()
     outer = links.where("src <> dst")
     for i in range(rounds):
@@ -140,7 +140,7 @@ def _regrouped(links: DataFrame, rounds: int) -> DataFrame:
         )
         may_move = F.xxhash64("node", F.lit(i)) % 2 == 0
         choice = F.when(may_move, F.col("best")).otherwise(F.col("now"))
-        nodes = _cut(best.select("node", "k", choice.alias("community"), (F.col("best") != F.col("now")).alias("restless")))
+        nodes = stored(best.select("node", "k", choice.alias("community"), (F.col("best") != F.col("now")).alias("restless")), "graph")
         if nodes.where("restless").count() <= count / 1000:
             break
         nodes = nodes.drop("restless")
@@ -164,24 +164,23 @@ def communities(edges: DataFrame, rounds: int = 8, least_gain: float = 1e-3) ->
     modularity grows by less than ``least_gain``.  A community is named after
     its smallest node.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
     turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     nodes = edges.union(turned).where("src is not null").select(F.col("src").alias("node")).distinct()
     links = edges.union(turned).where("src <> dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    links = _cut(links)
-    members = _cut(nodes.withColumn("community", F.col("node")))
+    links = stored(links, "graph")
+    members = stored(nodes.withColumn("community", F.col("node")), "graph")
     quality = _modularity(links)
     while True:
         moved = _regrouped(links, rounds)
         ends = lambda side: moved.select(F.col("node").alias(side), F.col("community").alias(f"{side}_c"))
         merged = links.join(ends("src"), "src").join(ends("dst"), "dst").groupBy("src_c", "dst_c").agg(F.sum("weight").alias("weight"))
-        merged = _cut(merged.select(F.col("src_c").alias("src"), F.col("dst_c").alias("dst"), "weight"))
+        merged = stored(merged.select(F.col("src_c").alias("src"), F.col("dst_c").alias("dst"), "weight"), "graph")
         before, quality = quality, _modularity(merged)
         if quality - before < least_gain:
             break
         moved = moved.select(F.col("node").alias("community"), F.col("community").alias("next"))
-        members = _cut(members.join(moved, "community", "left").select("node", F.coalesce("next", "community").alias("community")))
+        members = stored(members.join(moved, "community", "left").select("node", F.coalesce("next", "community").alias("community")), "graph")
         links = merged
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return members.join(names, "community").select("node", F.col("name").alias("community"))

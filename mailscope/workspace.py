@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(posixpath.join(checkpoint_root(spark), "lineage"))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder and read back.
+
+    Later steps read the table instead of computing ``df`` again, and a lost
+    executor costs no more than the tasks it was running.  Loops that join a
+    result with itself need this rather than ``checkpoint()``: a checkpoint
+    keeps the size estimated for its plan, which such joins multiply in every
+    round until planning takes longer than the work.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
