@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.workspace import fresh_dir
-
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a corpus folder."""
@@ -23,17 +21,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as a table in the shared checkpoint folder and read back.
-
-    Later steps read the table instead of computing ``df`` again, and a lost
-    executor costs no more than the tasks it was running.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All values of a binary column as one byte array, and where each value starts and ends.
 

@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import mix, read_documents, stored
+from mailscope.llm.corpus import mix, read_documents
+from mailscope.workspace import stored
 
 LENGTH = 1024
 #: Token that ends a document.

@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import mix, raw_bytes, read_documents, stored
+from mailscope.llm.corpus import mix, raw_bytes, read_documents
+from mailscope.workspace import stored
 
 WINDOW = 100
 ANCHOR = 32

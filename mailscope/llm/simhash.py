@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import read_documents, stored
+from mailscope.llm.corpus import read_documents
 from mailscope.operators.graph import connected_components
+from mailscope.workspace import stored
 
 WORDS = 4
 DISTANCE = 4
