@@ -18,6 +18,9 @@ that are equal are first brought together by their content:
    built; the previous and next smaller positions in suffix order give every
    window's longest previous factor, and factors of ``window`` bytes or more
    are repeats.
+4. An anchor with more than ``MOST_STRETCHES`` different stretches (a passage
+   that very many texts continue differently) would make too large an array.
+   Its windows are compared one by one, by hash, and so spread over all tasks.
 
 Null and empty texts have nothing to remove.  ``doc_id`` must not be null
 and is expected once per document.
@@ -44,13 +47,17 @@ BLOCK = 1 << 19
 PLACE_BITS = 20
 #: Windows of a stretch that are compared as one row; they share all but this many bytes.
 SLICE = 16
-#: Bytes in one suffix array, unless a single group is larger.
+#: Bytes from which no further group is added to a suffix array.
 ARRAY_BYTES = 1 << 19
+#: Different stretches of one anchor that are still compared in suffix arrays; each adds a slice to a group at most.
+MOST_STRETCHES = 4096
+#: Single windows brought together before the shuffle.
+WINDOWS = 1 << 17
 #: Documents whose stretches are compared before the shuffle.
 DOCUMENTS = 2000
 
 STRETCHES = "anchor long, body long, doc_id long, start long, n long, shift int, repeat boolean"
-SLICES = "bond long, doc_id long, start long, text binary"
+SLICES = "bond long, doc_id long, start long, text binary, repeat boolean"
 SPANS = "doc_id long, lo long, hi long"
 
 
@@ -154,27 +161,55 @@ def _find_stretches(window: int):
     return find
 
 
+def _digest(text: bytes, kind: int) -> int:
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8, salt=kind.to_bytes(2, "little")).digest(), "little", signed=True)
+
+
+def _first_windows(windows: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, bytes, bool]]:
+    """Rows for single windows (hash, document, start); all but the first of equal ones are repeats."""
+    before = None
+    for bond, doc, start in sorted(windows):
+        # Settled rows only pass through the shuffle; any key will do for them.
+        yield (hash((doc, start)) if bond == before else bond), doc, start, b"", bond == before
+        before = bond
+
+
 def _cut_slices(window: int):
-    """Cut the stretches asked for out of their texts, in slices that share the bytes in ``bond``."""
+    """Cut the stretches asked for out of their texts, in slices that share the bytes in ``bond``.
+
+    Of crowded stretches every window gets a row without text; its ``bond`` is the window's hash.
+    """
+    types = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()
+
+    def rows(out: list[tuple[int, int, int, bytes, bool]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*out), types)], names=[x.split()[0] for x in SLICES.split(", ")]
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[int, int, int, bytes]] = []
+            out: list[tuple[int, int, int, bytes, bool]] = []
+            windows: list[tuple[int, int, int]] = []
             for doc, text, wanted in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 for x in wanted:
                     start, last, anchor = x["start"], x["start"] + x["n"] - 1, x["start"] + x["shift"]
+                    if x["crowded"]:
+                        windows += [(_digest(text[i : i + window], window), doc, i) for i in range(start, last + 1)]
+                        if len(windows) >= WINDOWS:
+                            yield rows(list(_first_windows(windows)))
+                            windows = []
+                        continue
                     while start <= last:
                         group = (anchor - start) // SLICE
                         stop = min(last, anchor - group * SLICE)
                         common = text[anchor - group * SLICE : anchor - group * SLICE - SLICE + 1 + window]
-                        bond = hashlib.blake2b(common, digest_size=8, salt=group.to_bytes(2, "little")).digest()
-                        out.append((int.from_bytes(bond, "little", signed=True), doc, start, text[start : stop + window]))
+                        # With the anchor in it, a bond holds no more slices than its anchor has stretches.
+                        bond = _digest(common + text[anchor : anchor + ANCHOR], group)
+                        out.append((bond, doc, start, text[start : stop + window], False))
                         start = stop + 1
+            out += _first_windows(windows)
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["bond", "doc_id", "start", "text"],
-                )
+                yield rows(out)
 
     return cut
 
@@ -246,47 +281,66 @@ def _compare_slices(window: int):
 
         def spans(parts):
             slices = pd.concat(parts, ignore_index=True)
+            single = slices["text"].str.len() == 0
+            if single.any():
+                windows = slices[single].sort_values(["repeat", "bond", "doc_id", "start"])
+                again = windows[windows["repeat"] | windows.duplicated("bond")]
+                yield pd.DataFrame({"doc_id": again["doc_id"], "lo": again["start"], "hi": again["start"] + window})
+                slices = slices[~single]
             slices = slices[slices.duplicated("bond", keep=False)]
             if len(slices):
                 yield pd.DataFrame(dict(zip(("doc_id", "lo", "hi"), _repeats_in(slices, window))))
 
+        # Rows without text count too, so that memory stays bounded.
+        weight = lambda rows: rows["text"].str.len().sum() + SLICE * len(rows)
         waiting, size = [], 0
         for batch in batches:
             last = batch["bond"].iloc[-1]
             closed = batch[batch["bond"] != last]
             if len(closed) or waiting and waiting[-1]["bond"].iloc[-1] != last:
                 waiting.append(closed)
-                size += closed["text"].str.len().sum()
+                size += weight(closed)
                 if size >= ARRAY_BYTES:
                     yield from spans(waiting)
                     waiting, size = [], 0
                 batch = batch[batch["bond"] == last]
             waiting.append(batch)
-            size += batch["text"].str.len().sum()
+            size += weight(batch)
         if waiting:
             yield from spans(waiting)
 
     return compare
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, lo, hi``: byte spans to remove from the texts; spans of a document may overlap."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    stretches = texts.mapInArrow(_find_stretches(window), STRETCHES)
+def settled_stretches(texts: DataFrame, window: int, most: int) -> DataFrame:
+    """Stretches that are repeats as a whole, and those whose windows are still to be compared.
+
+    ``crowded`` marks those whose anchor has more than ``most`` different ones.
+    """
     copies = Window.partitionBy("anchor").orderBy("body", "doc_id", "start")
-    group = Window.partitionBy("anchor")
-    settled = stored(
-        stretches.withColumn("before", F.lag("body").over(copies))
-        .withColumn("mixed", F.min("body").over(group) != F.max("body").over(group))
+    different = F.count(F.when(~F.col("repeat"), 1)).over(Window.partitionBy("anchor"))
+    return (
+        texts.mapInArrow(_find_stretches(window), STRETCHES)
+        .withColumn("before", F.lag("body").over(copies))
         .withColumn("repeat", F.col("repeat") | F.coalesce(F.col("before") == F.col("body"), F.lit(False)))
-        .where("repeat or mixed")
-        .select("doc_id", "start", "n", "shift", "repeat"),
-        "repeats",
-    )
-    wanted = (
-        settled.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "shift")).alias("wanted"))
+        .withColumn("different", different)
+        .where("repeat or different > 1")
+        .select("doc_id", "start", "n", "shift", "repeat", (F.col("different") > most).alias("crowded"))
     )
-    slices = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_cut_slices(window), SLICES)
+
+
+def slices_to_compare(texts: DataFrame, settled: DataFrame, window: int) -> DataFrame:
+    """The text of the stretches that aren't settled, in groups (``bond``) of bounded size."""
+    stretch = F.struct("start", "n", "shift", "crowded")
+    wanted = settled.where("not repeat").groupBy("doc_id").agg(F.collect_list(stretch).alias("wanted"))
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_cut_slices(window), SLICES)
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, most: int = MOST_STRETCHES) -> DataFrame:
+    """``doc_id, lo, hi``: byte spans to remove from the texts; spans of a document may overlap."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    settled = stored(settled_stretches(texts, window, most), "repeats")
+    slices = slices_to_compare(texts, settled, window)
     edges = (
         slices.repartition("bond").sortWithinPartitions("bond").mapInPandas(_compare_slices(window), SPANS)
     )
@@ -296,9 +350,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return whole.unionByName(edges)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, most: int = MOST_STRETCHES) -> DataFrame:
     """``docs`` with the columns ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added."""
-    spans = repeated_spans(docs, window)
+    spans = repeated_spans(docs, window, most)
     packed = F.shiftleft("lo", 32).bitwiseOR(F.col("hi"))
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(packed).alias("_spans"))
     joined = docs.join(by_doc.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")

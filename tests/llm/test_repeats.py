@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from mailscope.llm.repeats import previous_factors, without_repeats
+from mailscope.llm.repeats import SLICE, previous_factors, settled_stretches, slices_to_compare, without_repeats
 
 
 def brute_force(docs: dict[int, str | None], window: int) -> dict[int, tuple[bytes, int, int]]:
@@ -43,13 +45,29 @@ def made_up_documents() -> dict[int, str | None]:
     return docs
 
 
-def test_matches_a_search_of_every_window(spark):
+@pytest.mark.parametrize("most", [4096, 8, 1])
+def test_matches_a_search_of_every_window(spark, most):
     docs = made_up_documents()
     # An extra column whose name an internal column might have.
     rows = [(i, t, "x") for i, t in docs.items()]
     random.Random(1).shuffle(rows)
     frame = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
-    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in without_repeats(frame).collect()}
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in without_repeats(frame, most=most).collect()}
+    assert found == brute_force(docs, 100)
+
+
+def test_groups_stay_small_when_many_texts_share_a_passage(spark):
+    # Invented texts: one passage, continued differently on both sides in every text.
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefgh", k=60))
+    passage = "".join(rng.choices("ijklmnop", k=110))
+    docs = {i: noise() + passage + noise() for i in range(400)}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    texts = frame.withColumn("text", F.col("text").cast("binary"))
+    slices = slices_to_compare(texts, settled_stretches(texts, 100, 50), 100)
+    largest = slices.groupBy("bond").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n")).first()[0]
+    assert largest <= 50 * (100 + SLICE)
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in without_repeats(frame, most=50).collect()}
     assert found == brute_force(docs, 100)
 
 
