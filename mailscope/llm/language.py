@@ -4,7 +4,8 @@ Each language has a Bloom filter holding the n-grams that make up a notable
 share of its learning texts.  The filters are stored bit-sliced: one array
 whose entry at a place is a mask of the languages that have this bit set.
 Looking up an n-gram's places and combining the masks returns all languages
-that contain it at once.  A text's n-grams are counted per language, the
+that contain it at once; every ``SLICED`` languages have an array of their
+own.  A text's n-grams are counted per language, the
 counts are corrected for each filter's rate of false positives, and the
 language with the largest corrected share wins.
 
@@ -31,6 +32,8 @@ SAMPLE = 3000
 SHARE = 1e-4
 HASHES = 3
 BITS_PER_NGRAM = 16
+#: Languages in one array of masks.
+SLICED = 64
 BLOCK = 1 << 19
 
 
@@ -65,26 +68,28 @@ def _places(grams: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters; bit ``i`` of a mask stands for ``languages[i]``."""
+    """Bit-sliced filters; bit ``i`` of the masks in array ``k`` stands for ``languages[SLICED * k + i]``."""
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
     false_positives: np.ndarray
 
     @classmethod
     def build(cls, ngrams: dict[str, np.ndarray]) -> LanguageFilters:
         languages = sorted(ngrams)
-        if len(languages) > 64:
-            raise ValueError("one set of filters holds at most 64 languages")
         largest = max(map(len, ngrams.values()), default=1)
         bits = 1 << int(largest * BITS_PER_NGRAM).bit_length()
-        kind = np.min_scalar_type((1 << max(1, len(languages))) - 1)
-        masks = np.zeros(bits, kind)
-        for i, language in enumerate(languages):
-            for places in _places(np.asarray(ngrams[language], np.uint32), bits):
-                masks[places] |= kind.type(1 << i)
-        filled = np.array([(masks >> kind.type(i) & kind.type(1)).mean() for i in range(len(languages))])
-        return cls(languages, masks, filled**HASHES)
+        arrays, filled = [], []
+        for first in range(0, len(languages), SLICED):
+            part = languages[first : first + SLICED]
+            kind = np.min_scalar_type((1 << len(part)) - 1)
+            masks = np.zeros(bits, kind)
+            for i, language in enumerate(part):
+                for places in _places(np.asarray(ngrams[language], np.uint32), bits):
+                    masks[places] |= kind.type(1 << i)
+            arrays.append(masks)
+            filled += [(masks >> kind.type(i) & kind.type(1)).mean() for i in range(len(part))]
+        return cls(languages, arrays, np.array(filled) ** HASHES)
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Per text and language, the corrected share of the text's n-grams that the language contains."""
@@ -92,14 +97,16 @@ class LanguageFilters:
         total = np.zeros(len(texts))
         for data, number, start, end in byte_blocks(texts, BLOCK, NGRAM - 1):
             grams, counted = _ngrams(data)
-            masks = np.where(counted, self.masks.dtype.type(-1 % (1 << 8 * self.masks.itemsize)), self.masks.dtype.type(0))
-            for places in _places(grams, len(self.masks)):
-                masks &= self.masks[places]
             # An n-gram belongs to the text that its second byte is in.
             per_text = lambda hit: (sums := np.append(0, np.cumsum(hit, dtype=np.int64)))[end - 1] - sums[start - 1]
             np.add.at(total, number, per_text(counted))
-            for i in range(len(self.languages)):
-                np.add.at(found[:, i], number, per_text(masks >> masks.dtype.type(i) & masks.dtype.type(1)))
+            for k, sliced in enumerate(self.masks):
+                kind = sliced.dtype.type
+                masks = np.where(counted, kind(-1 % (1 << 8 * sliced.itemsize)), kind(0))
+                for places in _places(grams, len(sliced)):
+                    masks &= sliced[places]
+                for i in range(min(SLICED, len(self.languages) - SLICED * k)):
+                    np.add.at(found[:, SLICED * k + i], number, per_text(masks >> kind(i) & kind(1)))
         shares = found / np.maximum(total, 1)[:, None]
         return np.clip((shares - self.false_positives) / (1 - self.false_positives), 0, 1)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -48,6 +49,18 @@ def test_odd_texts(spark):
         assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] == model.usual
 
 
+def test_more_languages_than_bits_in_a_mask(spark):
+    # Invented languages, each with words of its own.
+    rng = random.Random(2)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for i in range(150)}
+    rows = [(3 * i + k, " ".join(rng.sample(w, 12)), name) for i, (name, w) in enumerate(words.items()) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.learn_languages(docs)
+    assert len(learned.languages) > 128
+    found = docs.select("lang", language.identify(F.col("text"), learned)["lang_pred"].alias("found")).collect()
+    assert all(r.found == r.lang for r in found if r.lang in learned.languages)
+
+
 def test_blocks_cover_long_texts():
     texts = [b"", b"abc", bytes(range(97, 123)) * 3, b"z"]
     strings = [set() for _ in texts]
