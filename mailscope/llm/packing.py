@@ -9,13 +9,15 @@ same sequences.  Sequences are cut from the sorted tokens without gaps.
 The rest at the end of a partition becomes sequences whose lengths are powers
 of two, which need no padding.
 
-Null texts count as empty; every document ends with ``END``.  Rows without a
+Added tokens of the vocabulary, such as marks for the end of a text, keep their
+own ids where they occur in a text.  Null texts count as empty; every document ends with ``END``.  Rows without a
 ``doc_id`` are left out.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -54,17 +56,22 @@ PIECES = (
 class WordEncoder(dict):
     """Token ids (16-bit, as bytes) by word; a word is encoded when first asked for.
 
+    Texts are divided at the ``added`` tokens, which have ids of their own.
+
     No token spans a single blank between two words, except at a word's
     start, so texts can be encoded word by word.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        if max(table.values()) >= 1 << 16:
+        if max([*table.values(), *added.values()]) >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
         self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._added = {token: array("H", [number]).tobytes() for token, number in added.items()}
+        # Of two tokens that start at one place the longer counts.
+        self._marks = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
 
     def plain(self, text: str) -> bytes:
         return array("H", self._encode(text)).tobytes()
@@ -76,6 +83,13 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        out, at = [], 0
+        for mark in self._marks.finditer(text) if self._marks else ():
+            out += [self.between_marks(text[at : mark.start()]), self._added[mark[0]]]
+            at = mark.end()
+        return b"".join([*out, self.between_marks(text[at:])])
+
+    def between_marks(self, text: str) -> bytes:
         words = (LONE_BLANK if BESIDE_BLANK.search(text) else re.compile(" ")).split(text)
         return self.plain(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
@@ -83,11 +97,26 @@ class WordEncoder(dict):
 _encoders: dict[int, WordEncoder] = {}
 
 
-def word_encoder(ranks: bytes) -> WordEncoder:
+def read_vocabulary(ranks_file: str | None = None) -> tuple[bytes, dict[str, int]]:
+    """The ranks, and the added tokens that the ``.json`` file of the same name lists, if there is one."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
+    described = os.path.splitext(ranks_file)[0] + ".json"
+    if not os.path.exists(described):
+        return ranks, {}
+    with open(described, encoding="utf-8") as file:
+        tokens = json.load(file).get("added_tokens") or []
+    if any(t.get(rule) for t in tokens for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return ranks, {t["content"]: t["id"] for t in tokens}
+
+
+def word_encoder(ranks: bytes, added: dict[str, int]) -> WordEncoder:
     """One encoder per Python process and vocabulary."""
-    key = zlib.crc32(ranks)
+    key = zlib.crc32(repr(sorted(added.items())).encode(), zlib.crc32(ranks))
     if key not in _encoders:
-        _encoders[key] = WordEncoder(ranks)
+        _encoders[key] = WordEncoder(ranks, added)
     return _encoders[key]
 
 
@@ -125,14 +154,14 @@ def curve_places(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_place(cells.astype(np.int64), BITS)
 
 
-def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, added: dict[str, int]) -> DataFrame:
     """``doc_id``, its token ``ids`` (16-bit, little-endian, with ``END``) and its ``place`` on the curve."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, added))
 
     def encode(batches) -> Iterator:
         import pandas as pd
 
-        encoder, end = word_encoder(shared.value), np.uint16(END).tobytes()
+        encoder, end = word_encoder(*shared.value), np.uint16(END).tobytes()
         for batch in batches:
             for at in range(0, len(batch), DOCUMENTS):
                 part = batch.iloc[at : at + DOCUMENTS]
@@ -191,9 +220,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH) -
     ``ranks_file`` is a byte-level BPE vocabulary as lines of a base64 token and
     its rank; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
-    tokens = stored(encode_documents(docs, ranks), "tokens")
+    tokens = stored(encode_documents(docs, *read_vocabulary(ranks_file)), "tokens")
     count = (F.length("ids") / 2).cast("long")
     parts = tokens.select("*", count.alias("doc_tokens"), F.explode(F.sequence(F.lit(0), count - 1, F.lit(PART))).alias("first"))
     return (

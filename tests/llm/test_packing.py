@@ -12,24 +12,22 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from mailscope.llm.packing import hilbert_place, pack, word_encoder
+from mailscope.llm.packing import hilbert_place, pack, read_vocabulary, word_encoder
 
 TEXTS = [
     None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "it's  we'll 12 345 x1", "tab\tand space   wide",
-    "Émile 語 😀 ok", "line.\nNext  line\r\n\r\n  end ", "<|endoftext|> is text", "x\x1c y", "word " * 9000,
+    "Émile 語 😀 ok", "line.\nNext  line\r\n\r\n  end ", "<|endoftext|> is text", "a  <|endoftext|><|endoftext|> b <|endoftext|", "x\x1c y", "word " * 9000,
 ]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_by_word_encoding_equals_the_library(tokenizer):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        encoder = word_encoder(file.read())
+    encoder = word_encoder(*read_vocabulary())
     rng = random.Random(1)
     made_up = ["".join(rng.choices("ab' \n\t é1.,", k=40)) for _ in range(2000)]
     for text in [t or "" for t in TEXTS] + made_up:
