@@ -32,6 +32,8 @@ SAMPLE = 3000
 SHARE = 1e-4
 HASHES = 3
 BITS_PER_NGRAM = 16
+#: Share of a language's usual score from which a document can be in it.
+LEAST_OF_USUAL = 0.5
 #: Languages in one array of masks.
 SLICED = 64
 BLOCK = 1 << 19
@@ -122,18 +124,24 @@ def _count_ngrams(batches) -> Iterator:
                 yield pd.DataFrame({"lang": language, "ngram": values.astype(np.int64), "n": counts})
 
 
+def _sampled(known: DataFrame, sample: int) -> DataFrame | None:
+    """About ``sample`` documents of each ``lang``, chosen by a hash of their id; None without any."""
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, sample / n)]), F.col("lang"))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     """Filters learned from a sample of the documents with a known ``lang`` that aren't held out.
 
     About ``sample`` documents are used per language, chosen by a hash of
     their id, or all if there are fewer.
     """
-    known = docs.where(~held_out()).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not sizes:
+    chosen = _sampled(docs.where(~held_out()).where("lang is not null and text is not null"), sample)
+    if chosen is None:
         return LanguageFilters.build({})
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, sample / n)]), F.col("lang"))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     counts = (
         chosen.select("lang", F.col("text").cast("binary").alias("text"))
         .mapInPandas(_count_ngrams, "lang string, ngram long, n long")
@@ -167,6 +175,33 @@ def identify(text: Column, filters: LanguageFilters) -> Column:
     return predict(text.cast("binary"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
+def usual_scores(docs: DataFrame, filters: LanguageFilters, sample: int = SAMPLE // 3) -> dict[str, float]:
+    """Median score, by language, of held-out documents that are recognised as what they are."""
+    chosen = _sampled(docs.where(held_out()).where("lang is not null and text is not null"), sample)
+    if chosen is None:
+        return {}
+    found = chosen.select("lang", identify(F.col("text"), filters).alias("p")).where("lang = p.lang_pred")
+    return {r["lang"]: r["usual"] for r in found.groupBy("lang").agg(F.median("p.score").alias("usual")).collect()}
+
+
+def in_a_known_language(docs: DataFrame) -> DataFrame:
+    """The documents with letters, less those that are clearly in none of the learned languages.
+
+    A document goes if its score is below ``LEAST_OF_USUAL`` of what is usual
+    in its likeliest language by more than chance explains; short texts
+    vary more.  Where nothing is known to compare with, it stays.
+    """
+    filters = learn_languages(docs)
+    usual = usual_scores(docs, filters) if filters.languages else {}
+    if not usual:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(F.col("text"), filters)
+    least = F.element_at(F.create_map(*[F.lit(x) for k, s in usual.items() for x in (k, s * LEAST_OF_USUAL)]), found["lang_pred"])
+    # Two standard deviations of a share at most; neighbouring n-grams overlap, so only every fourth counts.
+    chance = F.sqrt(F.lit(float(NGRAM)) / F.greatest(F.octet_length("text"), F.lit(1)))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] + chance >= F.coalesce(least, F.lit(0.0))))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     docs = read_documents(spark, folder)

@@ -61,6 +61,23 @@ def test_more_languages_than_bits_in_a_mask(spark):
     assert all(r.found == r.lang for r in found if r.lang in learned.languages)
 
 
+def test_texts_in_no_known_language_go(spark):
+    # Invented prose, and gibberish and a language that nothing was learned of.
+    rng = random.Random(7)
+    words = "the old harbour was quiet when our letters came and nobody in town could read them before winter".split()
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en") for i in range(80)]
+    odd = {
+        100: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789+/", k=2000)),
+        101: "Вчера вечером мы долго гуляли по берегу реки и говорили о книгах. " * 10,
+        102: "the harbour", 103: "12 345", 104: None,
+    }
+    docs = spark.createDataFrame(rows + [(i, t, None) for i, t in odd.items()], "doc_id long, text string, lang string")
+    ids = lambda found: {r.doc_id for r in found.select("doc_id").collect()}
+    assert ids(language.in_a_known_language(docs)) == {*range(80), 102}
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert ids(language.in_a_known_language(unnamed)) == {*range(80), 100, 101, 102}
+
+
 def test_blocks_cover_long_texts():
     texts = [b"", b"abc", bytes(range(97, 123)) * 3, b"z"]
     strings = [set() for _ in texts]
