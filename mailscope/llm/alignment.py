@@ -24,20 +24,24 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.byte_pairs import BOUNDARY, LONGEST, MEMORY, byte_pairs, read_ranks
+from mailscope.llm.byte_pairs import BOUNDARY, LONGEST, byte_pairs, read_ranks
 from mailscope.llm.corpus import read_documents
 from mailscope.workspace import stored
 
 SHARES = 1 << 18
 #: Words of a text whose matrices are made at a time, and characters of texts handed on at a time.
 WORDS, BLOCK = 50_000, 1 << 20
+#: Words whose ids a task remembers.
+REMEMBERED = 150_000
 UNEVEN = re.compile(r"\A | \Z| \s|\s ")
 
 ALIGNED = (
@@ -76,12 +80,14 @@ class Rows:
         return Rows(np.append(0, np.cumsum(np.bincount(row[new], minlength=len(self.starts) - 1))), columns[new])
 
 
-class Aligner(dict):
-    """Remembers by word the ids of both tokenizers (32-bit, as bytes), or None where one changes the word."""
+class Aligner:
+    """Encodes words with both tokenizers and lines up their tokens."""
 
     def __init__(self, ranks: bytes, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
+        #: Ids of both (32-bit, as bytes) by word, or None where one changes the word.
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
         self.a, self.b = byte_pairs(ranks), SentencePieceProcessor(model_proto=model)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.pieces = [
@@ -92,15 +98,15 @@ class Aligner(dict):
         counts = [len(s) for s in self.sizes]
         self.marks = [b"%d%s" % (i, mark) for n, end in zip(counts, (b"|", b";")) for mark in (b",", end) for i in range(n)]
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        ids = np.array(self.b.encode(word, num_threads=1), np.int32)
-        same = b"".join(self.pieces[i] for i in ids) == b" " + word.encode("utf-8", "replace")
-        found = (self.a.plain(" " + word), ids.tobytes()) if same else None
-        if len(word) <= LONGEST:
-            if len(self) >= MEMORY:
-                self.clear()
-            self[word] = found
-        return found
+    def learn(self, words: set[str]) -> None:
+        """Encode words that are not remembered, all in one go."""
+        batch = [*words]
+        encoded = self.b.encode(batch, num_threads=1)
+        joined = b"".join(map(self.pieces.__getitem__, chain.from_iterable(encoded)))
+        same = joined == f" {' '.join(batch)}".encode("utf-8", "replace")
+        for word, ids in zip(batch, encoded):
+            kept = same or b"".join(map(self.pieces.__getitem__, ids)) == b" " + word.encode("utf-8", "replace")
+            self.words[word] = (self.a.plain(" " + word), array("i", ids).tobytes()) if kept else None
 
     def part(self, ids: list[tuple[bytes, bytes]]) -> tuple[int, int, int, bytes, np.ndarray, np.ndarray]:
         """Numbers of tokens of A, of B and of groups, the groups as text, and the links' ids, for some words."""
@@ -126,11 +132,18 @@ class Aligner(dict):
     def align(self, text: str) -> list[tuple]:
         """The parts of a text; none if a tokenizer changes it."""
         words = BOUNDARY.split(text) if UNEVEN.search(text) else text.split(" ")
-        if not text:
-            return []
         parts = []
-        for at in range(0, len(words), WORDS):
-            ids = [self[w] for w in words[at : at + WORDS]]
+        for at in range(0, len(words) if text else 0, WORDS):
+            some = words[at : at + WORDS]
+            new = set(some).difference(self.words)
+            if new:
+                self.learn(new)
+            ids = [*map(self.words.__getitem__, some)]
+            for word in new:
+                if len(word) > LONGEST:
+                    del self.words[word]
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
             if None in ids:
                 return []
             parts.append(self.part(ids))
