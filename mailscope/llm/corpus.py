@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 from collections.abc import Iterator
 
@@ -36,6 +37,22 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_parts(column: pa.Array, rows: int = 500) -> Iterator[list[bytes]]:
+    """The values of a binary column, some at a time, so that no second copy of all is held; null counts as empty."""
+    for at in range(0, len(column), rows):
+        yield [t or b"" for t in column.slice(at, rows).to_pylist()]
+
+
+_libc = ctypes.CDLL(None)
+
+
+def hand_back_memory() -> None:
+    """Return freed memory to the system; Spark keeps Python workers after their tasks, beside those at work."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):
+        _libc.malloc_trim(0)
+
+
 def byte_blocks(texts: list[bytes], size: int, gap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The texts as byte arrays of about ``size`` with ``gap`` spaces around each text.
 

@@ -19,10 +19,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import byte_blocks, held_out, mix, read_documents
+from mailscope.llm.corpus import byte_blocks, hand_back_memory, held_out, mix, read_documents, text_parts
 
 NGRAM = 4
 UNKNOWN = "und"
@@ -160,17 +161,20 @@ def identify(text: Column, filters: LanguageFilters) -> Column:
     """A struct of ``lang_pred`` and ``score``, the share of the text's n-grams known in that language."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(filters)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts, lettered):
-        import pandas as pd
-
-        known = shared.value
-        if not known.languages:
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        shares = known.shares([t or b"" for t in texts])
-        best = shares.argmax(axis=1)
-        names = np.where(lettered.to_numpy(bool), np.array(known.languages, object)[best], UNKNOWN)
-        return pd.DataFrame({"lang_pred": names, "score": np.where(names == UNKNOWN, 0.0, shares.max(axis=1))})
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array, lettered: pa.Array) -> pa.Array:
+        known, best, score = shared.value, [], []
+        for part in text_parts(texts) if known.languages else ():
+            shares = known.shares(part)
+            best.append(shares.argmax(axis=1))
+            score.append(shares.max(axis=1))
+        lettered = lettered.to_numpy(zero_copy_only=False) & bool(known.languages)
+        names = np.full(len(texts), UNKNOWN, object)
+        if lettered.any():
+            names[lettered] = np.array(known.languages, object)[np.concatenate(best)[lettered]]
+        scores = np.where(lettered, np.concatenate(score), 0.0) if score else np.zeros(len(texts))
+        hand_back_memory()
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     return predict(text.cast("binary"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 

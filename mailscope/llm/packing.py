@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import mix, read_documents
+from mailscope.llm.corpus import hand_back_memory, mix, read_documents
 from mailscope.workspace import stored
 
 LENGTH = 1024
@@ -168,8 +168,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, added: dict[str, int]) -> Da
                 ids = [encoder.encode(t or "") + end for t in part["text"]]
                 places = curve_places([np.frombuffer(i, np.uint16) for i in ids])
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "place": places})
-        # Spark keeps idle Python workers for a while; they should not keep the words.
         encoder.clear()
+        hand_back_memory()
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return known.mapInPandas(encode, "doc_id long, ids binary, place long")

@@ -17,10 +17,11 @@ import posixpath
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import byte_blocks, held_out, mix, read_documents
+from mailscope.llm.corpus import byte_blocks, hand_back_memory, held_out, mix, read_documents, text_parts
 
 #: Most labelled documents learned from, chosen by a hash of their id.
 SAMPLE = 6000
@@ -149,11 +150,11 @@ def quality(text: Column, model: LabelledVectors) -> Column:
     """The weighted share of good documents among a text's nearest labelled ones."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.scores([t or b"" for t in texts]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [shared.value.scores(part) for part in text_parts(texts)]
+        hand_back_memory()
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return score(text.cast("binary"))
 

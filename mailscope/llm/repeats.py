@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import mix, raw_bytes, read_documents
+from mailscope.llm.corpus import hand_back_memory, mix, raw_bytes, read_documents
 from mailscope.workspace import stored
 
 WINDOW = 100
@@ -187,7 +187,7 @@ def _cut_slices(window: int):
         )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, len(b), DOCUMENTS)):
             out: list[tuple[int, int, int, bytes, bool]] = []
             windows: list[tuple[int, int, int]] = []
             for doc, text, wanted in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -210,6 +210,7 @@ def _cut_slices(window: int):
             out += _first_windows(windows)
             if out:
                 yield rows(out)
+        hand_back_memory()
 
     return cut
 
@@ -308,6 +309,7 @@ def _compare_slices(window: int):
             size += weight(batch)
         if waiting:
             yield from spans(waiting)
+        hand_back_memory()
 
     return compare
 

@@ -22,11 +22,12 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.llm.corpus import read_documents
+from mailscope.llm.corpus import hand_back_memory, read_documents, text_parts
 from mailscope.operators.graph import connected_components
 from mailscope.workspace import stored
 
@@ -60,12 +61,11 @@ def fingerprint(text: bytes, words: int = WORDS) -> int:
 def fingerprints(text: Column, words: int = WORDS) -> Column:
     """SimHash of a text column as a signed long (null counts as empty)."""
 
-    @F.pandas_udf("long")
-    def hashed(texts):
-        import pandas as pd
-
-        values = np.array([fingerprint(t or b"", words) for t in texts], np.uint64)
-        return pd.Series(values.view(np.int64))
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        values = np.array([fingerprint(t, words) for part in text_parts(texts) for t in part], np.uint64)
+        hand_back_memory()
+        return pa.array(values.view(np.int64))
 
     return hashed(text.cast("binary"))
 
