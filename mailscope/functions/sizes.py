@@ -8,6 +8,8 @@ value never nulls its neighbours.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An integer: optional minus sign and digits.
 INTEGER_NUMBER = r"\A-?[0-9]+\z"
 
-# Bounds of a bigint as doubles: [-2^63, 2^63).
-_BIGINT_LOW = -9.223372036854775808e18
-_BIGINT_HIGH = 9.223372036854775808e18
+# Bounds of a bigint, and the double that stands for all values near either one.
+_LEAST, _MOST, _EDGE = Decimal(-(2**63)), Decimal(2**63 - 1), 2.0**63
 
 
 def declared_size(raw: Column) -> Column:
@@ -28,14 +29,14 @@ def declared_size(raw: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
 
 
-def in_bigint_range(size: Column) -> Column:
-    """True when a double size lies within the bigint range (NULL stays NULL)."""
-    return (size >= F.lit(_BIGINT_LOW)) & (size < F.lit(_BIGINT_HIGH))
-
+def countable_size(raw: Column) -> Column:
+    """The declared size when it is counted as a sized file (within the bigint range), else NULL.
 
-def countable_size(size: Column) -> Column:
-    """The size when it is counted as a sized file (within bigint range), else NULL."""
-    return F.when(in_bigint_range(size), size)
+    Near the bounds many decimal numbers share one double, so the text decides there.
+    """
+    size = declared_size(raw)
+    exact = F.trim(raw).try_cast("decimal(38,18)")
+    return F.when((F.abs(size) < _EDGE) | (F.abs(size) == _EDGE) & exact.between(_LEAST, _MOST), size)
 
 
 def integer_size(raw: Column) -> Column:

@@ -11,8 +11,8 @@ from mailscope.functions.sizes import countable_size, declared_size, is_text_typ
 
 def with_sizes(files: DataFrame) -> DataFrame:
     """Adds ``size`` (double or NULL) and ``counted_size`` (size within the bigint range)."""
-    size = declared_size(F.col("external_file.file_size"))
-    return files.withColumn("size", size).withColumn("counted_size", countable_size(F.col("size")))
+    raw = F.col("external_file.file_size")
+    return files.withColumn("size", declared_size(raw)).withColumn("counted_size", countable_size(raw))
 
 
 def text_files(files: DataFrame, needle: str = "Text") -> DataFrame:

@@ -214,18 +214,18 @@ def sender_avg_size(spark: SparkSession, archive: str) -> DataFrame:
 # DuckDB statements computing the same results over the archive tables
 # registered as views; the tests compare each query with its statement.
 
-_EXPECTED = """
+EXPECTED_SQL = """
 expected AS (
   SELECT doc_id, regexp_extract(xml_file, '^(.*/)', 1) || external_file.file_path || '/' || external_file.file_name AS path,
          external_file.file_size AS file_size
   FROM xml_files WHERE starts_with(external_file.file_path, 'text_') AND external_file.file_name IS NOT NULL)"""
 
-MANIFEST_BODY_RECONCILIATION_SQL = f"""WITH {_EXPECTED}
+MANIFEST_BODY_RECONCILIATION_SQL = f"""WITH {EXPECTED_SQL}
 SELECT DISTINCT path, 'missing_body' AS status FROM expected WHERE path NOT IN (SELECT path FROM text_bodies)
 UNION ALL
 SELECT path, 'unlisted_body' FROM text_bodies WHERE path NOT IN (SELECT path FROM expected)"""
 
-DECLARED_VS_ACTUAL_SIZE_SQL = f"""WITH {_EXPECTED},
+DECLARED_VS_ACTUAL_SIZE_SQL = f"""WITH {EXPECTED_SQL},
 declared AS (SELECT DISTINCT path, {integer_size('file_size')} AS declared_size FROM expected)
 SELECT d.path, d.declared_size, CAST(strlen(b.text) AS BIGINT) AS actual_bytes,
        d.declared_size - strlen(b.text) AS diff
@@ -234,7 +234,7 @@ WHERE d.declared_size IS NOT NULL AND d.declared_size <> strlen(b.text)"""
 
 _ROLE_COUNT = "CAST(coalesce(list_sum(list_transform(list_filter(tag, lambda t: contains(t.tag_name, '{n}') AND t.tag_value IS NOT NULL), lambda t: len({split}))), 0) AS BIGINT)"
 
-MESSAGE_CATALOG_SQL = f"""WITH {DISTINCT_DOCS}, {headers_cte('docs')}, {_EXPECTED},
+MESSAGE_CATALOG_SQL = f"""WITH {DISTINCT_DOCS}, {headers_cte('docs')}, {EXPECTED_SQL},
 has_text AS (SELECT DISTINCT doc_id FROM expected WHERE path IN (SELECT path FROM text_bodies))
 SELECT h.doc_id, c.custodian_id, h.sender, h.sent_at, h.subject,
        {_ROLE_COUNT.format(n='#To', split=java_split('t.tag_value'))} AS to_count,

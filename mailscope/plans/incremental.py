@@ -18,7 +18,18 @@ from mailscope.workspace import fresh_dir
 _STATE_COLUMNS = ("doc_id", "tag_pos", "piece_pos", "role", "email_id", "weight")
 
 
-def upsert_recipient_rows(spark: SparkSession, tags_batch: DataFrame, table_dir: str, batch_no: int) -> bool:
+def applied_batches(spark: SparkSession, table_dir: str) -> dict[int, str | None]:
+    """What each finished version of the table holds, as given when it was written."""
+    log = read_versions(spark, table_dir)
+    if log is None:
+        return {}
+    found = {r["_version"]: r["contents"] for r in log.groupBy("_version").agg(F.max("contents").alias("contents")).collect()}
+    return dict.fromkeys(completed_versions(spark, table_dir)) | found
+
+
+def upsert_recipient_rows(
+    spark: SparkSession, tags_batch: DataFrame, table_dir: str, batch_no: int, contents: str | None = None
+) -> None:
     """Apply one batch of Tags rows to the recipient-row table kept in ``table_dir``.
 
     The table is keyed by (doc_id, role, position) and kept as a log of
@@ -26,11 +37,9 @@ def upsert_recipient_rows(spark: SparkSession, tags_batch: DataFrame, table_dir:
     batch replaces all its earlier rows.  Each batch writes only its own
     documents' rows (plus one marker per document, so a document that now
     has no recipients also replaces its earlier rows), so a day costs what
-    its input costs.  Re-applying a finished batch changes nothing.  Returns
-    False when the batch was already applied.
+    its input costs.  Applying a batch again replaces its version.
+    ``contents`` is kept with it and tells later runs what it was made from.
     """
-    if batch_no in completed_versions(spark, table_dir):
-        return False
     docs = distinct_documents(tags_batch.select("doc_id", recipient_tags(F.col("tag")).alias("tag")))
     rows = recipient_rows(docs, keep=("doc_id",)).select(*_STATE_COLUMNS)
     markers = docs.select(
@@ -41,8 +50,7 @@ def upsert_recipient_rows(spark: SparkSession, tags_batch: DataFrame, table_dir:
         F.lit(None).cast("string").alias("email_id"),
         F.lit(None).cast("double").alias("weight"),
     )
-    write_version(rows.unionByName(markers), table_dir, batch_no)
-    return True
+    write_version(rows.unionByName(markers).withColumn("contents", F.lit(contents).cast("string")), table_dir, batch_no)
 
 
 def current_recipient_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -56,20 +64,26 @@ def current_recipient_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def recipient_counts_upsert(spark: SparkSession, archive: str, table_dir: str | None = None) -> DataFrame:
     """Recipient counts maintained by upserting one UTC day of Tags rows at a time.
 
-    Days are applied in order, each as the version numbered by its date; a
-    rerun applies the days without a completed version, and one that arrives
-    late takes its place between those applied already.  Returns ``email_id, email_count, to_count,
+    Days are applied in order, each as the version numbered by its date.  A
+    rerun applies the days without a finished version and those to which
+    documents were delivered since; a day that arrives late takes its place
+    between those applied already.  Returns ``email_id, email_count, to_count,
     cc_count`` over the current table, where every document counts once.
     """
     table_dir = table_dir or fresh_dir(spark, "recipient_upsert")
     tags = tables.xml_tags(spark, archive)
     day = F.to_date(F.to_utc_timestamp("file_mtime", F.current_timezone()))
     # One row per distinct day: the list is bounded by the archive's time span.
-    days = [r["d"] for r in tags.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
+    held = F.concat_ws(" ", F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "xml_file", "file_mtime")))
+    days = tags.groupBy(day.alias("d")).agg(held.alias("contents")).orderBy("d").collect()
+    applied = applied_batches(spark, table_dir)
+    for d, contents in days:
+        number = (d - dt.date(1970, 1, 1)).days
+        if applied.get(number) == contents:
+            continue
         start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
         within = (F.col("file_mtime") >= F.lit(start)) & (F.col("file_mtime") < F.lit(start + dt.timedelta(days=1)))
-        upsert_recipient_rows(spark, tags.where(within), table_dir, (d - dt.date(1970, 1, 1)).days)
+        upsert_recipient_rows(spark, tags.where(within), table_dir, number, contents)
     state = current_recipient_rows(spark, table_dir)
     return state.groupBy("email_id").agg(
         F.count(F.lit(1)).alias("email_count"),

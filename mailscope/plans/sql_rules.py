@@ -60,8 +60,10 @@ def integer_size(raw: str) -> str:
     return f"CASE WHEN regexp_matches(trim({raw}, ' '), {INTEGER_RE}) THEN TRY_CAST(trim({raw}, ' ') AS BIGINT) END"
 
 
-def in_bigint(size: str) -> str:
-    return f"({size} >= -9.223372036854775808e18 AND {size} < 9.223372036854775808e18)"
+def countable_size(raw: str) -> str:
+    exact = f"TRY_CAST(trim({raw}, ' ') AS DECIMAL(38,18)) BETWEEN -9223372036854775808 AND 9223372036854775807"
+    size = declared_size(raw)
+    return f"CASE WHEN abs({size}) < 9.223372036854775808e18 OR abs({size}) = 9.223372036854775808e18 AND {exact} THEN {size} END"
 
 
 def first_tag(tag: str, name: str) -> str:
@@ -153,7 +155,7 @@ valid AS (SELECT email_id, weight FROM handoff WHERE reason IS NULL)"""
 SIZED_FILES = f"""
 sized AS (
   SELECT *, {declared_size('external_file.file_size')} AS size,
-         CASE WHEN {in_bigint(declared_size('external_file.file_size'))} THEN {declared_size('external_file.file_size')} END AS counted_size
+         {countable_size('external_file.file_size')} AS counted_size
   FROM xml_files
 )"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import corpus, graph, learning, messages, people, recipients, review, search, similarity, sizes, threads, words
+from mailscope.plans import corpus, custodians, graph, learning, messages, people, reach, recipients, review, search, similarity, sizes, threads, words
 from mailscope.sources.tables import SCHEMAS
 
 
@@ -39,6 +39,10 @@ def test_summaries_of_nothing(spark, empty_archive):
         people.missing_custodian_copies,
         review.production_set,
         search.search_index,
+        search.ranked_search,
+        custodians.custodian_silences,
+        custodians.name_marking,
+        reach.information_reach,
         threads.reply_times,
         threads.thread_participants,
         similarity.near_duplicate_bodies,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import archive, corpus, messages, people, recipients, review, search, sizes, threads, words
+from mailscope.plans import archive, corpus, custodians, messages, people, recipients, review, search, sizes, threads, words
 
 from .conftest import data_dir
 from .helpers import duck, same_bag, spark_rows, sql_rows
@@ -19,6 +19,9 @@ CASES = {
     "reply_times": (threads.reply_times, threads.REPLY_TIMES_SQL, False),
     "thread_participants": (threads.thread_participants, threads.THREAD_PARTICIPANTS_SQL, False),
     "search_index": (search.search_index, search.SEARCH_INDEX_SQL, False),
+    "search_term_report": (search.search_term_report, search.SEARCH_TERM_REPORT_SQL, False),
+    "ranked_search": (search.ranked_search, search.RANKED_SEARCH_SQL, True),
+    "custodian_silences": (custodians.custodian_silences, custodians.CUSTODIAN_SILENCES_SQL, False),
     "authored_text": (corpus.authored_text, corpus.AUTHORED_TEXT_SQL, False),
     "recipient_alias_resolution": (people.recipient_alias_resolution, people.RECIPIENT_ALIAS_RESOLUTION_SQL, False),
     "custodian_overlap": (people.custodian_overlap, people.CUSTODIAN_OVERLAP_SQL, False),
