@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.byte_pairs import BOUNDARY, LONGEST, byte_pairs, read_ranks
-from mailscope.llm.corpus import read_documents
+from mailscope.llm.corpus import hand_back_memory, read_documents
 from mailscope.workspace import stored
 
 SHARES = 1 << 18
@@ -196,6 +196,7 @@ def align(docs: DataFrame, ranks_file: str | None = None, model_file: str | None
                     keys, texts, size = [], [], 0
             if keys:
                 yield _rows(keys, texts)
+        hand_back_memory()
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(aligned, ALIGNED)
