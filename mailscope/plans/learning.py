@@ -15,7 +15,7 @@ from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
 from mailscope.plans.archive import expected_text_paths
 from mailscope.plans.review import latest_codes
 from mailscope.sources import tables
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import fresh_dir, stored
 
 FEATURES = 1 << 18
 
@@ -66,7 +66,7 @@ def reloaded(spark: SparkSession, model: PipelineModel) -> PipelineModel:
 
 def responsive_model_eval(spark: SparkSession, archive: str) -> DataFrame:
     """Train on reviewed documents whose DocID does not end in a digit; report AUC on the rest."""
-    docs = labelled_documents(spark, archive)
+    docs = stored(labelled_documents(spark, archive), "reviewed_texts")
     is_test = F.col("doc_id").rlike(r"[0-9]\z")
     train, test = docs.where(~is_test), docs.where(is_test)
     n_train = train.count()
@@ -76,7 +76,8 @@ def responsive_model_eval(spark: SparkSession, archive: str) -> DataFrame:
     if n_train > 0 and n_test > 0 and 0 < n_pos < n_test and train.select("label").distinct().count() == 2:
         model = reloaded(spark, responsiveness_pipeline().fit(train))
         scored = model.transform(test)
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+        # Without bins the curve has every score, so the area is exact.
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0).evaluate(scored)
     return spark.createDataFrame(
         [(n_train, n_test, n_pos, auc)], "n_train bigint, n_test bigint, n_test_positive bigint, auc double"
     )
@@ -84,7 +85,7 @@ def responsive_model_eval(spark: SparkSession, archive: str) -> DataFrame:
 
 def responsive_classifier(spark: SparkSession, archive: str) -> DataFrame:
     """Probability of responsiveness for every message not yet reviewed, learned from reviewed ones."""
-    labelled = labelled_documents(spark, archive)
+    labelled = stored(labelled_documents(spark, archive), "reviewed_texts")
     reviewed = tables.review_codes(spark, archive).select("doc_id").distinct()
     messages = tables.xml_tags(spark, archive).select("doc_id").distinct().join(reviewed, "doc_id", "left_anti")
     texts = document_texts(spark, archive)
