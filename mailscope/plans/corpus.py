@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
@@ -163,16 +163,26 @@ def ingest_body_lines(spark: SparkSession, archive: str) -> DataFrame:
     return body_lines(tables.text_bodies(spark, archive))
 
 
+def marked_lines(bodies: DataFrame) -> DataFrame:
+    """``path, lines, mark``: the lines of each text, and which of them (from 1; 0: none) starts a quoted original."""
+    lines = bodies.select("path", split_lines(F.col("text")).alias("lines"))
+    marks = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t")) == ORIGINAL_MESSAGE)
+    return lines.select("path", "lines", F.array_position(marks, True).alias("mark"))
+
+
+def is_quoted(line: Column, i: Column) -> Column:
+    """Whether line ``i`` (from 0) of ``marked_lines`` is quoted."""
+    return ((F.col("mark") > 0) & (i + 1 >= F.col("mark"))) | line.startswith(">")
+
+
 def authored_text(spark: SparkSession, archive: str) -> DataFrame:
     """What the author of each text file wrote, without the mail quoted in it.
 
     A line that starts with ``>`` is quoted, and so is everything from the
     first ``-----Original Message-----`` line on.
     """
-    lines = tables.text_bodies(spark, archive).select("path", split_lines(F.col("text")).alias("lines"))
-    marks = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t")) == ORIGINAL_MESSAGE)
-    marked = lines.select("path", "lines", F.array_position(marks, True).alias("mark"))
-    own = F.filter("lines", lambda line, i: ((F.col("mark") == 0) | (i + 1 < F.col("mark"))) & ~line.startswith(">"))
+    marked = marked_lines(tables.text_bodies(spark, archive))
+    own = F.filter("lines", lambda line, i: ~is_quoted(line, i))
     return marked.select("path", F.size("lines").alias("n"), own.alias("own")).select(
         "path",
         F.array_join(F.transform("own", lambda line: F.concat(line, F.lit("\n"))), "").alias("authored_text"),

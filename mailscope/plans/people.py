@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.archive import custodian_folder
 from mailscope.functions.recipients import java_trim, recipient_id, split_recipient_list
+from mailscope.operators.itemsets import complete_groups
 from mailscope.operators.joins import join_dimension
 from mailscope.operators.messages import message_headers
 from mailscope.operators.recipients import count_by_recipient, recipient_rows, recipients_in_row
 from mailscope.plans.messages import IDENTITY_NAMES_SQL, dated_identities
 from mailscope.plans.sql_rules import folder_of, headers_cte, java_split, java_trim as trim_sql, recipient_rows_cte, to_id
 from mailscope.sources import tables
-from mailscope.workspace import fresh_dir
+from mailscope.workspace import fresh_dir, stored
 
 PARTNER_DOMAIN = "partner.example.org"
 
@@ -123,6 +127,29 @@ def domain_mail_export(
     return spark.read.parquet(out_dir)
 
 
+def frequent_recipient_groups(spark: SparkSession, archive: str, share: str = "0.01", smallest: int = 3) -> DataFrame:
+    """``members, messages``: people who are often addressed together, To and CC alike.
+
+    A group has ``smallest`` or more members, all addressed by at least three
+    messages and by at least ``share`` of them.  Groups are complete: nobody
+    else is on all of their messages, so a distribution list is one row and not one for
+    each of its parts.
+
+    Only ids frequent enough on their own can be in a group.  Their number
+    depends on ``share`` and the usual length of a recipient list, not on the size of the archive.
+    """
+    named = stored(recipient_rows(tables.xml_tags(spark, archive)).select("doc_id", "email_id").distinct(), "addressed")
+    total = named.select("doc_id").distinct().count()
+    least = max(3, math.ceil(Fraction(share) * total))
+    frequent = named.groupBy("email_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    names = sorted(r["email_id"] for r in frequent.select("email_id").collect())
+    numbers = spark.createDataFrame([*enumerate(names)], "item int, email_id string")
+    lists = named.join(numbers, "email_id").groupBy("doc_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    # Equal lists are compared once.
+    lists = stored(lists.groupBy("items").agg(F.count(F.lit(1)).alias("n")), "recipient_lists")
+    groups = [([names[i] for i in group], n) for group, n in complete_groups(lists, len(names), total, least) if len(group) >= smallest]
+    return spark.createDataFrame(groups, "members array<string>, messages long")
+
 # ------------------------------------------------------------- reference SQL
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from mailscope.plans import corpus, custodians, graph, learning, messages, people, reach, recipients, review, search, similarity, sizes, threads, words
+from mailscope.plans import corpus, custodians, graph, learning, messages, people, quotes, reach, recipients, review, search, similarity, sizes, threads, words
 from mailscope.sources.tables import SCHEMAS
 
 
@@ -37,6 +37,8 @@ def test_summaries_of_nothing(spark, empty_archive):
         graph.correspondence_components,
         graph.correspondence_communities,
         people.missing_custodian_copies,
+        people.frequent_recipient_groups,
+        quotes.quoted_mail_sources,
         review.production_set,
         search.search_index,
         search.ranked_search,
