@@ -12,7 +12,10 @@ one word into the next, so each distinct word is encoded once per batch:
    pieces next to each other; exactly one edge into every place does, and the
    last edge of a word leads back through its encoding.
 
-Characters without a piece become byte tokens; rows without a ``doc_id`` are left out.  Null and empty texts have no
+Very long words, as in texts without blanks, are first cut between characters
+that no piece holds side by side; merging never crosses such a place.
+
+Characters without a piece become byte tokens.  Null and empty texts have no
 tokens; rows without a ``doc_id`` are left out.  Decoding joins the pieces and bytes; it gives the text back, but for
 U+2581, which the model uses for blanks.
 """
@@ -25,6 +28,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +40,10 @@ from mailscope.llm.corpus import mix, read_documents
 BLANK = "▁"
 #: Words remembered by a task, places for remembered pairs of pieces, and characters in one suffix array.
 MEMORY, PAIRS, ARRAY = 500_000, 1 << 20, 1 << 17
+#: Words of more characters are cut and not remembered, into parts of about ``PART`` characters.
+LONG, PART = 256, 64
+#: Parts that can't be cut and have more characters are merged step by step.
+UNCUT = 1 << 13
 #: Documents encoded and handed on at a time.
 DOCUMENTS = 500
 SEGMENT = re.compile(" +[^ ]*")
@@ -66,6 +74,7 @@ class PieceEncoder:
         self.plain = np.array(sorted(plain, key=names.__getitem__))
         longest = max(len(names[i]) for i in plain)
         self.letters = np.array([[*map(ord, names[i])] + [-1] * (longest - len(names[i])) for i in self.plain])
+        self.beside = np.unique((self.letters[:, :-1] << 21 | self.letters[:, 1:])[self.letters[:, 1:] >= 0])
         self.words: dict[str, bytes] = {}
         self.pairs, self.apart = np.full(PAIRS, -1), np.zeros(PAIRS, bool)
         #: What lies at a piece's right and left edge while it is being merged, with the cost of the next merge there.
@@ -177,10 +186,10 @@ class PieceEncoder:
         return order[np.repeat(low, count) + inside], np.repeat(self.plain, count)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Token ids of words, each led by one blank."""
-        joined = "".join(f"{BLANK}{w}" for w in words)
+        """Token ids of words, each with the blank that leads it, or of parts of words."""
+        joined = "".join(words)
         text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        length = np.array([len(w) + 1 for w in words])
+        length = np.array([len(w) for w in words])
         begin = np.cumsum(length) - length
         start, piece = self._occurrences(text)
         bare = np.ones(len(text), bool)
@@ -220,19 +229,37 @@ class PieceEncoder:
 
     def _learn(self, words: set[str]) -> None:
         batch: list[str] = []
-        size = 0
         for word in words:
             if word.startswith(" ") or not word:
                 text = BLANK + word.replace(" ", BLANK)
                 self.words[word] = np.array([*self._with_bytes(text)], np.uint16).tobytes()
                 continue
             batch.append(word)
-            size += len(word) + 1
+        self.words.update(zip(batch, self._encode_in_batches([BLANK + word for word in batch])))
+
+    def _encode_in_batches(self, words: list[str]) -> Iterator[bytes]:
+        """As ``_encode_words``, with a bounded number of characters in each suffix array."""
+        batch: list[str] = []
+        size = 0
+        for word in words:
+            batch.append(word)
+            size += len(word)
             if size >= ARRAY:
-                self.words.update(zip(batch, self._encode_words(batch)))
+                yield from self._encode_words(batch)
                 batch, size = [], 0
         if batch:
-            self.words.update(zip(batch, self._encode_words(batch)))
+            yield from self._encode_words(batch)
+
+    def _encode_long(self, word: str) -> bytes:
+        text = BLANK + word.replace(" ", BLANK)
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        cuts = np.flatnonzero(~np.isin(letters[:-1] << 21 | letters[1:], self.beside)) + 1
+        cuts = cuts[np.unique(cuts // PART, return_index=True)[1]].tolist()
+        parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        distinct = dict.fromkeys(parts)
+        whole = [p for p in distinct if len(p) <= UNCUT]
+        distinct.update(zip(whole, self._encode_in_batches(whole)))
+        return b"".join(distinct[p] or np.array([*self._with_bytes(p)], np.uint16).tobytes() for p in parts)
 
     def _with_bytes(self, text: str):
         at = 0
@@ -255,11 +282,14 @@ class PieceEncoder:
                 else:
                     split.append(text.split(" ") if text else [])
             new = set().union(*split)
+            long = {word: self._encode_long(word) for word in new if len(word) > LONG}
+            new -= long.keys()
             if not new <= self.words.keys():
                 if len(self.words) > MEMORY:
                     self.words.clear()
                 self._learn(new - self.words.keys())
-            out += [b"".join(map(self.words.__getitem__, words)) for words in split]
+            known = ChainMap(self.words, long).__getitem__ if long else self.words.__getitem__
+            out += [b"".join(map(known, words)) for words in split]
         return out
 
     def decode(self, ids: bytes) -> str:

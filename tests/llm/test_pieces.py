@@ -35,6 +35,14 @@ def test_equals_the_library(model):
         assert encoder.decode(ids) == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("letters", ["etaoinsh", "的一是不了人我在有他", "aB3/+x0Qz", "▁ ab", "\u0e01\u0e32é😀"])
+def test_long_texts_without_blanks(model, letters):
+    library, encoder = SentencePieceProcessor(model_proto=model), piece_encoder(model)
+    text = "".join(random.Random(6).choices(letters, k=100_000))
+    assert np.frombuffer(encoder.encode([text, text[:300]])[0], np.uint16).tolist() == library.encode(text)
+    assert max(map(len, encoder.words), default=0) <= 256
+
+
 def test_documents(spark, model):
     library = SentencePieceProcessor(model_proto=model)
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
