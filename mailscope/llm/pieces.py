@@ -282,12 +282,13 @@ class PieceEncoder:
                 else:
                     split.append(text.split(" ") if text else [])
             new = set().union(*split)
-            long = {word: self._encode_long(word) for word in new if len(word) > LONG}
-            new -= long.keys()
-            if not new <= self.words.keys():
-                if len(self.words) > MEMORY:
-                    self.words.clear()
-                self._learn(new - self.words.keys())
+            unseen = new - self.words.keys()
+            if unseen and len(self.words) > MEMORY:
+                self.words.clear()
+                unseen = new
+            long = {word: self._encode_long(word) for word in unseen if len(word) > LONG}
+            unseen.difference_update(long)
+            self._learn(unseen)
             known = ChainMap(self.words, long).__getitem__ if long else self.words.__getitem__
             out += [b"".join(map(known, words)) for words in split]
         return out
