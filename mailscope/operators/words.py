@@ -7,7 +7,7 @@ case-sensitive, and lengths are in UTF-16 code units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import first_alnum_run, is_strict_word_piece, space_pieces, utf16_length
@@ -29,6 +29,11 @@ def word_occurrences(bodies: DataFrame, strict: bool = False, keep: tuple[str, .
     return pieces.select(*keep, first_alnum_run(F.col("piece")).alias("word"))
 
 
+def file_words(text: Column) -> Column:
+    """All words of a text, repeats included, as an array."""
+    return F.transform(F.filter(space_pieces(text), lambda piece: piece != ""), first_alnum_run)
+
+
 def vocabulary(bodies: DataFrame, strict: bool = False) -> DataFrame:
     """``word, length``: each distinct word once (a partial-then-final hash aggregate)."""
     words = word_occurrences(bodies, strict).distinct()

@@ -10,7 +10,7 @@ from mailscope.operators.joins import attach_custodian
 from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
 from mailscope.operators.words import vocabulary as vocabulary_of
-from mailscope.operators.words import vocabulary_summary, word_occurrences
+from mailscope.operators.words import file_words, vocabulary_summary, word_occurrences
 from mailscope.plans.sql_rules import WORD_PIECES, WORDS, folder_of, utf16_length as _u16
 from mailscope.sources import tables
 
@@ -37,14 +37,18 @@ def vocabulary(spark: SparkSession, archive: str) -> DataFrame:
 def word_frequencies(spark: SparkSession, archive: str) -> DataFrame:
     """Per distinct word: its length, occurrences and number of files it occurs in.
 
-    Occurrences are first combined per (word, path), so the count of files is
-    a second aggregation over already-reduced rows.
+    A file is one row, so its distinct words are found inside the row, and
+    only each task's distinct words with their two counts are shuffled.
     """
-    occ = word_occurrences(tables.text_bodies(spark, archive), keep=("path",))
-    per_file = occ.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("files"),
+    words = tables.text_bodies(spark, archive).select(file_words(F.col("text")).alias("words"))
+    # Every word of a file, and after them each distinct one again to count the file.
+    marked = F.concat(
+        F.transform("words", lambda word: F.struct(word.alias("word"), F.lit(0).alias("file"))),
+        F.transform(F.array_distinct("words"), lambda word: F.struct(word.alias("word"), F.lit(1).alias("file"))),
+    )
+    return words.select(F.inline(marked)).groupBy("word").agg(
+        F.sum(1 - F.col("file")).alias("occurrences"),
+        F.sum("file").alias("files"),
     ).select("word", utf16_length(F.col("word")).alias("length"), "occurrences", "files")
 
 
