@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from mailscope.workspace import fresh_dir, stored
 
 #: Letters and numbers of any script; all else separates words.
 WORD = r"[\p{L}\p{N}]+"
+SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
 #: Texts whose words are handed on at a time.
@@ -32,16 +34,27 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower)
 
 
-def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def joined_words(text: Column) -> Column:
+    """The words of a text in lower case, with one space between them."""
+    return F.lower(F.btrim(F.regexp_replace(text, SEPARATORS, " ")))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each text with their numbers in it."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            found = defaultdict(list)
-            for path, words in zip(batch["path"][at : at + TEXTS], batch["words"][at : at + TEXTS]):
-                for number, word in enumerate(words, 1):
-                    found[word, path].append(number)
-            words, paths = zip(*found)
-            yield pd.DataFrame({"word": words, "path": paths, "positions": list(found.values())})
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
+        words = pc.split_pattern(batch.column("words"), " ")
+        text = pc.list_parent_indices(words).to_numpy().astype(np.int64)
+        number = np.arange(len(text)) - np.searchsorted(text, text) + 1
+        coded = words.flatten().dictionary_encode()
+        key = text * len(coded.dictionary) + coded.indices.to_numpy()
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        positions = pa.ListArray.from_arrays(
+            pa.array(np.append(first, len(order)), pa.int32()), pa.array(number[order], pa.int32())
+        )
+        one = order[first]
+        columns = [coded.dictionary.take(coded.indices.take(pa.array(one))), batch.column("path").take(pa.array(text[one])), positions]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "path", "positions"])
 
 
 def search_index(spark: SparkSession, archive: str, out_dir: str | None = None) -> DataFrame:
@@ -54,8 +67,8 @@ def search_index(spark: SparkSession, archive: str, out_dir: str | None = None)
     hold spreads over several files.
     """
     out_dir = out_dir or fresh_dir(spark, "search_index")
-    texts = tables.text_bodies(spark, archive).select("path", words_of(F.col("text")).alias("words"))
-    index = texts.where(F.size("words") > 0).mapInPandas(_places, "word string, path string, positions array<int>")
+    texts = tables.text_bodies(spark, archive).select("path", joined_words(F.col("text")).alias("words"))
+    index = texts.where("words != ''").mapInArrow(_places, "word string, path string, positions array<int>")
     index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -20,3 +20,16 @@ def test_word_frequencies_shuffle_words_only(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [(",,", 2, 1, 1), ("desk", 4, 1, 1), ("gas", 3, 3, 2)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "path" not in plan.split("FileScan")[0]
+
+
+def test_words_are_lowered_together(spark):
+    texts = ["", " ..", "Don't", "İstanbul'A ΟΔΟΣ", "ΟΔΟΣ.Α", "x_1 ²½ Ⅳ 語", " A\tb\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    both = rows.select(search.joined_words(F.col("text")), F.array_join(search.words_of(F.col("text")), " ")).collect()
+    assert all(a == b for a, b in both)
+
+
+def test_index_of_words_in_several_texts(spark, scratch):
+    save(spark, scratch, "text_bodies", [("a", NOW, "Gas, gas desk gas"), ("b", NOW, "?"), ("c", NOW, "desk")])
+    found = sorted(map(tuple, search.search_index(spark, scratch).collect()))
+    assert found == [("desk", "a", [3]), ("desk", "c", [1]), ("gas", "a", [1, 2, 4])]
