@@ -6,21 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.plans.corpus import ORIGINAL_MESSAGE, is_quoted, marked_lines
-from mailscope.plans.search import words_of
+from mailscope.plans.search import joined_words
 from mailscope.sources import tables
 from mailscope.workspace import stored
 
 #: An odd number, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def joined_words(text: Column) -> Column:
-    return F.array_join(words_of(text), " ")
+#: Fingerprints after which a task hands on what it has found.
+VALUES = 1 << 18
 
 
 def quoted_blocks(lines: DataFrame) -> DataFrame:
@@ -68,22 +66,31 @@ def least_in_windows(words: np.ndarray, tier: int) -> np.ndarray:
 
 
 def fingerprints(texts: DataFrame, key: str, tiers: list[int] | None = None) -> DataFrame:
-    """``key, tier, value`` for ``texts`` with ``key`` and ``words``; without ``tiers`` only for the tier of a text's length."""
+    """``key, tier, value`` for ``texts`` with ``key`` and ``words``; without ``tiers`` only for the tier of a text's length.
+
+    A text and tier have one row with all values until Spark explodes it, and
+    rows are handed on after every ``VALUES`` values, so memory stays bounded.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names, levels, values = [], [], []
+            rows, held = [], 0
             for name, hashes in zip(batch[key], batch["hashes"]):
                 words = np.asarray(hashes, np.int64).view(np.uint64)
                 for tier in [len(words).bit_length() - 1] if tiers is None else tiers:
-                    values.append(least_in_windows(words, tier))
-                    names += [name] * len(values[-1])
-                    levels += [tier] * len(values[-1])
-            if names:
-                yield pd.DataFrame({key: names, "tier": levels, "value": np.concatenate(values)})
+                    values = least_in_windows(words, tier)
+                    if len(values):
+                        rows.append((name, tier, values))
+                        held += len(values)
+                    if held >= VALUES:
+                        yield pd.DataFrame(rows, columns=[key, "tier", "values"])
+                        rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=[key, "tier", "values"])
 
     hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word)).alias("hashes")
-    return texts.where("words != ''").select(key, hashes).mapInPandas(find, f"{key} {dict(texts.dtypes)[key]}, tier int, value long")
+    found = texts.where("words != ''").select(key, hashes).mapInPandas(find, f"{key} {dict(texts.dtypes)[key]}, tier int, values array<long>")
+    return found.select(key, "tier", F.explode("values").alias("value"))
 
 
 def quoted_mail_sources(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 from mailscope.operators.recipients import recipient_rows
+from mailscope.plans import quotes
 from mailscope.plans.people import frequent_recipient_groups
 from mailscope.plans.quotes import quoted_mail_sources
 from mailscope.sources import tables
@@ -73,6 +74,15 @@ def test_sources_equal_a_comparison_of_all_texts(spark, scratch):
     assert got == expected
 
 
+def test_fingerprints_are_handed_on_in_parts(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{(i * k) % 97}" for k in range(200))) for i in range(40)]
+    texts = spark.createDataFrame(rows, "block long, words string").coalesce(1)
+    found = lambda: sorted(map(tuple, quotes.fingerprints(texts, "block", [0, 3, 5]).collect()))
+    at_once = found()
+    monkeypatch.setattr(quotes, "VALUES", 100)
+    assert len(at_once) > 1000 and found() == at_once
+
+
 def groups_by_intersection(lists: list[frozenset[str]], least: int):
     """Complete groups are what some lists have in common."""
     common = set(lists)
