@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.functions.stopwords import ENGLISH_STOP_WORDS
-from mailscope.functions.text import split_lines, utf8_bytes
+from mailscope.functions.stopwords import ENGLISH_STOP_WORDS, clean_lines
+from mailscope.functions.text import base_name, split_lines, utf8_bytes
 from mailscope.operators.corpus import (
     body_lines,
     cleaned_files,
@@ -18,7 +18,13 @@ from mailscope.operators.sizes import with_folder
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import STOP_LIST, TOKENS, folder_of
 from mailscope.plans.sql_rules import split_lines as _lines
-from mailscope.sinks.files import path_exists, publish_text_files, read_text_per_file, write_text_per_file
+from mailscope.sinks.files import (
+    path_exists,
+    publish_text_files,
+    read_text_per_file,
+    write_partitioned_lines,
+    write_text_per_file,
+)
 from mailscope.sources import tables
 from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
 
@@ -67,9 +73,8 @@ def clean_corpus(spark: SparkSession, archive: str, out_dir: str | None = None)
 
 def cleaned_lines(bodies: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:
     """``file_name, line_no, line``: one row per cleaned line of every body."""
-    files = cleaned_files(bodies, words)
-    exploded = files.select(
-        "file_name", F.posexplode(split_lines(F.col("text"))).alias("pos", "line")
+    exploded = bodies.select(
+        base_name(F.col("path")).alias("file_name"), F.posexplode(clean_lines(F.col("text"), words)).alias("pos", "line")
     )
     return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
@@ -77,19 +82,13 @@ def cleaned_lines(bodies: DataFrame, words=ENGLISH_STOP_WORDS) -> DataFrame:
 def clean_corpus_partitioned_to(bodies: DataFrame, out_dir: str, words=ENGLISH_STOP_WORDS) -> None:
     """Write the cleaned lines as one Parquet dataset partitioned by ``file_name``.
 
-    Fails before writing if two inputs share a base name.  Rows are
-    clustered by file and sorted by line number within each write task, so
-    each partition folder holds its file's lines in order.
+    Fails before writing if two inputs share a base name or ``out_dir`` exists.
+    A file's lines come from one row, so each partition folder gets them in
+    order without a shuffle.
     """
     require_unique_base_names(bodies)
-    (
-        cleaned_lines(bodies, words)
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .write.mode("errorifexists")
-        .partitionBy("file_name")
-        .parquet(out_dir)
-    )
+    lines = clean_lines(F.col("text"), words)
+    write_partitioned_lines(bodies.select(base_name(F.col("path")).alias("file_name"), lines.alias("lines")), out_dir)
 
 
 def read_partitioned_lines(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -67,6 +67,18 @@ def finished_files(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).json(ledger)
 
 
+def _folder_opener():
+    def open_dir(path):
+        # Self-contained so that tasks need nothing but pyarrow.
+        from pyarrow import fs
+
+        if path.startswith("file:"):
+            return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+        return fs.FileSystem.from_uri(path)
+
+    return open_dir
+
+
 def publish_text_files(files: DataFrame, out_dir: str, record: bool = False) -> DataFrame:
     """Lazily write each row's ``text`` to ``out_dir/<file_name>`` (UTF-8) and pass the rows on.
 
@@ -83,14 +95,7 @@ def publish_text_files(files: DataFrame, out_dir: str, record: bool = False) ->
     Files are written when the returned frame is computed.
     """
     target, ledger, at_once = qualified(files.sparkSession, out_dir), LEDGER, FILES_PER_RECORD
-
-    def open_dir(path):
-        # Self-contained so that tasks need nothing but pyarrow.
-        from pyarrow import fs
-
-        if path.startswith("file:"):
-            return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-        return fs.FileSystem.from_uri(path)
+    open_dir = _folder_opener()
 
     def publish(batches):
         import posixpath as pp
@@ -124,6 +129,47 @@ def write_text_per_file(files: DataFrame, out_dir: str) -> None:
     publish_text_files(files.select("file_name", "text"), out_dir).write.format("noop").mode("overwrite").save()
 
 
+def write_partitioned_lines(files: DataFrame, out_dir: str) -> None:
+    """Write each row's ``lines`` as a Parquet dataset of ``line_no, line``, partitioned by ``file_name``.
+
+    The layout is that of ``partitionBy("file_name")``.  Spark's own writer
+    takes many times as long for a folder and file this small, so tasks write them
+    through ``pyarrow``, each under a temporary name first.  A repeated task
+    replaces its files with equal ones.  File names must be unique; a file
+    without lines gets no folder.  ``_SUCCESS`` marks a complete dataset.
+    """
+    spark = files.sparkSession
+    if path_exists(spark, out_dir):
+        raise FileExistsError(f"output folder already exists: {out_dir}")
+    target, open_dir = qualified(spark, out_dir), _folder_opener()
+
+    def write(batches):
+        import posixpath as pp
+        import re
+        import uuid as uu
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        fsys, base = open_dir(target)
+        for batch in batches:
+            for name, lines in zip(batch.column("file_name"), batch.column("lines")):
+                # Characters that Spark escapes in the names of partition folders.
+                escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{}\[\]^]""", lambda m: f"%{ord(m[0]):02X}", name.as_py() or "")
+                folder = pp.join(base, f"file_name={escaped or '__HIVE_DEFAULT_PARTITION__'}")
+                fsys.create_dir(folder, recursive=True)
+                temp = pp.join(folder, f".{uu.uuid4().hex}.tmp")
+                table = pa.table({"line_no": pa.array(range(1, len(lines) + 1), pa.int64()), "line": lines.values})
+                with fsys.open_output_stream(temp) as stream:
+                    pq.write_table(table, stream)
+                fsys.move(temp, pp.join(folder, "lines.parquet"))
+            yield pa.RecordBatch.from_pydict({"files": [len(batch)]}, pa.schema([("files", pa.int64())]))
+
+    files.where(F.size("lines") > 0).mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(target, "_SUCCESS"))
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def read_text_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_name, text`` of the non-empty files in ``out_dir`` (whole content)."""
     raw = spark.read.text(out_dir, wholetext=True)

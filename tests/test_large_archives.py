@@ -33,3 +33,14 @@ def test_index_of_words_in_several_texts(spark, scratch):
     save(spark, scratch, "text_bodies", [("a", NOW, "Gas, gas desk gas"), ("b", NOW, "?"), ("c", NOW, "desk")])
     found = sorted(map(tuple, search.search_index(spark, scratch).collect()))
     assert found == [("desk", "a", [3]), ("desk", "c", [1]), ("gas", "a", [1, 2, 4])]
+
+
+def test_each_partition_of_cleaned_lines_is_one_file(spark, scratch):
+    rows = [("a/x y=1%.txt", "The gas\n\nof desk\r\n"), ("b/é'{z}.txt", "one"), ("c/empty", "")]
+    bodies = spark.createDataFrame(rows, "path string, text string")
+    out = os.path.join(scratch, "lines")
+    corpus.clean_corpus_partitioned_to(bodies, out)
+    folders = [f for f in os.listdir(out) if f.startswith("file_name=")]
+    assert len(folders) == 2 and all(os.listdir(os.path.join(out, f)) == ["lines.parquet"] for f in folders)
+    back = corpus.read_partitioned_lines(spark, out)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, corpus.cleaned_lines(bodies).collect()))
