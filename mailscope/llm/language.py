@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.corpus import byte_blocks, hand_back_memory, held_out, mix, read_documents, text_parts
+from mailscope.workspace import stored
 
 NGRAM = 4
 UNKNOWN = "und"
-#: Documents learned from per language, on average.
-SAMPLE = 3000
 #: Least share of a language's n-grams that one must have to enter its filter; so no filter holds over 1 / SHARE.
 SHARE = 1e-4
 HASHES = 3
@@ -38,6 +37,8 @@ LEAST_OF_USUAL = 0.5
 #: Languages in one array of masks.
 SLICED = 64
 BLOCK = 1 << 19
+#: N-gram counts that a task holds at most.
+COUNTS = 1 << 21
 
 
 def _letters() -> np.ndarray:
@@ -114,40 +115,52 @@ class LanguageFilters:
         return np.clip((shares - self.false_positives) / (1 - self.false_positives), 0, 1)
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each value once, with the sum of its counts."""
+    values, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(values, kind="stable")
+    values, counts = values[order], counts[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.add.reduceat(counts, first)
+
+
 def _count_ngrams(batches) -> Iterator:
+    """How often each language has each n-gram; a task hands its counts on when they are over ``COUNTS``."""
     import pandas as pd
 
+    def frames():
+        for language, parts in found.items():
+            values, counts = _summed(parts)
+            yield pd.DataFrame({"lang": language, "ngram": values.astype(np.int64), "n": counts})
+
+    found, held = {}, 0
     for batch in batches:
         for language, texts in batch.groupby("lang")["text"]:
             for data, *_ in byte_blocks(list(texts), BLOCK, NGRAM - 1):
                 grams, counted = _ngrams(data)
-                values, counts = np.unique(grams[counted], return_counts=True)
-                yield pd.DataFrame({"lang": language, "ngram": values.astype(np.int64), "n": counts})
-
-
-def _sampled(known: DataFrame, sample: int) -> DataFrame | None:
-    """About ``sample`` documents of each ``lang``, chosen by a hash of their id; None without any."""
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not sizes:
-        return None
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, sample / n)]), F.col("lang"))
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-
-
-def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
-    """Filters learned from a sample of the documents with a known ``lang`` that aren't held out.
-
-    About ``sample`` documents are used per language, chosen by a hash of
-    their id, or all if there are fewer.
-    """
-    chosen = _sampled(docs.where(~held_out()).where("lang is not null and text is not null"), sample)
-    if chosen is None:
-        return LanguageFilters.build({})
-    counts = (
-        chosen.select("lang", F.col("text").cast("binary").alias("text"))
+                if not counted.any():
+                    continue
+                found.setdefault(language, []).append(np.unique(grams[counted], return_counts=True))
+                held += len(found[language][-1][0])
+                if held > COUNTS:
+                    found = {k: [_summed(parts)] for k, parts in found.items()}
+                    held = sum(len(parts[0][0]) for parts in found.values())
+                    if held > COUNTS // 2:
+                        yield from frames()
+                        found, held = {}, 0
+    yield from frames()
+    hand_back_memory()
+
+
+def learn_languages(docs: DataFrame) -> LanguageFilters:
+    """Filters learned from all documents with a known ``lang`` that aren't held out."""
+    counts = stored(
+        docs.where(~held_out()).where("lang is not null and text is not null")
+        .select("lang", F.col("text").cast("binary").alias("text"))
         .mapInPandas(_count_ngrams, "lang string, ngram long, n long")
         .groupBy("lang", "ngram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "ngram_counts",
     )
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
@@ -179,13 +192,15 @@ def identify(text: Column, filters: LanguageFilters) -> Column:
     return predict(text.cast("binary"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
-def usual_scores(docs: DataFrame, filters: LanguageFilters, sample: int = SAMPLE // 3) -> dict[str, float]:
-    """Median score, by language, of held-out documents that are recognised as what they are."""
-    chosen = _sampled(docs.where(held_out()).where("lang is not null and text is not null"), sample)
-    if chosen is None:
-        return {}
-    found = chosen.select("lang", identify(F.col("text"), filters).alias("p")).where("lang = p.lang_pred")
-    return {r["lang"]: r["usual"] for r in found.groupBy("lang").agg(F.median("p.score").alias("usual")).collect()}
+def usual_scores(docs: DataFrame, filters: LanguageFilters) -> dict[str, float]:
+    """Median score, by language, of all held-out documents that are recognised as what they are.
+
+    Scores count to four decimals, so a median needs 10,001 counts at most, however many documents there are.
+    """
+    known = docs.where(held_out()).where("lang is not null and text is not null")
+    found = known.select("lang", identify(F.col("text"), filters).alias("p")).where("lang = p.lang_pred")
+    usual = F.median(F.round("p.score", 4)).alias("usual")
+    return {r["lang"]: r["usual"] for r in found.groupBy("lang").agg(usual).collect()}
 
 
 def in_a_known_language(docs: DataFrame) -> DataFrame:

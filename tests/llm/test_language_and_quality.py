@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -78,6 +79,18 @@ def test_texts_in_no_known_language_go(spark):
     assert ids(language.in_a_known_language(unnamed)) == {*range(80), 100, 101, 102}
 
 
+def test_usual_scores_count_every_held_out_document(spark):
+    # Invented texts: more than a thousand held out, each with another share of known words.
+    rng = random.Random(3)
+    known, other = "the old harbour was quiet when letters came".split(), "zq xv qj wvx kzz".split()
+    rows = [(i, " ".join(rng.choices(known, k=40) + rng.choices(other, k=rng.randint(0, 30))), "en") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.LanguageFilters.build({"en": np.unique(language._ngrams(np.frombuffer(f" {' '.join(known)}  ".encode(), np.uint8))[0])})
+    kept_back = [t.encode() for i, t, _ in rows if zlib.crc32(str(i).encode()) % 4 == 2]
+    expected = np.median(np.round(learned.shares(kept_back).max(axis=1), 4))
+    assert language.usual_scores(docs, learned) == {"en": pytest.approx(expected, abs=1e-9)}
+
+
 def test_blocks_cover_long_texts():
     texts = [b"", b"abc", bytes(range(97, 123)) * 3, b"z"]
     strings = [set() for _ in texts]
