@@ -107,7 +107,10 @@ def topic_clusters(spark: SparkSession, archive: str, k: int = 8, top_terms: int
     bodies = tables.text_bodies(spark, archive).select("path", "text")
     if bodies.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, cluster int, top_terms array<string>")
-    features = Pipeline(stages=text_features()).fit(bodies).transform(bodies)
+    *counting, weighting = text_features()
+    # Read several times below, so texts are split into terms only once.
+    counted = stored(PipelineModel(counting).transform(bodies).select("path", "terms", "tf"), "text_terms")
+    features = weighting.fit(counted).transform(counted)
     model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=7).fit(features)
     assigned = model.transform(features).select("path", "cluster", "terms")
     counts = assigned.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
