@@ -49,6 +49,23 @@ def test_recipient_counts_survive_restart(spark, scratch):
     assert run() == after
 
 
+def test_state_partitions_follow_the_cores(spark, scratch):
+    landing, result = os.path.join(scratch, "landing"), os.path.join(scratch, "result")
+    ckpt = os.path.join(scratch, "ckpt")
+    _land(spark, [_tags_rows("d1", "Ada Park")], "xml_tags", os.path.join(landing, "day=1"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        stream = jobs.read_landing(spark, "xml_tags", os.path.join(landing, "day=*"), 1)
+        jobs.stream_recipient_counts(stream, ckpt, result).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
+    assert _counts(jobs.recipient_counts_result(spark, result)) == [("Ada Park", 1, 1, 0)]
+
+
 def test_review_codes_keep_newest_across_batches(spark, scratch):
     landing = os.path.join(scratch, "codes")
     ckpt, result = os.path.join(scratch, "ckpt"), os.path.join(scratch, "result")
