@@ -171,7 +171,11 @@ def write_partitioned_lines(files: DataFrame, out_dir: str) -> None:
 
 
 def read_text_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``file_name, text`` of the non-empty files in ``out_dir`` (whole content)."""
-    raw = spark.read.text(out_dir, wholetext=True)
+    """``file_name, text`` of the non-empty files in ``out_dir`` (whole content).
+
+    Read as binary files: the text reader sets up a Hadoop record reader for
+    each file, which takes far longer than reading a message.
+    """
+    raw = spark.read.format("binaryFile").load(out_dir).where("length > 0")
     name = F.substring_index(decoded_path(F.col("_metadata.file_path")), "/", -1)
-    return raw.select(name.alias("file_name"), F.col("value").alias("text"))
+    return raw.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))

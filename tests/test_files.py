@@ -258,3 +258,11 @@ def test_xml_attributes_keep_surrounding_spaces(spark, scratch):
     tags = message_tags(scan_documents(spark, f"{scratch}/edrm-v2_pad001_xml/*.xml"))
     assert tags.first()["tag"][0]["tag_value"] == "Ada Park, "
     assert sorted(r["email_id"] for r in recipient_rows(tags).collect()) == ["", "Ada Park"]
+
+
+def test_cleaned_files_are_read_as_written_whatever_their_names(spark, scratch):
+    out = os.path.join(scratch, "out")
+    texts = {"plain.txt": "a\r\nb\n", "notes.gz": "not compressed\n", "empty.txt": ""}
+    write_text_per_file(spark.createDataFrame(list(texts.items()), "file_name string, text string"), out)
+    got = {r["file_name"]: r["text"] for r in read_text_per_file(spark, out).collect()}
+    assert got == {name: text for name, text in texts.items() if text}
