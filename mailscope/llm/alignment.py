@@ -24,9 +24,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +80,16 @@ class Rows:
 
 
 class Aligner:
-    """Encodes words with both tokenizers and lines up their tokens."""
+    """Encodes words with both tokenizers and lines up their tokens.
+
+    Tokens of both end where a word ends, so the groups and links of a text are those of its words.
+    """
 
     def __init__(self, ranks: bytes, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        #: Ids of both (32-bit, as bytes) by word, or None where one changes the word.
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+        #: By word: the number of A's tokens, the groups as text and the links' ids (32-bit, as bytes), or None where a tokenizer changes it.
+        self.words: dict[str, tuple[int, bytes, bytes] | None] = {}
         self.a, self.b = byte_pairs(ranks), SentencePieceProcessor(model_proto=model)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.pieces = [
@@ -97,20 +99,28 @@ class Aligner:
         #: An id of A within and at the end of a group, then one of B.
         counts = [len(s) for s in self.sizes]
         self.marks = [b"%d%s" % (i, mark) for n, end in zip(counts, (b"|", b";")) for mark in (b",", end) for i in range(n)]
+        self.mark_sizes = np.array([*map(len, self.marks)])
 
     def learn(self, words: set[str]) -> None:
-        """Encode words that are not remembered, all in one go."""
+        """Encode and line up words that are not remembered, all in one go."""
         batch = [*words]
         encoded = self.b.encode(batch, num_threads=1)
         joined = b"".join(map(self.pieces.__getitem__, chain.from_iterable(encoded)))
-        same = joined == f" {' '.join(batch)}".encode("utf-8", "replace")
-        for word, ids in zip(batch, encoded):
-            kept = same or b"".join(map(self.pieces.__getitem__, ids)) == b" " + word.encode("utf-8", "replace")
-            self.words[word] = (self.a.plain(" " + word), array("i", ids).tobytes()) if kept else None
-
-    def part(self, ids: list[tuple[bytes, bytes]]) -> tuple[int, int, int, bytes, np.ndarray, np.ndarray]:
-        """Numbers of tokens of A, of B and of groups, the groups as text, and the links' ids, for some words."""
-        a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*ids))
+        kept = joined == f" {' '.join(batch)}".encode("utf-8", "replace")
+        if not kept:
+            whole = [b"".join(map(self.pieces.__getitem__, b)) == b" " + w.encode("utf-8", "replace") for w, b in zip(batch, encoded)]
+            self.words.update((word, None) for word, same in zip(batch, whole) if not same)
+            batch, encoded = ([*compress(x, whole)] for x in (batch, encoded))
+        if batch:
+            text = " ".join(batch)
+            # Together where blanks divide the words, as in a text.
+            ids = b"".join(self.a.plain(" " + w) for w in batch) if UNEVEN.search(text) else self.a.plain(" " + text)
+            counts = np.array([*map(len, encoded)])
+            b = np.fromiter(chain.from_iterable(encoded), np.int32, counts.sum())
+            self.words.update(zip(batch, self.lined_up(np.frombuffer(ids, np.int32), b, np.cumsum(counts))))
+
+    def lined_up(self, a: np.ndarray, b: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+        """What is remembered of words, given their ids in both vocabularies and where each word's ids of B end."""
         bytes_a, bytes_b = Rows.runs(self.sizes[0][a]), Rows.runs(self.sizes[1][b])
         links = bytes_a.times(bytes_b.transposed())
         last_a = np.isin(bytes_a.starts[1:], bytes_b.starts[1:])
@@ -127,10 +137,16 @@ class Aligner:
             b + 2 * len(self.sizes[0]) + last_b * len(self.sizes[1])
         )
         text = b"".join(map(self.marks.__getitem__, marks.tolist()))
-        return len(a), len(b), len(ends), text, np.repeat(a, np.diff(links.starts)), b[links.columns]
-
-    def align(self, text: str) -> list[tuple]:
-        """The parts of a text; none if a tokenizer changes it."""
+        pairs = np.stack([np.repeat(a, np.diff(links.starts)), b[links.columns]], 1).tobytes()
+        # Both end a token where a word ends.
+        ends_a = np.searchsorted(bytes_a.starts, bytes_b.starts[ends_b])
+        text_ends = np.cumsum(self.mark_sizes[marks])[ends_a + ends_b - 1].tolist()
+        link_ends = (8 * links.starts[ends_a]).tolist()
+        for n, i, j, k, m in zip(np.diff(ends_a, prepend=0).tolist(), [0, *text_ends], text_ends, [0, *link_ends], link_ends):
+            yield n, text[i:j], pairs[k:m]
+
+    def align(self, text: str) -> list[tuple[int, bytes, bytes]]:
+        """The parts of a text, each like a word's; none if a tokenizer changes it."""
         words = BOUNDARY.split(text) if UNEVEN.search(text) else text.split(" ")
         parts = []
         for at in range(0, len(words) if text else 0, WORDS):
@@ -138,15 +154,16 @@ class Aligner:
             new = set(some).difference(self.words)
             if new:
                 self.learn(new)
-            ids = [*map(self.words.__getitem__, some)]
+            known = [*map(self.words.__getitem__, some)]
             for word in new:
                 if len(word) > LONGEST:
                     del self.words[word]
             if len(self.words) > REMEMBERED:
                 self.words.clear()
-            if None in ids:
+            if None in known:
                 return []
-            parts.append(self.part(ids))
+            count, groups, links = zip(*known)
+            parts.append((sum(count), b"".join(groups), b"".join(links)))
         return parts
 
 
@@ -161,14 +178,19 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
     return _aligners[key]
 
 
-def _rows(keys: list[tuple[int, int]], texts: list[list[tuple]]) -> pa.RecordBatch:
-    counts = np.array([[sum(p[i] for p in parts) for i in range(3)] for parts in texts], np.int64).reshape(-1, 3)
-    groups = [b"".join(p[3] for p in parts)[:-1].decode() for parts in texts]
-    a, b = (np.concatenate([np.zeros(0, np.int32), *(p[i] for parts in texts for p in parts)]) for i in (4, 5))
-    ends = np.cumsum([0] + [sum(len(p[4]) for p in parts) for parts in texts])
-    links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"]))
+def _rows(keys: list[tuple[int, int]], texts: list[list[tuple[int, bytes, bytes]]]) -> pa.RecordBatch:
+    groups = [b"".join(p[1] for p in parts) for parts in texts]
+    links = [b"".join(p[2] for p in parts) for parts in texts]
+    n_a = np.array([sum(p[0] for p in parts) for parts in texts], np.int64)
+    # Every group has one bar, and every token one mark behind it.
+    n_groups = np.array([g.count(b"|") for g in groups], np.int64)
+    n_b = np.array([g.count(b",") + g.count(b";") for g in groups], np.int64) + n_groups - n_a
+    a, b = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2).T
+    ends = np.cumsum([0] + [len(x) // 8 for x in links])
+    pairs = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     row, doc_id = (pa.array(column, pa.int64()) for column in zip(*keys))
-    columns = [row, doc_id, *(pa.array(c) for c in counts.T), pa.array(groups), links]
+    columns = [row, doc_id, *map(pa.array, (n_a, n_b, n_groups)), pa.array([g[:-1].decode() for g in groups])]
+    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs))
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in ALIGNED.split(", ")])
 
 

@@ -87,6 +87,19 @@ def test_equals_all_pairs_of_tokens(spark, scratch, monkeypatch, shares):
     assert got == expected(texts)
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    folder, calls = os.environ["TOKENIZER_DIR"], []
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        words = alignment.Aligner(read_ranks(), file.read())
+    plain = words.a.plain
+    monkeypatch.setattr(words.a, "plain", lambda text: calls.append(text) or plain(text))
+    together = words.align("the gas don't status")
+    assert len(calls) == 1
+    words.words.clear()
+    apart = [words.align(word)[0] for word in "the gas don't status".split()]
+    assert together == [(sum(p[0] for p in apart), *(b"".join(p[i] for p in apart) for i in (1, 2)))]
+
+
 def test_empty_table_and_repeated_rows(spark, scratch):
     schema = "doc_id long, text string"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/documents.parquet")
