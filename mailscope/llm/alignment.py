@@ -9,6 +9,9 @@ matrix for each, in compressed rows.  Row-by-row products of these give:
   both end.  Groups stand for all pairs of their tokens, which are never listed,
   since their number grows with the square of a group.
 
+A text's links are kept as its different pairs of token ids and how many times
+each comes, since most texts use the same words again and again.
+
 A link is the better the more often the corpus links the same two token ids.
 To count this without a hot key, pairs of ids on over 1 in ``SHARES`` of all
 links, fewer than ``SHARES`` by necessity, are sent to all tasks; only the
@@ -44,7 +47,8 @@ REMEMBERED = 150_000
 UNEVEN = re.compile(r"\A | \Z| \s|\s ")
 
 ALIGNED = (
-    "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int>>"
+    "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
+    "links array<struct<a:int,b:int,times:long>>"
 )
 
 
@@ -180,22 +184,25 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
 
 def _rows(keys: list[tuple[int, int]], texts: list[list[tuple[int, bytes, bytes]]]) -> pa.RecordBatch:
     groups = [b"".join(p[1] for p in parts) for parts in texts]
-    links = [b"".join(p[2] for p in parts) for parts in texts]
+    # Two 32-bit ids make one number.
+    links = [np.frombuffer(b"".join(p[2] for p in parts), np.int64) for parts in texts]
+    n_links = np.array([*map(len, links)], np.int64)
     n_a = np.array([sum(p[0] for p in parts) for parts in texts], np.int64)
     # Every group has one bar, and every token one mark behind it.
     n_groups = np.array([g.count(b"|") for g in groups], np.int64)
     n_b = np.array([g.count(b",") + g.count(b";") for g in groups], np.int64) + n_groups - n_a
-    a, b = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2).T
-    ends = np.cumsum([0] + [len(x) // 8 for x in links])
-    pairs = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    different, times = zip(*(np.unique(x, return_counts=True) for x in links))
+    a, b = np.concatenate(different).view(np.int32).reshape(-1, 2).T
+    ends = np.cumsum([0, *map(len, different)])
+    pairs = pa.StructArray.from_arrays([*map(pa.array, (a, b, np.concatenate(times)))], ["a", "b", "times"])
     row, doc_id = (pa.array(column, pa.int64()) for column in zip(*keys))
-    columns = [row, doc_id, *map(pa.array, (n_a, n_b, n_groups)), pa.array([g[:-1].decode() for g in groups])]
+    columns = [row, doc_id, *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array([g[:-1].decode() for g in groups])]
     columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs))
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in ALIGNED.split(", ")])
 
 
 def align(docs: DataFrame, ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
-    """``ALIGNED``: each text's groups, as ``a1,a2|b1;a3|b2,b3`` of token ids, and its links.
+    """``ALIGNED``: each text's groups, as ``a1,a2|b1;a3|b2,b3`` of token ids, and its links, equal ones counted.
 
     ``ranks_file`` holds the vocabulary of A, by default ``byte_bpe_50k.tiktoken``
     in ``$TOKENIZER_DIR``; ``model_file`` that of B, by default ``piece_bpe_32k.model``.
@@ -231,30 +238,23 @@ def link_scores(aligned: DataFrame) -> DataFrame:
     two ids.  ``n_best`` counts the links whose count is the highest of their B id.
     """
     links = aligned.select("row", F.inline("links"))
-    counts = stored(links.groupBy("a", "b").agg(F.count("*").alias("n")), "link_counts")
+    counts = stored(links.groupBy("a", "b").agg(F.sum("times").alias("n")), "link_counts")
     best = counts.groupBy("b").agg(F.max("n").alias("most"))
     # One row for each id of B.
     counts = stored(counts.join(F.broadcast(best), "b").select("a", "b", "n", (F.col("n") == F.col("most")).cast("long").alias("best")), "link_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     frequent = F.broadcast(counts.where(F.col("n") > total // SHARES))
-    rare = F.col("n").isNull()
-    known = stored(
-        links.join(frequent, ["a", "b"], "left")
-        .groupBy("row", F.when(rare, F.col("a")).alias("a"), F.when(rare, F.col("b")).alias("b"))
-        .agg(F.count("*").alias("links"), F.sum("best").alias("n_best"), F.sum("n").alias("count_sum")),
-        "link_scores",
-    )
-    looked_up = known.where("a is not null").select("row", "a", "b", "links").join(counts, ["a", "b"])
-    scores = known.where("a is null").select("row", "n_best", "count_sum").unionByName(
-        looked_up.select("row", (F.col("links") * F.col("best")).alias("n_best"), (F.col("links") * F.col("n")).alias("count_sum"))
+    rare = links.join(frequent, ["a", "b"], "left_anti").join(counts, ["a", "b"])
+    scored = links.join(frequent, ["a", "b"]).unionByName(rare)
+    return scored.groupBy("row").agg(
+        F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")
     )
-    return scores.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual its links are."""
     aligned = stored(align(read_documents(spark, folder)).withColumn("groups", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")), "aligned")
     numbers = aligned.select(
-        "row", "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), F.col("groups").alias("groups_sha256")
+        "row", "doc_id", "n_a", "n_b", "n_groups", "n_links", F.col("groups").alias("groups_sha256")
     )
     return numbers.join(link_scores(aligned), "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])

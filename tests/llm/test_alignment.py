@@ -100,6 +100,13 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert together == [(sum(p[0] for p in apart), *(b"".join(p[i] for p in apart) for i in (1, 2)))]
 
 
+def test_equal_links_of_a_text_are_kept_once(spark):
+    docs = spark.createDataFrame([(1, "gas " * 50 + "status"), (2, None), (2, "gas")], "doc_id long, text string")
+    aligned = alignment.align(docs.coalesce(1)).orderBy("row").collect()
+    assert [r.n_links for r in aligned] == [sum(x.times for x in r.links) for r in aligned]
+    assert [sorted(x.times for x in r.links) for r in aligned] == [[1, 50], [], [1]]
+
+
 def test_empty_table_and_repeated_rows(spark, scratch):
     schema = "doc_id long, text string"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/documents.parquet")
