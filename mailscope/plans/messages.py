recipient_cooccurrence: count pairs by number, in tasks sized by pairs

Symptom: counting recipient pairs spilled 1553 MB to disk on 160,604 Tags rows with a heap of 2500 MB, and took 544 CPU seconds.
Evidence: the tasks that list pairs were sized by the few megabytes of recipient sets they read, so one held millions of pairs, each with two addresses as text; up to 520 MB in a task on 40,151 rows.
Fix: number the recipients and put the addresses back once rare pairs are gone; divide the sets among as many tasks as the number of pairs asks for. The extracted recipients, numbers and sets are stored, so the tags are still parsed once.
Effect: at 1 GB of input CPU 999 -> 599 s, shuffle 4.22 -> 1.78 GB, spill 3.19 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 885 -> 210 MB; at 6 GB of input CPU 3910 -> 2499 s, shuffle 17.40 -> 11.07 GB, spill 19.28 -> 0.00 GB, read 0.35 -> 0.99 GB, longest task 237 -> 17 s, peak JVM execution memory of a task 3355 -> 310 MB; with hot keys, at 1 GB of input CPU 1040 -> 644 s, shuffle 4.23 -> 1.78 GB, spill 3.17 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 885 -> 210 MB.

@@ -18,10 +18,12 @@ from mailscope.operators.recipients import recipient_rows, recipients_in_row
 from mailscope.operators.topk import top_k
 from mailscope.plans.sql_rules import DISTINCT_DOCS, first_tag, headers_cte, quote, recipient_rows_cte
 from mailscope.sources import tables
-from mailscope.workspace import ensure_checkpoint_dir, fresh_dir
+from mailscope.workspace import ensure_checkpoint_dir, fresh_dir, stored
 
 #: Recipients of one message that are paired in one row.
 PAIR_BLOCK = 256
+#: Pairs of recipients that one task lists and counts, about.
+PAIRS_PER_TASK = 1 << 20
 IDENTITY_TAGS = ("#From", "#To", "#CC", "#BCC", "#Subject", "#DateSent")
 
 
@@ -258,12 +260,18 @@ def recipient_cooccurrence(spark: SparkSession, archive: str, min_messages: int
       the same distribution list) are generated once and weighted by how
       many messages carry them;
     * pair counts are combined map-side before the shuffle on the pair.
+
+    Tasks hold the pairs they count, so ids are replaced by numbers until the
+    pairs are counted, and the number of tasks follows from that of the pairs:
+    a few megabytes of recipient sets can make hundreds of millions.
     """
-    rows = _doc_recipients(spark, archive).select("doc_id", "email_id").distinct()
+    rows = stored(_doc_recipients(spark, archive).select("doc_id", "email_id").distinct(), "message_recipients")
     frequent = rows.groupBy("email_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_messages)
-    kept = rows.join(frequent.select("email_id"), "email_id", "left_semi")
-    sets = kept.groupBy("doc_id").agg(F.array_sort(F.collect_list("email_id")).alias("ids"))
-    weighted = sets.where(F.size("ids") >= 2).groupBy("ids").agg(F.count(F.lit(1)).alias("w"))
+    numbers = stored(frequent.select("email_id", F.monotonically_increasing_id().alias("number")), "recipient_numbers")
+    kept = rows.join(numbers, "email_id")
+    sets = kept.groupBy("doc_id").agg(F.array_sort(F.collect_list("number")).alias("ids"))
+    weighted = stored(sets.where(F.size("ids") >= 2).groupBy("ids").agg(F.count(F.lit(1)).alias("w")), "recipient_sets")
+    listed = weighted.agg(F.sum(F.expr("size(ids) * (size(ids) - 1L) div 2"))).first()[0] or 0
     # A set is cut into blocks, and every two blocks make a row of their own,
     # so the pairs of one large broadcast are listed by many tasks.
     last = f"(size(ids) - 1) div {PAIR_BLOCK}"
@@ -273,11 +281,16 @@ def recipient_cooccurrence(spark: SparkSession, archive: str, min_messages: int
             f"inline(flatten(transform(sequence(0, {last}), i -> transform(sequence(i, {last}), j -> named_struct("
             f"'a', slice(ids, int(i * {PAIR_BLOCK} + 1), {PAIR_BLOCK}), 'b', slice(ids, int(j * {PAIR_BLOCK} + 1), {PAIR_BLOCK}))))))"
         ),
-    ).repartition("a", "b")
-    left = blocks.select("w", F.explode("a").alias("id_a"), "b")
-    pairs = left.select("w", "id_a", F.explode(F.filter("b", lambda x: x > F.col("id_a"))).alias("id_b"))
-    counts = pairs.groupBy("id_a", "id_b").agg(F.sum("w").cast("bigint").alias("messages"))
-    return counts.where(F.col("messages") >= min_messages)
+    ).repartition(listed // PAIRS_PER_TASK + 1, "a", "b")
+    left = blocks.select("w", F.explode("a").alias("number_a"), "b")
+    pairs = left.select("w", "number_a", F.explode(F.filter("b", lambda x: x > F.col("number_a"))).alias("number_b"))
+    counts = pairs.groupBy("number_a", "number_b").agg(F.sum("w").cast("bigint").alias("messages"))
+    named = counts.where(F.col("messages") >= min_messages)
+    for side in ("a", "b"):
+        named = named.join(numbers.toDF(f"email_{side}", f"number_{side}"), f"number_{side}")
+    return named.select(
+        F.least("email_a", "email_b").alias("id_a"), F.greatest("email_a", "email_b").alias("id_b"), "messages"
+    )
 
 
 # ------------------------------------------------------------- reference SQL

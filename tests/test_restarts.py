@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 import os
 
@@ -86,6 +87,24 @@ def test_pairs_of_a_large_broadcast(spark, scratch):
     assert pairs.where("messages = 3 and id_a < id_b").distinct().count() == pairs.count() == 2000 * 1999 // 2
 
 
+def test_tasks_that_list_pairs_follow_from_the_number_of_pairs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(messages, "PAIRS_PER_TASK", 1000)
+    names = ",".join(f"N{i} X" for i in range(100))
+    save(spark, scratch, "xml_tags", [(f"d{i}", "edrm-v2_a_xml/z.xml", NOW, [("Text", "#To", names)]) for i in range(3)])
+    plan = messages.recipient_cooccurrence(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [a#" in plan and re.search(r"RepartitionByExpression .*, 5\b", plan)
+
+
+def test_pairs_of_odd_recipient_lists(spark, scratch):
+    lists = ["Zoe X,émile x,,Ann X", "émile x,Zoe X,Ann X,Ann X,", None, "Ann X", ",émile x,Zoe X"]
+    rows = [(f"d{i}", "edrm-v2_a_xml/z.xml", NOW, [("Text", "#To", x)]) for i, x in enumerate(lists)]
+    save(spark, scratch, "xml_tags", rows + rows[:2] + [("none", "edrm-v2_a_xml/z.xml", NOW, None)])
+    pairs = messages.recipient_cooccurrence(spark, scratch, min_messages=2).collect()
+    ids = {x for r in pairs for x in (r.id_a, r.id_b)}
+    assert len(ids) == 4 and "" in ids and all(r.id_a < r.id_b for r in pairs)
+    assert sorted(r.messages for r in pairs) == [2, 2, 2, 2, 3]
+
+
 def test_output_folders_with_and_without_a_scheme(spark, scratch):
     texts = spark.createDataFrame([("a.txt", "x\n")], "file_name string, text string")
     for out in (f"{scratch}/plain", f"file://{scratch}/uri"):
