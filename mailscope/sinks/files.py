@@ -19,6 +19,8 @@ from mailscope.workspace import ensure_checkpoint_dir
 LEDGER = "_finished"
 LEDGER_SCHEMA = "path string, file_name string"
 FILES_PER_RECORD = 100
+#: Files that one task reads back, at most; fewer where they are larger than a message.
+FILES_PER_TASK, BYTES_PER_TASK = 256, 64 << 20
 
 ROLE_FOLDERS = (("To", "ToEmail"), ("CC", "CCEmail"))
 
@@ -174,8 +176,12 @@ def read_text_per_file(spark: SparkSession, out_dir: str) -> DataFrame:
     """``file_name, text`` of the non-empty files in ``out_dir`` (whole content).
 
     Read as binary files: the text reader sets up a Hadoop record reader for
-    each file, which takes far longer than reading a message.
+    each file, which takes far longer than reading a message.  Spark counts a
+    small file as megabytes and gives a task only a few, so tasks are merged.
     """
-    raw = spark.read.format("binaryFile").load(out_dir).where("length > 0")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    content = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder)
+    tasks = max(content.getFileCount() // FILES_PER_TASK, content.getLength() // BYTES_PER_TASK) + 1
+    raw = spark.read.format("binaryFile").load(out_dir).coalesce(tasks).where("length > 0")
     name = F.substring_index(decoded_path(F.col("_metadata.file_path")), "/", -1)
     return raw.select(name.alias("file_name"), F.col("content").cast("string").alias("text"))

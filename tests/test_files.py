@@ -11,6 +11,7 @@ from mailscope.operators.corpus import cleaned_files, require_unique_base_names
 from mailscope.operators.recipients import recipient_rows
 from mailscope.operators.sizes import size_summary, text_files, files_at_path
 from mailscope.plans.recipients import extract_recipients_to, rank_by_count, top_recipients_of_lines
+from mailscope.sinks import files
 from mailscope.sinks.files import read_text_per_file, write_text_per_file
 from mailscope.sources.files import scan_handoff_lines, scan_whole_files
 from mailscope.sources.xml import file_manifest, message_tags, scan_documents, scan_file_rows
@@ -180,6 +181,19 @@ def test_odd_file_names_and_empty_bodies_round_trip(spark, scratch):
     assert got == {"c d+e.txt": ("Gas oil\n", 1), "only stop.txt": ("\n", 1)}
 
 
+def test_small_files_are_read_back_by_few_tasks(spark, scratch, monkeypatch):
+    texts = {f"{i}.txt": f"line {i}\n" * (i % 3) for i in range(60)}
+    write_text_per_file(spark.createDataFrame([*texts.items()], "file_name string, text string"), f"{scratch}/out")
+    monkeypatch.setattr(files, "FILES_PER_TASK", 30)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        back = read_text_per_file(spark, f"{scratch}/out")
+        assert back.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.file_name: r.text for r in back.collect()} == {name: text for name, text in texts.items() if text}
+
+
 def test_jobs_on_raw_files(spark, load_dir, scratch):
     from mailscope.plans import files as jobs
 
